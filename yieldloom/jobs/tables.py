@@ -9,7 +9,7 @@ from yieldloom.operators.columns import empty_columns
 from yieldloom.operators.joins import lookup_join
 from yieldloom.operators.tally import Tally
 from yieldloom.plans import features, master, prepare, quality
-from yieldloom.session import in_parallel
+from yieldloom.session import in_parallel, side_by_side
 from yieldloom.settings import DAILY, GRAINS
 from yieldloom.sources import schemas
 from yieldloom.sources.store import Table
@@ -82,10 +82,10 @@ def build_daily_master(study: Study) -> DataFrame:
     municipalities = study.municipalities()
     daily = Tally(master.daily_master(climate, master.monthly_ndvi(master.dated_ndvi(ndvi)), harvests, municipalities))
     sources = {"climate": climate, "vegetation": ndvi, "harvest": harvests}
-    stored, counts = in_parallel(
+    stored, counts = side_by_side(
         study.spark,
-        lambda action: action(),
-        [lambda: study.store.write(MASTER[DAILY], daily.rows), quality.rows_in_study(sources, municipalities).collect],
+        lambda: study.store.write(MASTER[DAILY], daily.rows),
+        lambda: quality.rows_in_study(sources, municipalities).collect(),
     )
     in_study = dict.fromkeys(sources, 0) | dict(counts)
     log.info("Daily master: rows in the study %s, %d rows written", in_study, daily.result()["n_rows"])
@@ -116,3 +116,15 @@ def build_features_from_sources(study: Study, grain: str) -> DataFrame:
     """Store the master table of one grain straight from the raw sources, and then its feature table."""
     build_master_from_sources(study, grain)
     return build_features(study, grain)
+
+
+def build_all_features_from_sources(study: Study) -> None:
+    """Store the daily master straight from the raw sources, and from it the feature table of every grain."""
+
+    def build(grain: str) -> None:
+        if grain != DAILY:
+            roll_up_master(study, grain)
+        build_features(study, grain)
+
+    build_master_from_sources(study, DAILY)
+    in_parallel(study.spark, build, GRAINS)

@@ -1,0 +1,101 @@
+"""Tree models from MLlib: random forests at any size, and boosted trees for large tables."""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrame, SparkSession
+
+from yieldloom.models import trees
+from yieldloom.models.examples import Examples, input_array
+from yieldloom.models.trees import BoostedTrees, TreeSettings
+from yieldloom.session import scratch_folder
+from yieldloom.settings import ForestSettings
+
+# Every partition keeps statistics for all open nodes, so small tables get few partitions.
+FEWEST_PARTITION_ROWS = 2_000
+MOST_PARTITION_ROWS = 500_000
+
+
+def with_forest_prediction(
+    rows: DataFrame, name: str, examples: Examples, settings: ForestSettings, seed: int
+) -> DataFrame:
+    """Train a random forest on the examples, and add its prediction to ``rows``."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(2, min(cores, examples.size // FEWEST_PARTITION_ROWS), math.ceil(examples.size / MOST_PARTITION_ROWS))
+    features, row_hash = array_to_vector(input_array(examples.inputs)), examples.row_hash(seed)
+    # The bootstrap follows the order of the rows, so fix that order.
+    training = examples.rows.repartition(partitions, row_hash).sortWithinPartitions(row_hash)
+    forest = RandomForestRegressor(
+        labelCol=examples.label, predictionCol=name, numTrees=settings.n_trees, maxDepth=settings.max_depth, seed=seed
+    ).fit(training.select(features.alias("features"), examples.label))
+    return forest.transform(rows.withColumn("features", features)).drop("features")
+
+
+def search(
+    rows: DataFrame, inputs: tuple[str, ...], candidates: Sequence[TreeSettings], folds: int, seed: int
+) -> tuple[list[float], BoostedTrees]:
+    """Each candidate's cross-validated squared error, and the best of them refitted on all rows.
+
+    ``rows`` has the columns ``x``, ``label`` and ``fold``. MLlib has no penalties on leaf values,
+    and draws its share of the columns for every node instead of every tree.
+    """
+    booster = GBTRegressor(maxBins=trees.BINS, seed=seed)
+    grid = [
+        {
+            booster.maxIter: each.n_trees,
+            booster.stepSize: each.learning_rate,
+            booster.maxDepth: each.max_depth,
+            booster.subsamplingRate: float(each.row_share),
+            booster.featureSubsetStrategy: str(float(each.column_share)),
+            booster.minInstancesPerNode: each.min_leaf_rows,
+        }
+        for each in candidates
+    ]
+    validated = CrossValidator(
+        estimator=booster,
+        estimatorParamMaps=grid,
+        evaluator=RegressionEvaluator(metricName="mse"),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=4,
+    ).fit(rows.select(array_to_vector("x").alias("features"), "label", "fold"))
+    return [float(error) for error in validated.avgMetrics], _as_trees(rows.sparkSession, validated.bestModel, inputs)
+
+
+def _as_trees(spark: SparkSession, model: GBTRegressionModel, inputs: tuple[str, ...]) -> BoostedTrees:
+    """The model in the form that predictions and explanations use. Its nodes are read from its saved form."""
+    folder = scratch_folder(spark, "boosted-trees")
+    model.save(folder)
+    saved = (
+        spark.read.parquet(f"{folder}/data")
+        .selectExpr(
+            "treeID",
+            "nodeData.*",
+            "nodeData.split.featureIndex AS feature",
+            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        )
+        .drop("split", "impurityStats")
+        .toPandas()
+        .sort_values(["treeID", "id"], ignore_index=True)
+    )
+    roots = saved.index[saved["id"] == 0].to_numpy()
+    parents = saved[saved["leftChild"] >= 0]
+    siblings = roots[parents["treeID"], None] + parents[["leftChild", "rightChild"]].to_numpy()
+    saved["left"] = len(roots) + 2 * (saved["leftChild"] >= 0).cumsum() - 2
+    saved = saved.iloc[np.concatenate([roots, siblings.ravel()])]
+    is_split = (saved["leftChild"] >= 0).to_numpy()
+    nodes = np.zeros(len(saved), trees.NODE)
+    nodes["feature"] = np.where(is_split, saved["feature"], 0)
+    nodes["threshold"] = np.where(is_split, saved["threshold"].astype(float), np.inf)
+    nodes["left"] = np.where(is_split, saved["left"], np.arange(len(saved)))
+    left = nodes["left"][is_split]
+    for _ in range(model.getMaxDepth()):
+        nodes["depth"][left] = nodes["depth"][left + 1] = nodes["depth"][is_split] + 1
+    values = saved["prediction"].to_numpy() * np.take(model.treeWeights, saved["treeID"])
+    n_rows = saved["rawCount"].to_numpy(float)
+    return BoostedTrees(inputs, 0.0, nodes, values, n_rows, np.where(is_split, saved["gain"] * n_rows, 0.0))

@@ -1,0 +1,186 @@
+"""Boosting many candidate models at once, in a few Spark stages.
+
+MLlib starts a Spark job for every level of every tree, some 200,000 for one search, and on a table
+of moderate size nearly all the time goes into starting them. Here the rows are dealt into shards,
+and the candidates are rows of a table that is shuffled past them:
+
+1. Grow. A candidate visits one shard after the other, and on each adds a share of its trees,
+   fitted to the residuals there. So every row has a say in some splits.
+2. Weigh. Every shard sums its residuals in all the candidate's leaves, and the merged sums give
+   the leaf values. So every row has a say in every tree.
+3. Score. Every shard adds up the candidate's errors on the fold that it did not learn from.
+
+No task sees more than one shard.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from yieldloom.models import trees
+from yieldloom.models.trees import BoostedTrees, TreeSettings
+from yieldloom.session import materialize
+
+MIN_SHARDS = 2
+MAX_SHARDS = 16
+PREFERRED_SHARD_ROWS = 1 << 16
+
+# A binned input value takes a byte, so this keeps a shard to about 16 MB.
+MAX_CELLS = MAX_SHARDS * (1 << 24)
+
+NO_FOLD = -1
+_MODELS = "fit int, task int, shard int, state binary"
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """One model to train: its settings, the fold that it leaves out and its starting prediction."""
+
+    settings: TreeSettings
+    held_out: int
+    base: float
+
+    def rows_of(self, shard: tuple, held_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        bins, labels, folds = shard
+        chosen = (folds == self.held_out) == held_out
+        return bins[chosen], labels[chosen] - self.base
+
+
+def search(
+    rows: DataFrame, inputs: tuple[str, ...], candidates: Sequence[TreeSettings], folds: int, seed: int
+) -> tuple[list[float], BoostedTrees]:
+    """Each candidate's cross-validated squared error, and the best of them refitted on all rows.
+
+    ``rows`` has the columns ``x``, ``label``, ``fold`` and ``row_hash``.
+    """
+    shards = Shards(rows, inputs, seed)
+    errors = shards.cross_validate(candidates, folds) if folds > 1 else []
+    return errors, shards.fit(candidates[int(np.argmin(errors)) if errors else 0])
+
+
+class Shards:
+    """The training rows, binned and packed into one stored row per shard."""
+
+    def __init__(self, rows: DataFrame, inputs: tuple[str, ...], seed: int):
+        self.spark, self.inputs, self.seed = rows.sparkSession, inputs, seed
+        self.folds = sorted(rows.groupBy("fold").agg(F.count("*").alias("size"), F.sum("label").alias("total")).collect())
+        n_rows = sum(fold.size for fold in self.folds)
+        self.count = min(max(math.ceil(n_rows / PREFERRED_SHARD_ROWS), MIN_SHARDS), MAX_SHARDS)
+        self.edges = edges = _bin_edges(rows)
+
+        def pack(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("row_hash")
+            x = shard["x"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
+            bins = np.column_stack([np.searchsorted(*column).astype(np.uint8) for column in zip(edges, x.T)])
+            packed = pickle.dumps((bins, shard["label"].to_numpy(), shard["fold"].to_numpy()))
+            return pa.table({"shard": shard["shard"][:1], "packed": [packed]})
+
+        dealt = rows.withColumn("shard", F.pmod("row_hash", F.lit(self.count)).cast("int"))
+        self.table = materialize(dealt.groupBy("shard").applyInArrow(pack, "shard int, packed binary"))
+
+    def cross_validate(self, candidates: Sequence[TreeSettings], folds: int) -> list[float]:
+        """For each candidate, the mean over the folds of its squared error on the fold it left out."""
+        fits = [self._fit(settings, fold) for settings in candidates for fold in range(folds)]
+
+        def squared_error(fit_no: int, model: tuple, shard_no: int, shard: tuple) -> float:
+            nodes, totals = model
+            bins, target = fits[fit_no].rows_of(shard, held_out=True)
+            predicted = trees.summed_values(nodes, fits[fit_no].settings.leaf_values(*totals), bins)
+            return float(np.square(target - predicted).sum())
+
+        errors = np.zeros(len(fits))
+        for row in sorted(self._visit(self._train(fits), len(fits), range(self.count), squared_error).collect()):
+            errors[row.fit] += pickle.loads(row.state)
+        return (errors.reshape(-1, folds) / [fold.size for fold in self.folds]).mean(axis=1).tolist()
+
+    def fit(self, settings: TreeSettings) -> BoostedTrees:
+        """A model of all rows."""
+        fit = self._fit(settings, NO_FOLD)
+        (trained,) = self._train([fit]).collect()
+        nodes, totals = pickle.loads(trained.state)
+        splits = trees.splits_of(nodes)
+        nodes["threshold"][splits] = self.edges[nodes["feature"][splits], nodes["threshold"][splits].astype(int)]
+        return BoostedTrees(self.inputs, fit.base, nodes, settings.leaf_values(*totals), *trees.node_statistics(nodes, totals))
+
+    def _fit(self, settings: TreeSettings, held_out: int) -> _Fit:
+        used = [fold for fold in self.folds if fold.fold != held_out]
+        return _Fit(settings, held_out, sum(fold.total for fold in used) / sum(fold.size for fold in used))
+
+    def _train(self, fits: Sequence[_Fit]) -> DataFrame:
+        """One row per fit, whose state is its trees and their leaf sums over all shards."""
+        n_shards, seed = self.count, self.seed
+
+        def grow(fit_no: int, model: tuple | None, shard_no: int, shard: tuple) -> tuple:
+            fit = fits[fit_no]
+            nodes, values = model or (np.empty(0, trees.NODE), np.empty(0))
+            bins, target = fit.rows_of(shard)
+            due = fit.settings.n_trees * (shard_no + 1) // n_shards - np.count_nonzero(nodes["depth"] == 0)
+            random = np.random.default_rng([seed, fit_no, shard_no])
+            return trees.grow(nodes, values, bins, target, due if len(bins) else 0, fit.settings, random)
+
+        def weigh(fit_no: int, model: tuple, shard_no: int, shard: tuple) -> tuple:
+            fit, nodes = fits[fit_no], model[0]
+            totals = trees.leaf_sums(nodes, *fit.rows_of(shard), fit.settings, n_shards)
+            return nodes if shard_no == 0 else None, totals
+
+        def merge(parts: pa.Table) -> pa.Table:
+            parts = parts.sort_by("shard")
+            nodes, totals = zip(*(pickle.loads(state.as_py()) for state in parts["state"]))
+            return parts[:1].drop_columns("state").append_column("state", [[pickle.dumps((nodes[0], sum(totals)))]])
+
+        tasks = _balanced_tasks([fit.settings for fit in fits], self._n_tasks(len(fits)))
+        models = self.spark.range(len(fits), numPartitions=1).selectExpr(
+            "int(id) AS fit", f"array({', '.join(map(str, tasks))})[int(id)] AS task", "binary(NULL) AS state"
+        )
+        for shard_no in range(n_shards):
+            models = self._visit(models, len(fits), range(shard_no, shard_no + 1), grow)
+        return self._visit(models, len(fits), range(n_shards), weigh).groupBy("fit").applyInArrow(merge, _MODELS)
+
+    def _n_tasks(self, n_fits: int) -> int:
+        return min(n_fits, 2 * self.spark.sparkContext.defaultParallelism)
+
+    def _visit(self, models: DataFrame, n_fits: int, shard_nos: range, work: Callable[..., Any]) -> DataFrame:
+        """Bring every model to each of these shards; ``work`` gives its new state there."""
+        n_tasks, width, first = self._n_tasks(n_fits), len(shard_nos), shard_nos[0]
+        no_rows = (np.empty((0, len(self.inputs)), np.uint8), np.empty(0), np.empty(0, int))
+
+        def apply(key: tuple, guests: pa.Table, packed: pa.Table) -> pa.Table:
+            shard_no = first + key[0].as_py() % width
+            shard = pickle.loads(packed["packed"][0].as_py()) if len(packed) else no_rows
+            states = [
+                pickle.dumps(work(fit_no, state and pickle.loads(state), shard_no, shard))
+                for fit_no, state in zip(guests["fit"].to_pylist(), guests["state"].to_pylist())
+            ]
+            places = pa.array([shard_no] * len(states), pa.int32())
+            return pa.table({"fit": guests["fit"], "task": guests["task"], "shard": places, "state": states})
+
+        guests = models.withColumn("slot", F.expr(f"explode(sequence(task * {width}, (task + 1) * {width} - 1))"))
+        hosts = self.table.where(F.col("shard").between(first, shard_nos[-1])).withColumn(
+            "slot", F.expr(f"explode(sequence(shard - {first}, {n_tasks * width - 1}, {width}))")
+        )
+        guests, hosts = (side.repartitionById(n_tasks * width, "slot").groupBy("slot") for side in (guests, hosts))
+        return guests.cogroup(hosts).applyInArrow(apply, _MODELS)
+
+
+def _bin_edges(rows: DataFrame) -> np.ndarray:
+    """For each input, the quantiles that divide its values into ``BINS`` bins."""
+    levels = ", ".join(f"{edge / trees.BINS}D" for edge in range(1, trees.BINS))
+    quantiles = rows.select(F.posexplode("x")).groupBy("pos").agg(F.expr(f"percentile_approx(col, array({levels}))"))
+    return np.array([edges for _, edges in sorted(quantiles.collect())])
+
+
+def _balanced_tasks(candidates: Sequence[TreeSettings], n_tasks: int) -> list[int]:
+    """A task for each fit: the costliest first, each to the task with the least work so far."""
+    costs = [each.n_trees * each.max_depth * each.row_share * each.column_share for each in candidates]
+    loads, tasks = np.zeros(n_tasks), [0] * len(costs)
+    for fit_no in np.argsort(costs, kind="stable")[::-1]:
+        tasks[fit_no] = int(loads.argmin())
+        loads[tasks[fit_no]] += costs[fit_no]
+    return tasks

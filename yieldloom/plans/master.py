@@ -14,7 +14,7 @@ from yieldloom.functions.seasons import calendar_columns, season_first_day, seas
 from yieldloom.operators.columns import present_columns, union_all
 from yieldloom.plans.prepare import HARVEST_KEY, named_readings, newest_harvests
 from yieldloom.session import materialize
-from yieldloom.settings import DAILY, MONTHLY, SEASON
+from yieldloom.settings import DAILY, GRAINS, MONTHLY, SEASON
 from yieldloom.sources.schemas import HARVEST_FIGURES, MEASURES
 
 SEASON_KEY = ("municipality", "season_start")
@@ -109,15 +109,17 @@ def narrow_master(daily: DataFrame, grain: str) -> DataFrame:
     return rows.select(first_day.alias("period_start"), "*")
 
 
-def panel(daily: DataFrame, measures: Sequence[str] = ROLLED_UP) -> DataFrame:
-    """The narrow masters of all three grains in one table, told apart by ``grain``.
+def panel(daily: DataFrame, measures: Sequence[str] = ROLLED_UP, grains: Sequence[str] = GRAINS) -> DataFrame:
+    """The narrow masters of several grains in one table, told apart by ``grain``.
 
     The days are computed once, with only the ``measures`` that the caller needs.
     """
-    days = materialize(daily.drop(*(name for name in ROLLED_UP if name not in measures)))
+    days = daily.drop(*(name for name in ROLLED_UP if name not in measures))
+    if len(grains) > 1:
+        days = materialize(days)
     return union_all(
         narrow_master(days, grain).drop("obs_date", *MONTH).select(F.lit(grain).alias("grain"), "*")
-        for grain in (DAILY, MONTHLY, SEASON)
+        for grain in grains
     )
 
 

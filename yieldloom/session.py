@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldloom.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -53,6 +55,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/yieldloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder for intermediate files, which go when the application ends."""
+    parent = files.make_scratch_folder(spark, f"{shared_folder(spark)}/yieldloom")
+    return f"{parent}/{purpose}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so later uses neither repeat nor lose the work."""
     shared_folder(df.sparkSession)
@@ -64,3 +72,8 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at the same time, and return their results in order."""
+    return in_parallel(spark, lambda action: action(), actions)

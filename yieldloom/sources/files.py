@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach: looking at them, and keeping short notes there."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new, uniquely named folder that is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a few lines as one UTF-8 file, without starting a Spark job."""
     file_system, location = _locate(spark, path)

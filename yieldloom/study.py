@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.plans import features, master, model_inputs, prepare, water
 from yieldloom.session import fresh_folder
-from yieldloom.settings import Settings
+from yieldloom.settings import GRAINS, Settings
 from yieldloom.sources import schemas
 from yieldloom.sources.raw import RawTables
 from yieldloom.sources.store import TableStore
@@ -60,9 +60,9 @@ class Study:
         """The daily master."""
         return master.daily_master(self.climate(), self.ndvi_months(), self.harvests(), self.municipalities())
 
-    def panel(self, measures: Sequence[str] = master.ROLLED_UP) -> DataFrame:
-        """The narrow masters of all grains, with these measures."""
-        return master.panel(self.daily(), measures)
+    def panel(self, measures: Sequence[str] = master.ROLLED_UP, grains: Sequence[str] = GRAINS) -> DataFrame:
+        """The narrow masters of these grains, with these measures."""
+        return master.panel(self.daily(), measures, grains)
 
     def year_rows(self) -> DataFrame:
         """Typed rows of the full-year climate export."""
@@ -75,9 +75,9 @@ class Study:
             return None
         return water.annual_balance(self.year_rows())
 
-    def tabular_table(self) -> DataFrame:
+    def tabular_table(self, grains: Sequence[str] = GRAINS) -> DataFrame:
         """The input of the tabular models."""
-        return model_inputs.tabular_table(self.panel(features.BASE), self.settings)
+        return model_inputs.tabular_table(self.panel(features.BASE, grains), self.settings)
 
     def extended_sequences(self) -> DataFrame:
         """The input of the ensemble: sequences of the extended features, and their summaries."""
