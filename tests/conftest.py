@@ -5,7 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from tests import samples
+from yieldloom.operators.joins import BROADCAST_BYTES_SETTING
 from yieldloom.session import build_session
+from yieldloom.sources.raw import SMALL_TABLE_SETTING
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +25,32 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session that takes every table for a large one, and lives in a time zone far from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    for setting in (BROADCAST_BYTES_SETTING, SMALL_TABLE_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
+        session.conf.set(setting, "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return samples.write_sources(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return samples.write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    return samples.write_sources(tmp_path_factory.mktemp("learnable"), **samples.learnable_tables())

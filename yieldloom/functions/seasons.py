@@ -43,8 +43,3 @@ def names_season(label: ColumnOrName, start: int) -> Column:
     exact = as_column(label) == f"{start % 100:02d}/{(start + 1) % 100:02d}"
     harvest_year = strip(label).rlike(rf"\A\+?0*{start + 1}\z")
     return F.coalesce(exact | harvest_year, F.lit(False))
-
-
-def calendar_columns(day: ColumnOrName) -> dict[str, Column]:
-    """``season_start``, ``obs_year`` and ``obs_month`` of a day, ready for ``withColumns``."""
-    return {"season_start": season_start(day), "obs_year": F.year(day), "obs_month": F.month(day)}

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.seasons import calendar_columns
 from yieldloom.operators.joins import lookup_join
 from yieldloom.plans import master, prepare
 from yieldloom.plans.bulletins import RECORD_ID
@@ -70,9 +69,9 @@ def refresh_monthly_master(study: Study, received_since: datetime) -> DataFrame:
 def _readings(study: Study, arrival: Column) -> tuple[DataFrame, DataFrame]:
     """The clean climate and vegetation readings that meet the condition, both with the ``MONTH_KEY``."""
     raw_climate = study.raw.read(schemas.CLIMATE_READINGS).where(arrival)
-    climate = prepare.named_readings(prepare.clean_climate(raw_climate, study.settings.growing_months))
+    climate = master.dated_climate(prepare.clean_climate(raw_climate, study.settings.growing_months))
     ndvi = prepare.clean_ndvi(study.raw.read(schemas.NDVI_READINGS).where(arrival))
-    return climate.withColumns(calendar_columns("obs_date")), master.dated_ndvi(ndvi)
+    return master.with_month(climate), master.dated_ndvi(ndvi)
 
 
 def _monthly_master(study: Study, climate: DataFrame, ndvi: DataFrame) -> DataFrame:

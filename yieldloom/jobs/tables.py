@@ -80,7 +80,8 @@ def build_daily_master(study: Study) -> DataFrame:
     """Join the three processed tables into the daily master."""
     climate, ndvi, harvests = stored_climate(study), study.store.read(NDVI), study.store.read(YIELD)
     municipalities = study.municipalities()
-    daily = Tally(master.daily_master(climate, master.monthly_ndvi(master.dated_ndvi(ndvi)), harvests, municipalities))
+    ndvi_months = master.monthly_ndvi(master.dated_ndvi(ndvi))
+    daily = Tally(master.daily_master(master.dated_climate(climate), ndvi_months, harvests, municipalities))
     sources = {"climate": climate, "vegetation": ndvi, "harvest": harvests}
     stored, counts = side_by_side(
         study.spark,

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.operators.joins import lookup_join
+from yieldloom.operators.joins import row_bytes, sized_join
 from yieldloom.operators.ordering import with_position
+from yieldloom.operators.tally import Tally
+from yieldloom.session import materialize
 
 NULL_CODE = -1
 
@@ -43,9 +45,11 @@ def with_codes(df: DataFrame, columns: Sequence[str], per_grain: bool = False) -
     """Add ``<column>_code`` for each column. ``df`` is read twice, so pass a stored table."""
     grain = ["grain"] if per_grain else []
     codes = category_codes(df, columns, per_grain)
+    sizes = Tally(codes, **{name: F.sum(F.when(F.col("column_name") == name, row_bytes(codes))) for name in columns})
+    stored, n_bytes = materialize(sizes.rows), sizes.result()
     for name in columns:
-        lookup = codes.where(F.col("column_name") == name).select(
-            *grain, F.col("category").alias(name), F.col("code").alias(code_column(name))
+        lookup = stored.where(F.col("column_name") == name).selectExpr(
+            *grain, f"category AS `{name}`", f"code AS `{code_column(name)}`"
         )
-        df = lookup_join(df, lookup, [*grain, name])
+        df = sized_join(df, lookup, n_bytes[name] or 0, [*grain, name])
     return df.fillna(NULL_CODE, [code_column(name) for name in columns])

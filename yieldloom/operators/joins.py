@@ -22,13 +22,16 @@ _BYTES_PER_FIELD = 16
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, where one key may hold a large share of the rows, to a table of flat columns.
 
-    The lookup is computed once and measured. It is broadcast if it is no larger than
-    ``spark.yieldloom.broadcastBytes``; otherwise the join is shuffled with its hot keys salted.
+    The lookup is computed once and measured, and the rest is left to ``sized_join``.
     """
-    size = Tally(lookup, n_bytes=_total_bytes(lookup))
-    lookup = materialize(size.rows)
+    size = Tally(lookup, n_bytes=F.sum(row_bytes(lookup)))
+    return sized_join(facts, materialize(size.rows), size.result()["n_bytes"] or 0, keys, how)
+
+
+def sized_join(facts: DataFrame, lookup: DataFrame, n_bytes: int, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Broadcast a lookup of ``n_bytes`` if ``spark.yieldloom.broadcastBytes`` allows; else shuffle with salt."""
     allowed = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if size.result()["n_bytes"] <= allowed:
+    if n_bytes <= allowed:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
@@ -66,7 +69,7 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _total_bytes(df: DataFrame) -> Column:
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(df.columns)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+def row_bytes(df: DataFrame) -> Column:
+    """An upper bound on the memory that a row of flat columns takes."""
+    texts = "".join(f", `{field.name}`" for field in df.schema if isinstance(field.dataType, StringType))
+    return F.expr(f"octet_length(concat_ws(''{texts})) + {_BYTES_PER_FIELD * len(df.columns)}")

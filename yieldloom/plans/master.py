@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.seasons import calendar_columns, season_first_day, season_label, to_day
+from yieldloom.functions.seasons import season_first_day, season_label, season_start, to_day
 from yieldloom.operators.columns import present_columns, union_all
 from yieldloom.plans.prepare import HARVEST_KEY, named_readings, newest_harvests
 from yieldloom.session import materialize
@@ -39,7 +39,7 @@ MASTER_COLUMNS = (
 def dated_ndvi(ndvi: DataFrame) -> DataFrame:
     """Clean vegetation readings of real days, with the season, year and month in place of the date."""
     dated = ndvi.withColumn("obs_date", to_day("obs_date")).where("obs_date IS NOT NULL")
-    return dated.withColumns(calendar_columns("obs_date")).drop("obs_date")
+    return with_month(dated).withColumn("season_start", season_start("obs_date")).drop("obs_date")
 
 
 def monthly_ndvi(dated: DataFrame) -> DataFrame:
@@ -52,15 +52,20 @@ def in_study(df: DataFrame, municipalities: DataFrame) -> DataFrame:
     return df.join(municipalities, "municipality", "left_semi")
 
 
-def daily_weather(climate: DataFrame) -> DataFrame:
-    """One row per municipality and day: the mean of each measure, and the first soil reported."""
-    means = [F.expr(f"avg({name}) AS {name}") for name in present_columns(climate, MEASURES)]
-    return (
-        named_readings(climate)
-        .groupBy("municipality", "obs_date")
-        .agg(_first_soil("reading_id"), *means)
-        .withColumns(calendar_columns("obs_date"))
-    )
+def dated_climate(climate: DataFrame) -> DataFrame:
+    """Clean climate readings that name a municipality, with that name stripped and their season."""
+    return named_readings(climate).withColumn("season_start", season_start("obs_date"))
+
+
+def with_month(dated: DataFrame) -> DataFrame:
+    """Add the calendar year and month of ``obs_date``."""
+    return dated.selectExpr("*", "year(obs_date) AS obs_year", "month(obs_date) AS obs_month")
+
+
+def daily_weather(dated: DataFrame) -> DataFrame:
+    """One row per municipality and day of ``dated_climate``: each measure's mean, and the first soil."""
+    means = [F.expr(f"avg({name}) AS {name}") for name in present_columns(dated, MEASURES)]
+    return dated.groupBy(*SEASON_KEY, "obs_date").agg(_first_soil("reading_id"), *means)
 
 
 def daily_master(
@@ -68,8 +73,9 @@ def daily_master(
 ) -> DataFrame:
     """The study's days that have a vegetation index for their month and a harvest for their season.
 
-    The small tables are first folded into one row per municipality and season. The days, by far the
-    largest side, then take part in a single join, on the keys that later steps group by.
+    ``climate`` holds ``dated_climate`` rows. The small tables are first folded into one row per
+    municipality and season. The days, by far the largest side, then take part in a single join. It
+    is always shuffled: both sides grow with the data, and later steps group by the same keys.
     """
     season_facts = (
         in_study(ndvi_months.where("ndvi IS NOT NULL"), municipalities)
@@ -79,8 +85,8 @@ def daily_master(
         .join(newest_harvests(harvests), list(HARVEST_KEY))
     )
     days = (
-        daily_weather(climate)
-        .join(season_facts, list(SEASON_KEY))
+        with_month(daily_weather(climate))
+        .join(season_facts.hint("merge"), list(SEASON_KEY))
         .withColumn("ndvi", F.try_element_at("ndvi_by_month", "obs_month"))
         .where("ndvi IS NOT NULL")
     )

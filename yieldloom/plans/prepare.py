@@ -40,7 +40,7 @@ def with_finite_measures(readings: DataFrame) -> DataFrame:
 
 def clean_climate(readings: DataFrame, growing_months: Sequence[int]) -> DataFrame:
     """Station readings of real days in the growing months, with typed dates and all their columns."""
-    in_season = readings.where(F.month(to_day("obs_date")).isin(list(growing_months)))
+    in_season = readings.where(F.month(to_day("obs_date")).isin(*growing_months))
     return with_finite_measures(in_season.withColumn("obs_date", F.col("obs_date").try_cast("date")))
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from yieldloom.functions import agronomy
 from yieldloom.functions.numbers import finite
-from yieldloom.functions.seasons import calendar_columns, season_label, season_start, to_day
+from yieldloom.functions.seasons import season_label, season_start, to_day
 from yieldloom.functions.text import strip
 from yieldloom.operators.joins import lookup_join
 from yieldloom.operators.ordering import with_position
 from yieldloom.operators.windows import blockwise_rolling_sums
 from yieldloom.plans.features import ACCUMULATED, STRESS, rolling_frames, with_row_features
-from yieldloom.plans.master import MONTH_KEY, SEASON_KEY
+from yieldloom.plans.master import MONTH_KEY, SEASON_KEY, with_month
 from yieldloom.plans.prepare import HARVEST_KEY, named_readings, newest_harvests, with_finite_measures
 from yieldloom.sources.schemas import HARVEST_FIGURES, LOCATION, WEATHER
 
@@ -45,7 +45,8 @@ def enriched(raw_readings: DataFrame, ndvi_months: DataFrame, harvests: DataFram
         raw_readings.select(
             "reading_id", strip("municipality").alias("municipality"), to_day("obs_date").alias("obs_date")
         )
-        .withColumns(calendar_columns("obs_date"))
+        .transform(with_month)
+        .withColumn("season_start", season_start("obs_date"))
         .withColumn("season", season_label("season_start"))
     )
     rows = lookup_join(rows, ndvi_months.select(*MONTH_KEY, "ndvi"), MONTH_KEY)

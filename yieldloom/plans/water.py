@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.functions.numbers import clip, or_zero, to_number
 from yieldloom.functions.seasons import to_day
-from yieldloom.functions.text import fold_key, strip
+from yieldloom.functions.text import fold_key
 
 # Water in mm that the root zone holds, and the crop's share of the standard evapotranspiration.
 SOIL_CAPACITY = 65.0
@@ -14,13 +14,15 @@ YEARLY_CAPACITY = 12 * SOIL_CAPACITY
 
 RESERVE_FEATURES = ("prev_reserve", "prev_year_rain")
 
+# Three or four fields, the first as long as a date and the second not blank.
+_RECORD = r"(?U)\A[^;]{10};\s*+[^;]++;[^;]*+(?:;[^;]*+)?\z"
+
 
 def parse_year_lines(lines: DataFrame) -> DataFrame:
     """Typed rows from ``date;municipality;rain[;eto]`` lines with decimal commas. Other lines drop out."""
-    split = lines.select("line_id", F.split("line_text", ";").alias("fields"))
-    day, name, rain, eto = (F.get("fields", place) for place in range(4))
-    is_record = F.size("fields").isin(3, 4) & to_day(day).isNotNull() & (strip(name) != "")
-    return split.where(is_record).select(
+    day = F.substring("line_text", 1, 10)
+    name, rain, eto = (F.get(F.split("line_text", ";"), place) for place in (1, 2, 3))
+    return lines.where(F.col("line_text").rlike(_RECORD) & to_day(day).isNotNull()).select(
         "line_id",
         day.try_cast("date").alias("obs_date"),
         fold_key(name).alias("municipality_key"),

@@ -99,8 +99,3 @@ def read_delivery(spark: SparkSession, path: str, layout: Layout, separator: str
 
     schema = StructType.fromDDL(schemas.RAW_SCHEMAS[layout.table])
     return delivered.select(*(raw_column(field).alias(field.name) for field in schema))
-
-
-def as_delivery(raw: DataFrame, layout: Layout) -> DataFrame:
-    """A raw table under the header names of a delivery, for tools that expect that layout."""
-    return raw.select(*(F.col(column).alias(header) for header, column in layout.headers.items()))

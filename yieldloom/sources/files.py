@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require(spark: SparkSession, path: str) -> str:
     """The path itself, once it is known to exist."""
     if not exists(spark, path):

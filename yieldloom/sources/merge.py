@@ -27,6 +27,10 @@ class PartitionedTable:
         self._staged_rows = f"{path}_staged"
         self._staged_note = f"{path}_staged/_PARTITIONS_TO_COPY"
 
+    def exists(self) -> bool:
+        """Whether ``create`` has run to its end."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; none before the first write."""
         files.make_folder(self.spark, self.path)

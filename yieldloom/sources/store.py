@@ -16,6 +16,10 @@ class Table:
     stage: str
     name: str
 
+    def __post_init__(self) -> None:
+        if not (self.stage.isidentifier() and self.name.isidentifier()):
+            raise ValueError(f"A table needs plain names, so that it stays inside the store: {self}")
+
 
 def result(name: str) -> Table:
     """A table in the results folder."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.seasons import calendar_columns, season_start
+from yieldloom.functions.seasons import season_start
 from yieldloom.jobs.refresh import with_season_bucket
 from yieldloom.plans import master, prepare, run_logs, seasonal
 from yieldloom.plans.master import MONTH_KEY, ROLLED_UP, SEASON_KEY
@@ -35,7 +35,7 @@ LOG_BUCKETS = 16
 
 def _clean_climate(stream: Stream) -> DataFrame:
     readings = prepare.clean_climate(stream.source(schemas.CLIMATE_READINGS), stream.study.settings.growing_months)
-    return readings.select(*prepare.CLIMATE_COLUMNS, season_start("obs_date").alias("season_start"))
+    return readings.select(*prepare.CLIMATE_COLUMNS)
 
 
 def _dated_ndvi(stream: Stream) -> DataFrame:
@@ -45,7 +45,7 @@ def _dated_ndvi(stream: Stream) -> DataFrame:
 def ingest_climate(study: Study, pace: Pace | None = None) -> DataFrame:
     """Clean climate readings as they arrive, and append them under the season of their date."""
     stream = Stream(study, "climate", CLIMATE_SCHEMA, "season_start", pace)
-    return stream.append(_clean_climate(stream))
+    return stream.append(_clean_climate(stream).withColumn("season_start", season_start("obs_date")))
 
 
 def follow_monthly_ndvi(study: Study, pace: Pace | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def follow_yields(study: Study, pace: Pace | None = None) -> DataFrame:
 def follow_seasons(study: Study, pace: Pace | None = None) -> DataFrame:
     """Keep each study municipality's rain, heat and stress days of the season so far."""
     stream = Stream(study, "season_to_date", SEASON_SCHEMA, "season_start", pace)
-    readings = prepare.named_readings(_clean_climate(stream)).drop("altitude", "rh", "wind", "rs")
+    readings = master.dated_climate(_clean_climate(stream)).drop("altitude", "rh", "wind", "rs")
 
     def season_to_date(rows: DataFrame) -> DataFrame:
         return master.in_study(seasonal.season_to_date(master.daily_weather(rows)), study.municipalities())
@@ -79,7 +79,7 @@ def follow_daily_master(study: Study, pace: Pace | None = None) -> DataFrame:
     The two feeds run as one query, so that a single writer sees every change to a month.
     """
     stream = Stream(study, "daily_master", DAILY_MASTER_SCHEMA, "season_start", pace)
-    climate = prepare.named_readings(_clean_climate(stream)).withColumns(calendar_columns("obs_date"))
+    climate = master.with_month(master.dated_climate(_clean_climate(stream)))
     ndvi = _dated_ndvi(stream).dropna().where(F.col("obs_month").isin(*study.settings.growing_months))
 
     def daily_master(rows: DataFrame) -> DataFrame:

@@ -58,7 +58,11 @@ class Study:
 
     def daily(self) -> DataFrame:
         """The daily master."""
-        return master.daily_master(self.climate(), self.ndvi_months(), self.harvests(), self.municipalities())
+        climate = master.dated_climate(self.climate())
+        if self.raw.is_small(schemas.CLIMATE_READINGS):
+            # No group of a small feed can be too large for a task, so one shuffle can serve all steps.
+            climate = climate.repartition(*master.SEASON_KEY)
+        return master.daily_master(climate, self.ndvi_months(), self.harvests(), self.municipalities())
 
     def panel(self, measures: Sequence[str] = master.ROLLED_UP, grains: Sequence[str] = GRAINS) -> DataFrame:
         """The narrow masters of these grains, with these measures."""
@@ -66,7 +70,11 @@ class Study:
 
     def year_rows(self) -> DataFrame:
         """Typed rows of the full-year climate export."""
-        return water.parse_year_lines(self.raw.read(schemas.CLIMATE_YEAR_LINES))
+        lines = self.raw.read(schemas.CLIMATE_YEAR_LINES)
+        if self.raw.is_small(schemas.CLIMATE_YEAR_LINES):
+            # The lines compress so well that a small table would be parsed by just one or two cores.
+            lines = lines.repartition("line_id")
+        return water.parse_year_lines(lines)
 
     def water_balance(self) -> DataFrame | None:
         """The yearly water balance, or None if the study has no full-year climate export."""
