@@ -1,5 +1,7 @@
 """Comparing Spark results with SQL statements and with each other, whatever the order of the rows."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -51,3 +53,20 @@ def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
+
+
+def plan_text(df: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def data_files(folder) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def written_lines(folder) -> list[str]:
+    """The lines of the text or CSV files in a folder, in the order of the files."""
+    return [line for path in sorted(Path(folder).glob("part-*")) for line in path.read_text("utf-8").splitlines()]

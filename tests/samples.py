@@ -190,7 +190,7 @@ def learnable_tables(n_towns: int = 30, held_out_factor: float = 1.0) -> dict[st
     ``held_out_factor`` scales the production of the last season and changes nothing else.
     """
     draw = random.Random(11)
-    towns = [f"Town {number}" for number in range(n_towns)]
+    towns = [f"Town N{number}" for number in range(n_towns)]
     climate, ndvi, harvests = [], [], []
     for town in towns:
         for start in range(2019, 2024):
