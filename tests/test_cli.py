@@ -10,7 +10,9 @@ from yieldloom.cli import main
 from yieldloom.plans.run_logs import SUMMARY_HEADER
 
 DELIVERIES = {
-    "climate": "Data,Municipio,Chuva (mm),Solo\n2023-10-01,Alto ,2.5,Clay\n2023-10-02,Alto,4,Clay\n2023-06-01,Alto,9,Clay\n",
+    "climate": (
+        "Data,Municipio,Chuva (mm),Solo\n2023-10-01,Alto ,2.5,Clay\n2023-10-02,Alto,4,Clay\n2023-06-01,Alto,9,Clay\n"
+    ),
     "ndvi": "data,valor,municipio\n2023-10-09,0.61234,map_unida_Alto_1_1\n",
     "harvest": 'SAFRA,Município,REGIAO,AREA TOTAL,PRODUCAO\n23/24,Alto,North,100,"300,6"\n',
     "logs": f"{SUMMARY_HEADER}\nt - INFO - old_model | R²: 0.5 | RMSE: 4 sc/ha\n",

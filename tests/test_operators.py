@@ -113,11 +113,14 @@ def test_salted_join_spreads_identical_rows(spark_at_scale):
     assert largest < 6400 / 4
 
 
-def test_lookup_is_broadcast_only_when_measured_small(spark, spark_at_scale, series):
-    for session, is_salted in ((spark, False), (spark_at_scale, True)):
-        lookup = session.createDataFrame([("hot", 1)], "key string, y int")
-        plan = plan_text(joins.lookup_join(series_table(session, series), lookup, ["key"]))
-        assert ("SortMergeJoin" in plan) == is_salted
+@pytest.mark.parametrize(("note_length", "is_shuffled"), [(100, False), (2000, True)])
+def test_lookup_is_broadcast_only_when_measured_small(spark, series, note_length, is_shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(joins.BROADCAST_BYTES_SETTING, "1000")
+    lookup = session.createDataFrame([("hot", "x" * note_length)], "key string, note string")
+    plan = plan_text(joins.lookup_join(series_table(session, series), lookup, ["key"]))
+    assert ("SortMergeJoin" in plan) == is_shuffled
 
 
 def test_scaling(spark):

@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def never_null(value: ColumnOrName, placeholder: str) -> Column:
+    """Tell Spark that a column, whose nulls were filtered out, has none. The SQL ``placeholder`` never shows.
+
+    Every later join on the column would otherwise add a null check to the scan, and with it a
+    second copy of all the parsing behind the column.
+    """
+    return F.coalesce(value, F.expr(placeholder))

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from yieldloom.functions import ColumnOrName, as_column
 from yieldloom.functions.text import strip
 
-# Narrower than a cast, which would also take "NaN", "1d" and hexadecimal figures.
-_NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# A cast alone would also take "NaN", "1d" and hexadecimal figures.
+_NUMERAL_CHARACTERS = "0123456789.+-eE"
 
 
 def finite(value: ColumnOrName) -> Column:
     """The value, or null for NaN and the infinities."""
-    return F.when(F.abs(value) < math.inf, as_column(value))
+    if isinstance(value, str):
+        return F.expr(f"IF(abs(`{value}`) < double('Infinity'), `{value}`, NULL)")
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def to_number(text: ColumnOrName, decimal_comma: bool = True) -> Column:
     """Read a padded decimal numeral such as ``" 48,6"``; any other text gives null."""
     numeral = F.replace(strip(text), F.lit(","), F.lit(".")) if decimal_comma else strip(text)
-    return F.when(numeral.rlike(_NUMERAL), finite(numeral.try_cast("double")))
+    value = numeral.try_cast("double")
+    return F.when((F.btrim(numeral, F.lit(_NUMERAL_CHARACTERS)) == "") & (F.abs(value) < math.inf), value)
 
 
 def clip(value: ColumnOrName, low: float, high: float | None = None) -> Column:

@@ -21,8 +21,6 @@ REJECTED_BULLETINS = Table("processed", "rejected_bulletins")
 NDVI_EXPORT = Table("exports", "ndvi")
 YIELD_EXPORT = Table("exports", "yields")
 
-NDVI_DECIMALS = 4
-
 
 def import_delivery(study: Study, path: str, layout: csv_files.Layout, separator: str = ",") -> DataFrame:
     """Turn delivered CSV files into one of the study's raw tables, which must not exist yet."""
@@ -55,7 +53,7 @@ def ingest_bulletins(study: Study) -> DataFrame:
 
 def export_ndvi(study: Study) -> DataFrame:
     """Write the processed vegetation index as CSV with four decimals, and read the files back typed."""
-    study.store.write_csv(NDVI_EXPORT, study_ndvi(study.raw.read(schemas.NDVI_READINGS), study), NDVI_DECIMALS)
+    study.store.write_csv(NDVI_EXPORT, study_ndvi(study.raw.read(schemas.NDVI_READINGS), study), prepare.NDVI_DECIMALS)
     schema = "obs_date string, ndvi string, municipality string"
     return csv_files.read_csv(study.spark, study.store.path(NDVI_EXPORT), schema).select(
         to_day("obs_date").alias("obs_date"),

@@ -91,9 +91,8 @@ def last_scores(lines: DataFrame) -> DataFrame:
 def write_results_report(study: Study, lines: DataFrame) -> DataFrame:
     """Publish the results of these log lines as text, and return the report's rows."""
     placeholder_log = F.when(F.col("is_placeholder"), F.col("log_name"))
-    report = Tally(
-        run_logs.report_rows(lines, last_scores(lines)), n_zeros=F.count(placeholder_log), example=F.min(placeholder_log)
-    )
+    rows = run_logs.report_rows(lines, last_scores(lines))
+    report = Tally(rows, n_zeros=F.count(placeholder_log), example=F.min(placeholder_log))
     stored = materialize(report.rows)
     study.store.write_text(RESULTS_REPORT, run_logs.report_lines(stored))
     found = report.result()

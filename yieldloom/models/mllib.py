@@ -26,7 +26,8 @@ def with_forest_prediction(
 ) -> DataFrame:
     """Train a random forest on the examples, and add its prediction to ``rows``."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, examples.size // FEWEST_PARTITION_ROWS), math.ceil(examples.size / MOST_PARTITION_ROWS))
+    useful = min(cores, examples.size // FEWEST_PARTITION_ROWS)
+    partitions = max(2, useful, math.ceil(examples.size / MOST_PARTITION_ROWS))
     features, row_hash = array_to_vector(input_array(examples.inputs)), examples.row_hash(seed)
     # The bootstrap follows the order of the rows, so fix that order.
     training = examples.rows.repartition(partitions, row_hash).sortWithinPartitions(row_hash)
@@ -83,6 +84,7 @@ def _as_trees(spark: SparkSession, model: GBTRegressionModel, inputs: tuple[str,
         .toPandas()
         .sort_values(["treeID", "id"], ignore_index=True)
     )
+    # Reorder the nodes: first the roots, then the two children of each split next to each other.
     roots = saved.index[saved["id"] == 0].to_numpy()
     parents = saved[saved["leftChild"] >= 0]
     siblings = roots[parents["treeID"], None] + parents[["leftChild", "rightChild"]].to_numpy()

@@ -14,10 +14,9 @@ No task sees more than one shard.
 """
 
 import math
-import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,27 +29,52 @@ from yieldloom.session import materialize
 
 MIN_SHARDS = 2
 MAX_SHARDS = 16
-PREFERRED_SHARD_ROWS = 1 << 16
+PREFERRED_SHARD_ROWS = 65_536
 
 # A binned input value takes a byte, so this keeps a shard to about 16 MB.
-MAX_CELLS = MAX_SHARDS * (1 << 24)
+MAX_CELLS = MAX_SHARDS * 16_000_000
 
 NO_FOLD = -1
-_MODELS = "fit int, task int, shard int, state binary"
+
+# The candidates' rows after each of the three steps. Arrays travel as their bytes.
+_GROWN = "fit bigint, task bigint, nodes binary, leaf_values binary"
+_WEIGHED = "fit bigint, task bigint, shard bigint, nodes binary, totals binary"
+_SCORED = "fit bigint, task bigint, squared_error double"
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """One model to train: its settings, the fold that it leaves out and its starting prediction."""
+    """One model to train, and what each step does with it on one shard."""
 
     settings: TreeSettings
     held_out: int
     base: float
-
-    def rows_of(self, shard: tuple, held_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        bins, labels, folds = shard
-        chosen = (folds == self.held_out) == held_out
-        return bins[chosen], labels[chosen] - self.base
+    n_shards: int
+    seed: int
+
+    def grow(self, model: dict, shard_no: int, shard: np.ndarray) -> dict:
+        nodes, values = np.frombuffer(model["nodes"], trees.NODE), np.frombuffer(model["leaf_values"])
+        bins, target = self._rows(shard, shard["fold"] != self.held_out)
+        due = self.settings.n_trees * (shard_no + 1) // self.n_shards - len(trees.roots_of(nodes))
+        if len(bins):
+            random = np.random.default_rng([self.seed, shard_no])
+            nodes, values = trees.grow(nodes, values, bins, target, due, self.settings, random)
+        return {"nodes": nodes.tobytes(), "leaf_values": values.tobytes()}
+
+    def weigh(self, model: dict, shard_no: int, shard: np.ndarray) -> dict:
+        nodes = np.frombuffer(model["nodes"], trees.NODE)
+        bins, target = self._rows(shard, shard["fold"] != self.held_out)
+        totals = trees.leaf_sums(nodes, bins, target, self.settings, self.n_shards)
+        return {"shard": shard_no, "nodes": model["nodes"] if shard_no == 0 else b"", "totals": totals.tobytes()}
+
+    def score(self, model: dict, shard_no: int, shard: np.ndarray) -> dict:
+        nodes, totals = _unpacked(model)
+        bins, target = self._rows(shard, shard["fold"] == self.held_out)
+        predicted = trees.summed_values(nodes, self.settings.leaf_values(*totals), bins)
+        return {"squared_error": float(np.square(target - predicted).sum())}
+
+    def _rows(self, shard: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shard["bins"][chosen], shard["label"][chosen] - self.base
 
 
 def search(
@@ -70,103 +94,92 @@ class Shards:
 
     def __init__(self, rows: DataFrame, inputs: tuple[str, ...], seed: int):
         self.spark, self.inputs, self.seed = rows.sparkSession, inputs, seed
-        self.folds = sorted(rows.groupBy("fold").agg(F.count("*").alias("size"), F.sum("label").alias("total")).collect())
+        folds = rows.groupBy("fold").agg(F.count("*").alias("size"), F.sum("label").alias("total"))
+        self.folds = sorted(folds.collect())
         n_rows = sum(fold.size for fold in self.folds)
         self.count = min(max(math.ceil(n_rows / PREFERRED_SHARD_ROWS), MIN_SHARDS), MAX_SHARDS)
         self.edges = edges = _bin_edges(rows)
+        self.record = record = np.dtype([("bins", "u1", (len(inputs),)), ("label", "f8"), ("fold", "i4")])
 
         def pack(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("row_hash")
             x = shard["x"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
-            bins = np.column_stack([np.searchsorted(*column).astype(np.uint8) for column in zip(edges, x.T)])
-            packed = pickle.dumps((bins, shard["label"].to_numpy(), shard["fold"].to_numpy()))
-            return pa.table({"shard": shard["shard"][:1], "packed": [packed]})
+            packed = np.empty(len(shard), record)
+            packed["bins"] = np.column_stack([np.searchsorted(*column) for column in zip(edges, x.T)])
+            packed["label"], packed["fold"] = shard["label"].to_numpy(), shard["fold"].to_numpy()
+            return pa.table({"shard": shard["shard"][:1], "packed": [packed.tobytes()]})
 
-        dealt = rows.withColumn("shard", F.pmod("row_hash", F.lit(self.count)).cast("int"))
-        self.table = materialize(dealt.groupBy("shard").applyInArrow(pack, "shard int, packed binary"))
+        dealt = rows.withColumn("shard", F.pmod("row_hash", F.lit(self.count)))
+        self.table = materialize(dealt.groupBy("shard").applyInArrow(pack, "shard bigint, packed binary"))
 
     def cross_validate(self, candidates: Sequence[TreeSettings], folds: int) -> list[float]:
         """For each candidate, the mean over the folds of its squared error on the fold it left out."""
         fits = [self._fit(settings, fold) for settings in candidates for fold in range(folds)]
-
-        def squared_error(fit_no: int, model: tuple, shard_no: int, shard: tuple) -> float:
-            nodes, totals = model
-            bins, target = fits[fit_no].rows_of(shard, held_out=True)
-            predicted = trees.summed_values(nodes, fits[fit_no].settings.leaf_values(*totals), bins)
-            return float(np.square(target - predicted).sum())
-
-        errors = np.zeros(len(fits))
-        for row in sorted(self._visit(self._train(fits), len(fits), range(self.count), squared_error).collect()):
-            errors[row.fit] += pickle.loads(row.state)
+        scored = self._visit(self._train(fits), fits, range(self.count), _Fit.score, _SCORED)
+        errors = np.array([error for _, error in sorted(scored.groupBy("fit").sum("squared_error").collect())])
         return (errors.reshape(-1, folds) / [fold.size for fold in self.folds]).mean(axis=1).tolist()
 
     def fit(self, settings: TreeSettings) -> BoostedTrees:
         """A model of all rows."""
         fit = self._fit(settings, NO_FOLD)
         (trained,) = self._train([fit]).collect()
-        nodes, totals = pickle.loads(trained.state)
-        splits = trees.splits_of(nodes)
-        nodes["threshold"][splits] = self.edges[nodes["feature"][splits], nodes["threshold"][splits].astype(int)]
-        return BoostedTrees(self.inputs, fit.base, nodes, settings.leaf_values(*totals), *trees.node_statistics(nodes, totals))
+        binned, totals = _unpacked(trained)
+        nodes, splits = binned.copy(), trees.splits_of(binned)
+        nodes["threshold"][splits] = self.edges[binned["feature"][splits], binned["threshold"][splits].astype(int)]
+        n_rows, gains = trees.node_statistics(nodes, totals)
+        return BoostedTrees(self.inputs, fit.base, nodes, settings.leaf_values(*totals), n_rows, gains)
 
     def _fit(self, settings: TreeSettings, held_out: int) -> _Fit:
         used = [fold for fold in self.folds if fold.fold != held_out]
-        return _Fit(settings, held_out, sum(fold.total for fold in used) / sum(fold.size for fold in used))
+        mean_label = sum(fold.total for fold in used) / sum(fold.size for fold in used)
+        return _Fit(settings, held_out, mean_label, self.count, self.seed)
 
     def _train(self, fits: Sequence[_Fit]) -> DataFrame:
-        """One row per fit, whose state is its trees and their leaf sums over all shards."""
-        n_shards, seed = self.count, self.seed
-
-        def grow(fit_no: int, model: tuple | None, shard_no: int, shard: tuple) -> tuple:
-            fit = fits[fit_no]
-            nodes, values = model or (np.empty(0, trees.NODE), np.empty(0))
-            bins, target = fit.rows_of(shard)
-            due = fit.settings.n_trees * (shard_no + 1) // n_shards - np.count_nonzero(nodes["depth"] == 0)
-            random = np.random.default_rng([seed, fit_no, shard_no])
-            return trees.grow(nodes, values, bins, target, due if len(bins) else 0, fit.settings, random)
-
-        def weigh(fit_no: int, model: tuple, shard_no: int, shard: tuple) -> tuple:
-            fit, nodes = fits[fit_no], model[0]
-            totals = trees.leaf_sums(nodes, *fit.rows_of(shard), fit.settings, n_shards)
-            return nodes if shard_no == 0 else None, totals
-
-        def merge(parts: pa.Table) -> pa.Table:
-            parts = parts.sort_by("shard")
-            nodes, totals = zip(*(pickle.loads(state.as_py()) for state in parts["state"]))
-            return parts[:1].drop_columns("state").append_column("state", [[pickle.dumps((nodes[0], sum(totals)))]])
-
-        tasks = _balanced_tasks([fit.settings for fit in fits], self._n_tasks(len(fits)))
+        """One row per fit, with its trees and their leaf sums over all shards."""
+        # Dealing the fits out in order of size gives the tasks about equal work.
+        by_size = np.argsort([-fit.settings.n_trees * fit.settings.max_depth for fit in fits], kind="stable")
         models = self.spark.range(len(fits), numPartitions=1).selectExpr(
-            "int(id) AS fit", f"array({', '.join(map(str, tasks))})[int(id)] AS task", "binary(NULL) AS state"
+            f"bigint(array({', '.join(map(str, by_size))})[int(id)]) AS fit",
+            f"id % {self._n_tasks(fits)} AS task",
+            "X'' AS nodes",
+            "X'' AS leaf_values",
         )
-        for shard_no in range(n_shards):
-            models = self._visit(models, len(fits), range(shard_no, shard_no + 1), grow)
-        return self._visit(models, len(fits), range(n_shards), weigh).groupBy("fit").applyInArrow(merge, _MODELS)
-
-    def _n_tasks(self, n_fits: int) -> int:
-        return min(n_fits, 2 * self.spark.sparkContext.defaultParallelism)
-
-    def _visit(self, models: DataFrame, n_fits: int, shard_nos: range, work: Callable[..., Any]) -> DataFrame:
-        """Bring every model to each of these shards; ``work`` gives its new state there."""
-        n_tasks, width, first = self._n_tasks(n_fits), len(shard_nos), shard_nos[0]
-        no_rows = (np.empty((0, len(self.inputs)), np.uint8), np.empty(0), np.empty(0, int))
-
-        def apply(key: tuple, guests: pa.Table, packed: pa.Table) -> pa.Table:
-            shard_no = first + key[0].as_py() % width
-            shard = pickle.loads(packed["packed"][0].as_py()) if len(packed) else no_rows
-            states = [
-                pickle.dumps(work(fit_no, state and pickle.loads(state), shard_no, shard))
-                for fit_no, state in zip(guests["fit"].to_pylist(), guests["state"].to_pylist())
-            ]
-            places = pa.array([shard_no] * len(states), pa.int32())
-            return pa.table({"fit": guests["fit"], "task": guests["task"], "shard": places, "state": states})
-
-        guests = models.withColumn("slot", F.expr(f"explode(sequence(task * {width}, (task + 1) * {width} - 1))"))
-        hosts = self.table.where(F.col("shard").between(first, shard_nos[-1])).withColumn(
-            "slot", F.expr(f"explode(sequence(shard - {first}, {n_tasks * width - 1}, {width}))")
-        )
-        guests, hosts = (side.repartitionById(n_tasks * width, "slot").groupBy("slot") for side in (guests, hosts))
-        return guests.cogroup(hosts).applyInArrow(apply, _MODELS)
+        for shard_no in range(self.count):
+            models = self._visit(models, fits, range(shard_no, shard_no + 1), _Fit.grow, _GROWN)
+        weighed = self._visit(models, fits, range(self.count), _Fit.weigh, _WEIGHED)
+        return weighed.groupBy("fit").applyInArrow(_merged, _WEIGHED)
+
+    def _n_tasks(self, fits: Sequence[_Fit]) -> int:
+        return min(len(fits), 2 * self.spark.sparkContext.defaultParallelism)
+
+    def _visit(
+        self, models: DataFrame, fits: Sequence[_Fit], shard_nos: range, step: Callable[..., dict], schema: str
+    ) -> DataFrame:
+        """Bring every model to each of these shards, and take a step there.
+
+        A slot is one task's models on one shard, and gets a partition of its own.
+        """
+        width, first, record = len(shard_nos), shard_nos[0], self.record
+        n_slots = self._n_tasks(fits) * width
+
+        def take_step(slot: tuple, guests: pa.Table, host: pa.Table) -> pa.Table:
+            shard = np.frombuffer(host["packed"][0].as_py() if len(host) else b"", record)
+            on_shard = partial(step, shard_no=first + slot[0].as_py() % width, shard=shard)
+            return pa.Table.from_pylist(
+                [
+                    {"fit": model["fit"], "task": model["task"], **on_shard(fits[model["fit"]], model)}
+                    for model in guests.to_pylist()
+                ]
+            )
+
+        def by_slot(rows: DataFrame, slots: str):
+            placed = rows.withColumn("slot", F.expr(f"explode(CAST(sequence({slots}) AS array<int>))"))
+            return placed.repartitionById(n_slots, "slot").groupBy("slot")
+
+        guests = by_slot(models, f"task * {width}, (task + 1) * {width} - 1")
+        visited = self.table.where(F.col("shard").between(first, shard_nos[-1]))
+        hosts = by_slot(visited, f"shard - {first}, {n_slots - 1}, {width}")
+        return guests.cogroup(hosts).applyInArrow(take_step, schema)
 
 
 def _bin_edges(rows: DataFrame) -> np.ndarray:
@@ -176,11 +189,13 @@ def _bin_edges(rows: DataFrame) -> np.ndarray:
     return np.array([edges for _, edges in sorted(quantiles.collect())])
 
 
-def _balanced_tasks(candidates: Sequence[TreeSettings], n_tasks: int) -> list[int]:
-    """A task for each fit: the costliest first, each to the task with the least work so far."""
-    costs = [each.n_trees * each.max_depth * each.row_share * each.column_share for each in candidates]
-    loads, tasks = np.zeros(n_tasks), [0] * len(costs)
-    for fit_no in np.argsort(costs, kind="stable")[::-1]:
-        tasks[fit_no] = int(loads.argmin())
-        loads[tasks[fit_no]] += costs[fit_no]
-    return tasks
+def _merged(weighed: pa.Table) -> pa.Table:
+    """One fit's rows from all shards as a single row, with their leaf sums added up."""
+    parts = weighed.sort_by("shard").to_pylist()
+    totals = sum(np.frombuffer(part["totals"]) for part in parts)
+    return pa.Table.from_pylist([{**parts[0], "totals": totals.tobytes()}])
+
+
+def _unpacked(weighed) -> tuple[np.ndarray, np.ndarray]:
+    nodes = np.frombuffer(weighed["nodes"], trees.NODE)
+    return nodes, np.frombuffer(weighed["totals"]).reshape(2, len(nodes))

@@ -38,8 +38,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def _value(field: StructField) -> Column:
-    column = F.col(f"`{field.name}`")
-    return finite(column) if isinstance(field.dataType, DoubleType | FloatType) else column
+    is_float = isinstance(field.dataType, DoubleType | FloatType)
+    return finite(field.name) if is_float else F.expr(f"`{field.name}`")
 
 
 def column_profile(df: DataFrame) -> DataFrame:

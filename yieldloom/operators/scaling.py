@@ -15,23 +15,18 @@ def minmax_scale(
 
     The extremes come from the rows that meet ``fit_where``, by default all of them; other rows may
     end up outside 0 to 1. A constant column gives 0, and nothing to fit on gives null.
-    ``df`` is read twice, once now for one row of extremes per grain, so pass a stored table.
+    ``df`` is read twice, once now for the extremes of each grain and column, so pass a stored table.
     """
     grain = "grain" if per_grain else "'all'"
-    lows, highs = (
-        F.expr(f"array({', '.join(f'{extreme}({_filled(name)})' for name in columns)})")
-        for extreme in ("min", "max")
-    )
     fitted_on = df if fit_where is None else df.where(fit_where)
-    extremes = sorted(fitted_on.groupBy(F.expr(grain)).agg(lows, highs).collect())
+    cells = fitted_on.selectExpr(f"{grain} AS grain", f"posexplode(array({', '.join(map(_filled, columns))}))")
+    extremes = sorted(cells.groupBy("grain", "pos").agg(F.min("col"), F.max("col")).collect())
     if not extremes:
         return df.withColumns({name: F.lit(None).cast("double") for name in columns})
-
-    def scaled(place: int, name: str) -> Column:
-        cases = (f"WHEN '{key}' THEN {_scaled(name, low[place], high[place])}" for key, low, high in extremes)
-        return F.expr(f"CASE {grain} {' '.join(cases)} END")
-
-    return df.withColumns({name: scaled(place, name) for place, name in enumerate(columns)})
+    cases = dict.fromkeys(columns, "")
+    for key, place, low, high in extremes:
+        cases[columns[place]] += f" WHEN '{key}' THEN {_scaled(columns[place], low, high)}"
+    return df.withColumns({name: F.expr(f"CASE {grain}{whens} END") for name, whens in cases.items()})
 
 
 def _filled(name: str) -> str:

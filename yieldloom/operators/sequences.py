@@ -14,25 +14,27 @@ def first_rows(
     return df.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
 
 
-def leading_steps(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], steps: Column) -> DataFrame:
-    """The first ``steps`` rows of each group, with their ``step`` from 1 and the group's ``n_rows``."""
+def with_steps(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add each row's ``step`` in its group, from 1, and the group's ``n_rows``.
+
+    The aggregates below take these rows once they are cut to the length of a sequence.
+    """
     in_order = Window.partitionBy(*keys).orderBy(*order_by)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = df.withColumns(
+    return df.withColumns(
         {"step": F.row_number().over(in_order), "n_rows": F.count("*").over(whole_group).cast("int")}
     )
-    return numbered.where(F.col("step") <= steps)
 
 
 def padded_vectors(columns: Sequence[str], steps: Column) -> Column:
-    """Aggregate over ``leading_steps``: one vector per step, followed by zero vectors up to ``steps``."""
+    """Aggregate: one vector per step, followed by zero vectors up to ``steps``."""
     in_order = F.sort_array(F.collect_list(F.struct("step", F.array(*columns).alias("vector"))))
     zeros = F.array_repeat(F.lit(0.0), len(columns))
     return F.concat(in_order["vector"], F.array_repeat(zeros, steps - F.max("step")))
 
 
 def first_step(columns: Sequence[str]) -> list[Column]:
-    """Aggregates over ``leading_steps``: the values of the first step, nulls included."""
+    """Aggregates: the values of the first step, nulls included."""
     return [F.min_by(name, "step").alias(name) for name in columns]
 
 
@@ -42,7 +44,7 @@ def summary_names(columns: Sequence[str]) -> list[str]:
 
 
 def padded_summaries(columns: Sequence[str], steps: str) -> list[Column]:
-    """Aggregates over ``leading_steps``: mean and maximum of columns that are never negative.
+    """Aggregates: mean and maximum of columns that are never negative.
 
     ``steps`` names the grouping column with the padded length; padding counts as zeros in the mean.
     """

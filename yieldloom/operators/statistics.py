@@ -34,7 +34,7 @@ def pearson(x: str, y: str) -> Column:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every ordered pair of columns: ``feature_x``, ``feature_y``, ``n_pairs``, ``pearson``.
 
-    Each pair is judged on all rows where both are filled. One pass aggregates the cells of the
+    Each pair is measured on all rows where both are filled. One pass aggregates the cells of the
     upper triangle, so a task shuffles one row per cell however many it reads.
     """
     size = len(columns)

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.seasons import season_first_day, season_label, season_start, to_day
+from yieldloom.functions.seasons import season_first_day, season_label, season_start
 from yieldloom.operators.columns import present_columns, union_all
-from yieldloom.plans.prepare import HARVEST_KEY, named_readings, newest_harvests
+from yieldloom.plans.prepare import HARVEST_KEY, named_readings, newest_harvests, on_real_days
 from yieldloom.session import materialize
 from yieldloom.settings import DAILY, GRAINS, MONTHLY, SEASON
 from yieldloom.sources.schemas import HARVEST_FIGURES, MEASURES
@@ -38,8 +38,7 @@ MASTER_COLUMNS = (
 
 def dated_ndvi(ndvi: DataFrame) -> DataFrame:
     """Clean vegetation readings of real days, with the season, year and month in place of the date."""
-    dated = ndvi.withColumn("obs_date", to_day("obs_date")).where("obs_date IS NOT NULL")
-    return with_month(dated).withColumn("season_start", season_start("obs_date")).drop("obs_date")
+    return with_month(on_real_days(ndvi)).withColumn("season_start", season_start("obs_date")).drop("obs_date")
 
 
 def monthly_ndvi(dated: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ def season_sequences(stored_features: DataFrame, grain: str, settings: Settings)
     """Each municipality-season as a padded sequence of scaled ``vectors``, with its ``season_targets``."""
     steps = F.lit(settings.hybrid_encoders[grain].steps)
     names = present_columns(stored_features, features.MODEL_FEATURES)
-    leading = sequences.leading_steps(scaled_model_features(stored_features), SEASON_KEY, STEP_ORDER[grain], steps)
+    numbered = sequences.with_steps(scaled_model_features(stored_features), SEASON_KEY, STEP_ORDER[grain])
+    leading = numbered.where(F.col("step") <= steps)
     padded = leading.groupBy(*SEASON_KEY).agg(
         F.max("n_rows").alias("n_rows"),
         F.max("step").alias("n_steps"),
@@ -129,11 +130,12 @@ def extended_sequences(extended: DataFrame, steps_by_grain: Mapping[str, int]) -
     """
     names = features.EXTENDED_FEATURES
     static = ["season", "soil", "area", "production"]
-    stored = materialize(extended.select(*SEQUENCE_KEY, "period_start", *static, *names))
+    numbered = sequences.with_steps(extended, SEQUENCE_KEY, ["period_start"])
+    stored = materialize(numbered.select(*SEQUENCE_KEY, "step", *static, *names))
     lengths = F.create_map(*(F.lit(entry) for pair in steps_by_grain.items() for entry in pair))
     scaled = minmax_scale(stored, names, per_grain=True).withColumn("length", lengths[F.col("grain")])
     return (
-        sequences.leading_steps(scaled, SEQUENCE_KEY, ["period_start"], F.col("length"))
+        scaled.where("step <= length")
         .groupBy(*SEQUENCE_KEY, "length")
         .agg(
             F.max("step").alias("n_steps"),

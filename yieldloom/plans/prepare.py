@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldloom.functions import ColumnOrName, never_null
 from yieldloom.functions.agronomy import reported_yield
 from yieldloom.functions.numbers import finite, to_number
 from yieldloom.functions.seasons import to_day
@@ -16,23 +17,34 @@ from yieldloom.sources.schemas import HARVEST_FIGURES, MEASURES, doubles
 # The flag lets the dot match everything but a line feed.
 LAYER_PATTERN = r"(?d)unida_(.+?)_\d+_\d+"
 
+NDVI_DECIMALS = 4
+ALL_MONTHS = tuple(range(1, 13))
+
 CLIMATE_COLUMNS = ("reading_id", "obs_date", "municipality", "soil", *MEASURES)
 CLIMATE_SCHEMA = f"reading_id bigint, obs_date date, municipality string, soil string, {doubles(*MEASURES)}"
 HARVEST_KEY = ("municipality", "season")
 
 
-def layer_municipality() -> Column:
+def layer_municipality(layer: ColumnOrName = "layer") -> Column:
     """The municipality named by a polygon label; a label of another form is taken as the name itself."""
-    return strip(underscores_to_spaces(extract_or_keep("layer", LAYER_PATTERN)))
+    return strip(underscores_to_spaces(extract_or_keep(layer, LAYER_PATTERN)))
 
 
 def clean_ndvi(readings: DataFrame) -> DataFrame:
-    """Vegetation readings with their municipality and the index at four decimals. No row is dropped."""
-    return readings.select(
-        "obs_date", F.bround(finite("ndvi"), 4).alias("ndvi"), layer_municipality().alias("municipality")
+    """The vegetation readings that have a label, with its municipality and the index at four decimals."""
+    return readings.where("layer IS NOT NULL").select(
+        "obs_date",
+        F.bround(finite("ndvi"), NDVI_DECIMALS).alias("ndvi"),
+        layer_municipality(never_null("layer", "''")).alias("municipality"),
     )
 
 
+def on_real_days(readings: DataFrame, months: Sequence[int] = ALL_MONTHS) -> DataFrame:
+    """The readings whose ``obs_date`` is a real day in one of these months, with that text as a date."""
+    valid = readings.where(F.month(to_day("obs_date")).isin(*months))
+    return valid.withColumn("obs_date", never_null(F.expr("try_cast(obs_date AS DATE)"), "DATE '1970-01-01'"))
+
+
 def with_finite_measures(readings: DataFrame) -> DataFrame:
     """Station readings with null in place of NaN and the infinities."""
     return readings.withColumns({name: finite(name) for name in present_columns(readings, MEASURES)})
@@ -40,13 +52,13 @@ def with_finite_measures(readings: DataFrame) -> DataFrame:
 
 def clean_climate(readings: DataFrame, growing_months: Sequence[int]) -> DataFrame:
     """Station readings of real days in the growing months, with typed dates and all their columns."""
-    in_season = readings.where(F.month(to_day("obs_date")).isin(*growing_months))
-    return with_finite_measures(in_season.withColumn("obs_date", F.col("obs_date").try_cast("date")))
+    return with_finite_measures(on_real_days(readings, growing_months))
 
 
 def named_readings(readings: DataFrame) -> DataFrame:
     """The readings that name a municipality, with that name stripped."""
-    return readings.where("municipality IS NOT NULL").withColumn("municipality", strip("municipality"))
+    named = readings.where("municipality IS NOT NULL")
+    return named.withColumn("municipality", strip(never_null("municipality", "''")))
 
 
 def with_harvest_figures(reports: DataFrame) -> DataFrame:

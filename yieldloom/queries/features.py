@@ -81,8 +81,9 @@ def daily_soil_water(spark: SparkSession, source_dir: str) -> DataFrame:
 def water_reserve_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each master day with the water reserve and rain of the year before its season."""
     study = Study(spark, source_dir)
-    days = water.with_water_reserve(study.daily(), study.water_balance())
-    attached = Tally(days.select("municipality", "obs_date", "season", *water.RESERVE_FEATURES), mean=F.avg("prev_reserve"))
+    joined = water.with_water_reserve(study.daily(), study.water_balance())
+    days = joined.select("municipality", "obs_date", "season", *water.RESERVE_FEATURES)
+    attached = Tally(days, mean=F.avg("prev_reserve"))
     stored = materialize(attached.rows)
     log.info("Mean water reserve attached to %(n_rows)d days: %(mean)s mm", attached.result())
     return stored

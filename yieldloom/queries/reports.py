@@ -23,7 +23,7 @@ def master_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def climate_column_pruning(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which climate columns are kept, empty or dropped as location, judged from the data."""
+    """Which climate columns are kept, empty or dropped as location, decided from the data."""
     return quality.column_decisions(Study(spark, source_dir).raw.as_delivered(schemas.CLIMATE_READINGS))
 
 
@@ -48,7 +48,8 @@ def source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which model features each grain has, and how well they are filled."""
     daily = materialize(Study(spark, source_dir).daily())
-    return quality.feature_availability({grain: features.model_features(master.master(daily, grain)) for grain in GRAINS})
+    by_grain = {grain: features.model_features(master.master(daily, grain)) for grain in GRAINS}
+    return quality.feature_availability(by_grain)
 
 
 def outlier_floor(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM syn
 cells AS (
     UNPIVOT (SELECT row_no, grain, COLUMNS([
         'yield_exact', 'ndvi', 'rain', 'rs', 'tmed', 'gdd', 'vpd_tmax', 'rain_90', 'gdd_90',
-        'rain_90_x_gdd_90', 'ndvi_x_rs', 'ndvi_x_rain_90', 'tmed_sq', 'tmed_dev_sq', 'heat_30', 'dry_30'])::DOUBLE FROM numbered)
+        'rain_90_x_gdd_90', 'ndvi_x_rs', 'ndvi_x_rain_90', 'tmed_sq', 'tmed_dev_sq', 'heat_30', 'dry_30'
+    ])::DOUBLE FROM numbered)
     ON COLUMNS(* EXCLUDE (grain, row_no)) INTO NAME feature VALUE value
 ),
 variables AS (

@@ -1,7 +1,6 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -50,11 +49,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/yieldloom/{purpose}-{uuid.uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder for intermediate files, which go when the application ends."""
     parent = files.make_scratch_folder(spark, f"{shared_folder(spark)}/yieldloom")

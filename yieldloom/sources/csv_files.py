@@ -62,12 +62,12 @@ CLIMATE_LAYOUT = Layout(schemas.CLIMATE_READINGS, CLIMATE_HEADERS, ("Data", "Mun
 NDVI_LAYOUT = Layout(schemas.NDVI_READINGS, NDVI_HEADERS, tuple(NDVI_HEADERS))
 
 
-def write_csv(df: DataFrame, path: str, decimals: int | None = None) -> None:
+def write_csv(df: DataFrame, path: str, decimals: int | None = None, mode: str = "errorifexists") -> None:
     """Write comma-separated UTF-8 files with a header; ``decimals`` fixes the format of all doubles."""
     if decimals is not None:
         numbers = [field.name for field in df.schema if isinstance(field.dataType, DoubleType)]
         df = df.withColumns({name: fixed_decimals(f"`{name}`", decimals) for name in numbers})
-    df.write.mode("overwrite").options(**_DIALECT).csv(path)
+    df.write.mode(mode).options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -58,7 +58,7 @@ class TableStore:
 
     def write_csv(self, table: Table, df: DataFrame, decimals: int | None = None) -> None:
         """Store the rows as CSV with a header."""
-        write_csv(df, self.path(table), decimals)
+        write_csv(df, self.path(table), decimals, "overwrite")
 
     def write_text(self, table: Table, lines: DataFrame) -> None:
         """Store a single column of lines as UTF-8 text."""

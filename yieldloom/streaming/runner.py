@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldloom.operators.joins import lookup_join
@@ -59,12 +58,13 @@ class Stream:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             part = f"{journal}/batch_id={batch_id}"
-            # Sorted files let Parquet's statistics skip the partitions that a later batch does not touch.
-            batch.sortWithinPartitions(partition).write.mode("overwrite").parquet(part)
-            reader = spark.read.schema(batch.schema)
-            touched = materialize(reader.parquet(part).select(*group).distinct())
+            batch.write.mode("overwrite").partitionBy(partition).parquet(part)
+            touched = materialize(spark.read.schema(batch.schema).parquet(part).select(*group).distinct())
             partitions = self.table.partitions_of(touched)
-            nearby = reader.parquet(journal).drop("batch_id").where(F.col(partition).isin(partitions))
+            if not partitions:
+                return
+            folders = [f"{journal}/batch_id=*/{partition}={value}" for value in partitions]
+            nearby = spark.read.schema(batch.schema).option("basePath", journal).parquet(*folders).drop("batch_id")
             self.table.replace(touched, plan(lookup_join(nearby, touched, group, "left_semi")), partitions)
 
         return self._run(rows.writeStream.foreachBatch(apply))

@@ -1,13 +1,14 @@
 """A study: where its raw tables are, where its output goes and how it is set up."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.plans import features, master, model_inputs, prepare, water
-from yieldloom.session import fresh_folder
+from yieldloom.session import shared_folder
 from yieldloom.settings import GRAINS, Settings
 from yieldloom.sources import schemas
 from yieldloom.sources.raw import RawTables
@@ -29,8 +30,14 @@ class Study:
     ):
         self.spark = spark
         self.raw = RawTables(spark, source_dir)
-        self.store = TableStore(spark, output_dir or fresh_folder(spark, "study"))
+        self._output_dir = output_dir
         self.settings = settings or Settings()
+        self._id = uuid.uuid4().hex
+
+    @cached_property
+    def store(self) -> TableStore:
+        """The folder with the study's output."""
+        return TableStore(self.spark, self._output_dir or f"{shared_folder(self.spark)}/yieldloom/study-{self._id}")
 
     @cached_property
     def run_log(self) -> RunLog:
