@@ -15,12 +15,17 @@ from yieldloom.sources.schemas import RAW_SCHEMAS
 
 def run_sql(name: str, source_dir) -> pa.Table:
     """The result of a named SQL statement over the raw tables in a folder."""
+    return run_sql_text(statement(name), source_dir)
+
+
+def run_sql_text(sql: str, source_dir) -> pa.Table:
+    """The result of some SQL over the raw tables in a folder."""
     with duckdb.connect() as connection:
         for table in RAW_SCHEMAS:
             path = Path(source_dir, f"{table}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return pa.table(connection.sql(statement(name)).arrow())
+        return pa.table(connection.sql(sql).arrow())
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

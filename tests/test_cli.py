@@ -27,7 +27,7 @@ def run(spark, tmp_path):
     return run
 
 
-def test_from_deliveries_to_exports(run, tmp_path):
+def test_from_deliveries_to_exports(run, tmp_path, capsys):
     for feed, body in DELIVERIES.items():
         (tmp_path / feed).write_text(body, "utf-8")
         assert run("import", feed, tmp_path / feed) == 0
@@ -35,6 +35,9 @@ def test_from_deliveries_to_exports(run, tmp_path):
     assert run("export", "features", "monthly_features") == 0
     (month,) = csv.DictReader(written_lines(tmp_path / "out" / "exports" / "monthly_features"))
     assert [month[name] for name in ("season", "rain", "ndvi", "yield_sc_ha")] == ["23/24", "6.5", "0.6123", "50.1"]
+    assert run("preview", "master", "daily_master", "--rows", 1) == 0
+    shown = capsys.readouterr().out
+    assert "2023-10-01" in shown and "2023-10-02" not in shown
     assert run("correlate") == 0
     assert run("report", "--earlier-runs") == 0
     assert "  Old Model: R² 0.5000, RMSE 4.00 sc/ha" in written_lines(tmp_path / "out" / "results" / "results_report")

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from yieldloom.jobs import build, exchange, refresh, reports, training
 from yieldloom.operators.columns import MissingColumns
+from yieldloom.plans import master
 from yieldloom.session import build_session
 from yieldloom.settings import Settings
 from yieldloom.sources import csv_files, schemas
@@ -25,6 +26,11 @@ CSV_LAYOUTS = {
 }
 TEXT_TABLES = {"year-lines": schemas.CLIMATE_YEAR_LINES, "logs": schemas.RUN_LOG}
 ROW_FORECASTS = {"tabular": training.forecast_tabular, "ensemble": training.forecast_ensemble}
+EXPLANATIONS = {
+    "gain": training.tabular_gains,
+    "shapley": training.tabular_contributions,
+    "permutation": training.tabular_permutations,
+}
 STREAMS = {
     "climate": feeds.ingest_climate,
     "ndvi": feeds.follow_monthly_ndvi,
@@ -53,6 +59,15 @@ def _train(study: Study, options: argparse.Namespace) -> None:
         study.store.write(result(f"{options.model}_forecast"), ROW_FORECASTS[options.model](study))
 
 
+def _validate(study: Study, options: argparse.Namespace) -> None:
+    stored = study.store.write(result("season_validation"), training.validate_by_season(study))
+    stored.select("season_start", "n_train", "r2", "rmse").distinct().orderBy("season_start").show(100)
+
+
+def _explain(study: Study, options: argparse.Namespace) -> None:
+    study.store.write(result(f"{options.method}_importance"), EXPLANATIONS[options.method](study))
+
+
 def _report(study: Study, options: argparse.Namespace) -> None:
     lines = study.raw.read(schemas.RUN_LOG) if options.earlier_runs else study.run_log.read()
     reports.write_results_report(study, lines)
@@ -86,6 +101,12 @@ def _export(study: Study, options: argparse.Namespace) -> None:
     log.info("Exported to %s", exchange.export_table(study, Table(options.stage, options.table)))
 
 
+def _preview(study: Study, options: argparse.Namespace) -> None:
+    stored = study.store.read(Table(options.stage, options.table))
+    log.info("%s has %d rows and %d columns", options.table, stored.count(), len(stored.columns))
+    master.in_panel_order(stored).show(options.rows)
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -120,6 +141,11 @@ def _parser() -> argparse.ArgumentParser:
     fitting = command("train", _train, "forecast and score the held-out season")
     fitting.add_argument("--model", choices=["hybrid", *ROW_FORECASTS], default="hybrid")
 
+    command("validate", _validate, "predict every season from all the others")
+
+    explaining = command("explain", _explain, "rank the inputs of the tabular boosted models")
+    explaining.add_argument("method", choices=EXPLANATIONS)
+
     reporting = command("report", _report, "write the results report from the study's run log")
     reporting.add_argument("--earlier-runs", action="store_true", help="use the run_log table instead")
 
@@ -137,8 +163,11 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int)
 
     exporting = command("export", _export, "write a stored table as CSV")
-    exporting.add_argument("stage", choices=[*build.STAGES, "results"])
-    exporting.add_argument("table")
+    previewing = command("preview", _preview, "show the size and first rows of a stored table")
+    previewing.add_argument("--rows", type=int, default=5)
+    for of_table in (exporting, previewing):
+        of_table.add_argument("stage", choices=[*build.STAGES, "results"])
+        of_table.add_argument("table")
     return parser
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.functions.seasons import to_day
 from yieldloom.jobs.tables import study_ndvi
-from yieldloom.plans import bulletins, prepare
+from yieldloom.plans import bulletins, master, prepare
 from yieldloom.session import in_parallel
 from yieldloom.sources import csv_files, schemas
 from yieldloom.sources.store import Table
@@ -72,7 +72,7 @@ def export_yields(study: Study) -> DataFrame:
 
 
 def export_table(study: Study, table: Table) -> str:
-    """Write a stored table as CSV, and return the folder."""
+    """Write a stored table as CSV in panel order, and return the folder."""
     export = Table("exports", table.name)
-    study.store.write_csv(export, study.store.read(table))
+    study.store.write_csv(export, master.in_panel_order(study.store.read(table)))
     return study.store.path(export)

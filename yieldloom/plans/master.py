@@ -128,6 +128,12 @@ def panel(daily: DataFrame, measures: Sequence[str] = ROLLED_UP, grains: Sequenc
     )
 
 
+def in_panel_order(df: DataFrame) -> DataFrame:
+    """Any of the study's tables sorted by municipality and time, using the keys that it has."""
+    keys = present_columns(df, ["grain", *SEASON_KEY, "season", "period_start", "obs_date", *MONTH, "soil"])
+    return df.orderBy(*keys) if keys else df
+
+
 def _period(grain: str) -> tuple[str, ...]:
     return {MONTHLY: MONTH, SEASON: ()}[grain]
 
