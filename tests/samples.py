@@ -63,7 +63,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "harvest_files": [{"file_name": f"bulletin_{n}.csv", "body": body} for n, body in enumerate(_BULLETINS)],
         "climate_year_lines": _awkward_year_lines(draw),
         "run_log": _awkward_logs(draw),
-        "study_municipalities": [{"municipality": town} for town in [*TOWNS, "Alto", "Nowhere"]],
+        "study_municipalities": [{"municipality": town} for town in [*TOWNS, "Alto", "ALTO", "Nowhere"]],
     }
 
 

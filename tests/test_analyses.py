@@ -4,10 +4,12 @@ import logging
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from tests import samples
 from tests.comparing import run_sql
-from yieldloom.plans import seasonal, water
+from yieldloom.plans import seasonal
 from yieldloom.plans.readings import QUANTILE_LEVELS
 from yieldloom.queries import features, model_inputs, readings
 from yieldloom.study import Study
@@ -100,8 +102,9 @@ def test_growth_stages_share_out_every_day_in_order(spark, sources):
 
 
 def test_without_the_full_year_export_reserves_are_null(spark, tmp_path, caplog):
+    for name, rows in samples.learnable_tables(n_towns=1).items():
+        pq.write_table(samples.raw_table(name, rows), tmp_path / f"{name}.parquet")
     with caplog.at_level(logging.WARNING):
-        balance = Study(spark, tmp_path).water_balance()
-    seasons = spark.createDataFrame([("Alto", 2020)], "municipality string, season_start int")
-    assert tuple(water.with_water_reserve(seasons, balance).first()) == ("Alto", 2020, None, None)
+        days = features.water_reserve_join(spark, str(tmp_path)).collect()
+    assert [(day.prev_reserve, day.prev_year_rain) for day in days] == [(None, None)] * 45
     assert "without water reserves" in caplog.text

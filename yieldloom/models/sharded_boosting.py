@@ -109,8 +109,9 @@ class Shards:
             packed["label"], packed["fold"] = shard["label"].to_numpy(), shard["fold"].to_numpy()
             return pa.table({"shard": shard["shard"][:1], "packed": [packed.tobytes()]})
 
-        dealt = rows.withColumn("shard", F.pmod("row_hash", F.lit(self.count)))
-        self.table = materialize(dealt.groupBy("shard").applyInArrow(pack, "shard bigint, packed binary"))
+        dealt = rows.withColumn("shard", F.pmod("row_hash", F.lit(self.count)).cast("int"))
+        by_shard = dealt.repartitionById(self.count, "shard").groupBy("shard")
+        self.table = materialize(by_shard.applyInArrow(pack, "shard int, packed binary"))
 
     def cross_validate(self, candidates: Sequence[TreeSettings], folds: int) -> list[float]:
         """For each candidate, the mean over the folds of its squared error on the fold it left out."""

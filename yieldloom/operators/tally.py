@@ -1,11 +1,15 @@
 """Counts and means that are gathered while a job runs, instead of in a pass of their own."""
 
+from contextlib import suppress
+from threading import Thread
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+REPORT_WAIT_SECONDS = 60
+
 
 class Tally:
     """Watches rows go by. Build on ``rows``, run an action, then ask for ``result()``.
@@ -21,9 +25,18 @@ class Tally:
         self.rows = df.observe(self._observation, *self._aggregates)
 
     def result(self) -> dict[str, Any]:
-        """The aggregates. They take their own pass only if Spark skipped the watched rows as unneeded."""
-        try:
-            observed = self._observation.get
-        except Py4JJavaError:
-            observed = None
+        """The aggregates.
+
+        They take a pass of their own only if Spark skipped the watched rows as unneeded, or if its
+        event bus was so busy that it lost their report.
+        """
+        observed: dict[str, Any] = {}
+
+        def wait() -> None:
+            with suppress(Py4JJavaError):
+                observed.update(self._observation.get)
+
+        waiting = Thread(target=wait, daemon=True)
+        waiting.start()
+        waiting.join(REPORT_WAIT_SECONDS)
         return observed or self._source.agg(*self._aggregates).first().asDict()

@@ -15,7 +15,7 @@ from yieldloom.functions.numbers import six_decimals
 from yieldloom.operators.columns import present_columns
 from yieldloom.operators.windows import Frame, blockwise_rolling_sums, rolling_sums, with_previous_period
 from yieldloom.plans.master import PANEL_KEY, SEASON_KEY
-from yieldloom.plans.water import RESERVE_FEATURES, with_water_reserve
+from yieldloom.plans.water import RESERVE_FEATURES
 from yieldloom.sources.schemas import WEATHER
 
 SUM_LENGTHS = (30, 60, 90)
@@ -151,10 +151,10 @@ def with_gaps_filled(days: DataFrame) -> DataFrame:
     return filled
 
 
-def extended_features(panel: DataFrame, water_balance: DataFrame | None) -> DataFrame:
-    """The panel with the ``EXTENDED_FEATURES``. Nothing is filled, and frames run across seasons."""
+def extended_features(panel: DataFrame) -> DataFrame:
+    """The ``EXTENDED_FEATURES`` of a panel with water reserves. Nothing is filled, and frames cross seasons."""
     series = ["grain", "municipality"]
-    rows = with_row_features(with_water_reserve(panel, water_balance), [*INDICES, "heat_flag", "dry_flag"])
+    rows = with_row_features(panel, [*INDICES, "heat_flag", "dry_flag"])
     summed = rolling_sums(rows, rolling_frames(rows), series, ["season_start", "period_start"])
     return with_row_features(with_lags(summed, _EXTENDED_LAGS, series), _EXTENDED_TERMS)
 

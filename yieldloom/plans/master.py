@@ -144,10 +144,10 @@ def _first_soil(order_by: str) -> Column:
 
 def _roll_up(daily: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Sum the rain and average the other measures. Figures of the whole season ride along as keys."""
-    carried = present_columns(daily, ["season", "region", *HARVEST_FIGURES])
+    of_season = [name for name in daily.columns if name not in ("obs_date", *MONTH, "soil", *ROLLED_UP)]
     aggregates = [
         F.expr("coalesce(sum(rain), 0D) AS rain" if name == "rain" else f"avg({name}) AS {name}")
         for name in present_columns(daily, ROLLED_UP)
     ]
-    rolled = daily.groupBy(*SEASON_KEY, *keys, *carried).agg(F.count("*").alias("n_days"), *aggregates, *extra)
-    return rolled.select(*present_columns(rolled, MASTER_COLUMNS))
+    rolled = daily.groupBy(*of_season, *keys).agg(F.count("*").alias("n_days"), *aggregates, *extra)
+    return rolled.select(*present_columns(rolled, daily.columns))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from yieldloom.functions.numbers import clip, or_zero, to_number
 from yieldloom.functions.seasons import to_day
 from yieldloom.functions.text import fold_key
+from yieldloom.plans.master import SEASON_KEY
 
 # Water in mm that the root zone holds, and the crop's share of the standard evapotranspiration.
 SOIL_CAPACITY = 65.0
@@ -49,16 +50,19 @@ def annual_balance(year_rows: DataFrame) -> DataFrame:
     )
 
 
-def with_water_reserve(master: DataFrame, balance: DataFrame | None) -> DataFrame:
-    """Add the reserve and rain of the year before each row's season starts; null without a balance.
+def with_water_reserve(daily: DataFrame, balance: DataFrame | None, municipalities: DataFrame) -> DataFrame:
+    """Add the reserve and rain of the year before each day's season starts; null without a balance.
 
-    Municipalities match whatever their case.
+    Municipalities match whatever their case. The balance first gets the study list's spelling, so
+    the days are joined on the keys by which the daily master is already partitioned.
     """
     if balance is None:
-        return master.withColumns({name: F.lit(None).cast("double") for name in RESERVE_FEATURES})
-    by_season = balance.select("municipality_key", F.col("obs_year").alias("season_start"), *RESERVE_FEATURES)
-    keyed = master.withColumn("municipality_key", F.lower("municipality"))
-    return keyed.join(by_season, ["municipality_key", "season_start"], "left").drop("municipality_key")
+        return daily.withColumns({name: F.lit(None).cast("double") for name in RESERVE_FEATURES})
+    spellings = municipalities.distinct().withColumn("municipality_key", F.lower("municipality"))
+    by_season = balance.join(spellings, "municipality_key").selectExpr(
+        "municipality", "obs_year AS season_start", *RESERVE_FEATURES
+    )
+    return daily.join(by_season.hint("merge"), list(SEASON_KEY), "left")
 
 
 def daily_soil_water(year_rows: DataFrame) -> DataFrame:

@@ -33,9 +33,7 @@ def season_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extended_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide feature set of every grain, with frames across seasons and the water reserve."""
-    study = Study(spark, source_dir)
-    extended = features.extended_features(study.panel(features.BASE), study.water_balance())
-    return extended.select(*PANEL_KEY, "season_start", *features.EXTENDED_FEATURES)
+    return Study(spark, source_dir).extended_features().select(*PANEL_KEY, "season_start", *features.EXTENDED_FEATURES)
 
 
 def synergy_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,8 +78,7 @@ def daily_soil_water(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def water_reserve_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each master day with the water reserve and rain of the year before its season."""
-    study = Study(spark, source_dir)
-    joined = water.with_water_reserve(study.daily(), study.water_balance())
+    joined = Study(spark, source_dir).daily_with_reserves()
     days = joined.select("municipality", "obs_date", "season", *water.RESERVE_FEATURES)
     attached = Tally(days, mean=F.avg("prev_reserve"))
     stored = materialize(attached.rows)

@@ -25,4 +25,5 @@ counts AS (
 SELECT grain, feature, feature_group, n_values IS NOT NULL AS present,
     CASE WHEN present THEN count(n_values) OVER (PARTITION BY grain ORDER BY place) END::INT AS feature_no,
     n_values
-FROM configured CROSS JOIN (SELECT DISTINCT grain FROM counts) LEFT JOIN counts USING (grain, feature)
+FROM (SELECT unnest(['daily', 'monthly', 'season']) AS grain, * FROM configured)
+LEFT JOIN counts USING (grain, feature)

@@ -20,5 +20,5 @@ found AS (
     GROUP BY ALL
 )
 SELECT feature_x, feature_y, coalesce(n_pairs, 0) AS n_pairs, pearson
-FROM variables x(feature_x) CROSS JOIN variables y(feature_y)
+FROM (SELECT feature AS feature_x, unnest((SELECT list(feature) FROM variables)) AS feature_y FROM variables)
 LEFT JOIN found USING (feature_x, feature_y)

@@ -21,6 +21,8 @@ found AS (
     GROUP BY ALL
 )
 SELECT grain, feature_x, feature_y, coalesce(n_pairs, 0) AS n_pairs, pearson
-FROM variables x(feature_x) CROSS JOIN variables y(feature_y)
-CROSS JOIN (VALUES ('daily'), ('monthly'), ('season')) grains(grain)
+FROM (
+    SELECT unnest(['daily', 'monthly', 'season']) AS grain, *
+    FROM (SELECT feature AS feature_x, unnest((SELECT list(feature) FROM variables)) AS feature_y FROM variables)
+)
 LEFT JOIN found USING (grain, feature_x, feature_y)

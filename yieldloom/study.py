@@ -90,12 +90,19 @@ class Study:
             return None
         return water.annual_balance(self.year_rows())
 
+    def daily_with_reserves(self) -> DataFrame:
+        """The daily master with the water reserve and rain of the year before each season."""
+        return water.with_water_reserve(self.daily(), self.water_balance(), self.municipalities())
+
+    def extended_features(self) -> DataFrame:
+        """The panel of all grains with the extended features."""
+        return features.extended_features(master.panel(self.daily_with_reserves(), features.BASE))
+
     def tabular_table(self, grains: Sequence[str] = GRAINS) -> DataFrame:
         """The input of the tabular models."""
         return model_inputs.tabular_table(self.panel(features.BASE, grains), self.settings)
 
     def extended_sequences(self) -> DataFrame:
         """The input of the ensemble: sequences of the extended features, and their summaries."""
-        extended = features.extended_features(self.panel(features.BASE), self.water_balance())
         steps = {grain: encoder.steps for grain, encoder in self.settings.ensemble_encoders.items()}
-        return model_inputs.extended_sequences(extended, steps)
+        return model_inputs.extended_sequences(self.extended_features(), steps)
