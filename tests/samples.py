@@ -51,9 +51,9 @@ def layer(town: str) -> str:
     return f"map_unida_{town.replace(' ', '_')}_1_2"
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Tables with every kind of dirt, seasons around a turn of century and one town with most readings."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     seasons = [(town, start) for town in [*TOWNS, "Outside"] for start in (1998, 1999, 2000, 2021, 2023)]
     seasons = [season for season in seasons if season[0] == "Alto" or draw.random() < 0.8]
     return {
@@ -109,6 +109,10 @@ def _awkward_climate(draw: random.Random, seasons: list[tuple[str, int]]) -> lis
                     **{name: _spoiled(draw, value, [None, math.nan, -math.inf]) for name, value in measures.items()},
                 }
             )
+    # Temperatures at which the vapour-pressure formula divides by zero or overflows, a century off.
+    for day, degrees in (("1899-10-10", -237.3), ("2099-10-10", -237.4)):
+        broken = {"tmax": degrees, "tmed": degrees, "rh": 50.0}
+        rows.append({"obs_date": day, "municipality": "Alto", "soil": "Clay", **broken})
     draw.shuffle(rows)
     return rows
 
@@ -124,7 +128,8 @@ def _awkward_ndvi(draw: random.Random, seasons: list[tuple[str, int]]) -> list[d
         for town, start in seasons
         for offset in range(0, 240, 4 if town == "Alto" else 16)
     ]
-    return rows + rows[:50]
+    far_off = [{"obs_date": f"{year}-10-01", "ndvi": 0.3, "layer": "Alto"} for year in (1899, 2099)]
+    return rows + rows[:50] + far_off
 
 
 def _awkward_harvests(draw: random.Random, seasons: list[tuple[str, int]]) -> list[dict]:

@@ -1,12 +1,15 @@
 """The streams end up with the batch result, whatever the batches, their order and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
 from tests.comparing import assert_same_table, run_sql
+from yieldloom.plans.run_logs import SUMMARY_HEADER
 from yieldloom.streaming import feeds
 from yieldloom.streaming.runner import Pace
 from yieldloom.study import Study
@@ -52,3 +55,30 @@ def test_shuffled_batches_and_a_replay(spark, tmp_path, stream, growing, stateme
 
     expected = run_sql(statement, raw)
     assert_same_table(run().select(*expected.column_names), expected)
+
+
+def test_a_newer_header_withdraws_a_logs_scores_while_the_stream_keeps_running(spark, tmp_path):
+    folder = tmp_path / "raw" / "run_log.parquet"
+    folder.mkdir(parents=True)
+    texts = [SUMMARY_HEADER, "t - INFO - trees | R²: 0.5 | RMSE: 4 sc/ha", SUMMARY_HEADER]
+    lines = samples.raw_table("run_log", [{"log_name": "a.log", "line_text": text} for text in texts])
+
+    def models_after(part, name):
+        pq.write_table(part, tmp_path / name)
+        (tmp_path / name).rename(folder / name)
+        spark.streams.active[0].processAllAvailable()
+        stored = spark.read.schema(feeds.SCORES_SCHEMA).parquet(str(tmp_path / "out/streams/scores/table"))
+        return [row.model for row in stored.collect()]
+
+    with ThreadPoolExecutor() as pool:
+        study = Study(spark, folder.parent, tmp_path / "out")
+        running = pool.submit(feeds.follow_scores, study, Pace(interval="100 milliseconds"))
+        try:
+            while not (spark.streams.active or running.done()):
+                time.sleep(0.1)
+            assert models_after(lines[:2], "first.parquet") == ["trees"]
+            assert models_after(lines[2:], "second.parquet") == []
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().isEmpty()

@@ -56,7 +56,7 @@ def _train(study: Study, options: argparse.Namespace) -> None:
     if options.model == "hybrid":
         training.summarise_hybrids(study).show(truncate=False)
     else:
-        study.store.write(result(f"{options.model}_forecast"), ROW_FORECASTS[options.model](study))
+        training.publish_forecast(study, options.model, ROW_FORECASTS[options.model](study)).show(truncate=False)
 
 
 def _validate(study: Study, options: argparse.Namespace) -> None:
@@ -120,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--municipality", action="append", help="replaces the study list; may be repeated")
     study.add_argument("--growing-months", type=int, nargs="+", default=defaults.growing_months, metavar="N")
     study.add_argument("--test-season", type=int, default=defaults.test_season_start, metavar="FIRST_YEAR")
+    study.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
     parser = argparse.ArgumentParser(prog="yieldloom", description="Crop-yield analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -181,8 +182,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         municipalities=tuple(options.municipality) if options.municipality else None,
         test_season_start=options.test_season,
     )
+    spark = build_session(options=dict(setting.split("=", 1) for setting in options.conf))
     try:
-        options.run(Study(build_session(), options.source, options.output, settings), options)
+        options.run(Study(spark, options.source, options.output, settings), options)
     except (MissingInput, MissingColumns) as error:
         log.error("%s", error)
         return 1

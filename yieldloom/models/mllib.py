@@ -20,6 +20,9 @@ from yieldloom.settings import ForestSettings
 FEWEST_PARTITION_ROWS = 2_000
 MOST_PARTITION_ROWS = 500_000
 
+# MLlib fits its first boosted tree to the labels, and every later one to twice the residuals.
+_RESIDUAL_FACTOR = 2
+
 
 def with_forest_prediction(
     rows: DataFrame, name: str, examples: Examples, settings: ForestSettings, seed: int
@@ -49,7 +52,7 @@ def search(
     grid = [
         {
             booster.maxIter: each.n_trees,
-            booster.stepSize: each.learning_rate,
+            booster.stepSize: each.learning_rate / _RESIDUAL_FACTOR,
             booster.maxDepth: each.max_depth,
             booster.subsamplingRate: float(each.row_share),
             booster.featureSubsetStrategy: str(float(each.column_share)),
@@ -100,4 +103,5 @@ def _as_trees(spark: SparkSession, model: GBTRegressionModel, inputs: tuple[str,
         nodes["depth"][left] = nodes["depth"][left + 1] = nodes["depth"][is_split] + 1
     values = saved["prediction"].to_numpy() * np.take(model.treeWeights, saved["treeID"])
     n_rows = saved["rawCount"].to_numpy(float)
-    return BoostedTrees(inputs, 0.0, nodes, values, n_rows, np.where(is_split, saved["gain"] * n_rows, 0.0))
+    gains = saved["gain"] * n_rows / np.where(saved["treeID"] == 0, 1, _RESIDUAL_FACTOR**2)
+    return BoostedTrees(inputs, 0.0, nodes, values, n_rows, np.where(is_split, gains, 0.0))

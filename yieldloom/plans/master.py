@@ -149,5 +149,6 @@ def _roll_up(daily: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame
         F.expr("coalesce(sum(rain), 0D) AS rain" if name == "rain" else f"avg({name}) AS {name}")
         for name in present_columns(daily, ROLLED_UP)
     ]
-    rolled = daily.groupBy(*of_season, *keys).agg(F.count("*").alias("n_days"), *aggregates, *extra)
+    # The count is never computed; it only lets a table without measures be rolled up too.
+    rolled = daily.groupBy(*of_season, *keys).agg(F.count("*"), *aggregates, *extra)
     return rolled.select(*present_columns(rolled, daily.columns))

@@ -3,7 +3,7 @@
 WITH filled AS (
     SELECT * REPLACE (coalesce(rain, 0) AS rain, coalesce(tmax, tmed) AS tmax),
         greatest((daily_master.tmax + tmin) / 2 - 10, 0) AS gdd,
-        CASE WHEN tmed + rh IS NOT NULL
+        CASE WHEN isfinite(0.6108 * exp(17.27 * tmed / nullif(tmed + 237.3, 0)) * (1 - rh / 100))
             THEN greatest(0.6108 * exp(17.27 * tmed / nullif(tmed + 237.3, 0)) * (1 - rh / 100), 0) END AS vpd
     FROM daily_master
 ),

@@ -10,7 +10,7 @@ WITH lags AS (
 )
 SELECT monthly_master.*,
     CASE WHEN tmax + tmin IS NOT NULL THEN greatest((tmax + tmin) / 2 - 10, 0) END AS gdd,
-    CASE WHEN tmed + rh IS NOT NULL
+    CASE WHEN isfinite(0.6108 * exp(17.27 * tmed / nullif(tmed + 237.3, 0)) * (1 - rh / 100))
         THEN greatest(0.6108 * exp(17.27 * tmed / nullif(tmed + 237.3, 0)) * (1 - rh / 100), 0) END AS vpd,
     ndvi * rs AS ndvi_x_rs, ndvi ^ 2 AS ndvi_sq, tmed ^ 2 AS tmed_sq, (tmed - 24) ^ 2 AS tmed_dev_sq,
     prev_rain_total, prev_ndvi_mean

@@ -3,7 +3,7 @@
 SELECT * EXCLUDE (obs_date, obs_year, obs_month),
     production * 1000 / 60 / area AS yield_exact,
     CASE WHEN tmax + tmin IS NOT NULL THEN greatest((tmax + tmin) / 2 - 10, 0) END AS gdd,
-    CASE WHEN tmed + rh IS NOT NULL
+    CASE WHEN isfinite(0.6108 * exp(17.27 * tmed / nullif(tmed + 237.3, 0)) * (1 - rh / 100))
         THEN greatest(0.6108 * exp(17.27 * tmed / nullif(tmed + 237.3, 0)) * (1 - rh / 100), 0) END AS vpd,
     coalesce(round(tmax, 6) > 34, false)::INT AS heat_flag,
     coalesce(round(rain, 6) < 1, false)::INT AS dry_flag

@@ -9,7 +9,8 @@ WITH summed AS (
         last_90 AS (series ROWS 89 PRECEDING)
 )
 SELECT grain, municipality, period_start, yield_exact, ndvi, rain, rs, tmed, gdd,
-    0.6108 * exp(17.27 * tmax / nullif(tmax + 237.3, 0)) * (1 - rh / 100) AS vpd_tmax,
+    CASE WHEN isfinite(0.6108 * exp(17.27 * tmax / nullif(tmax + 237.3, 0)) * (1 - rh / 100))
+        THEN 0.6108 * exp(17.27 * tmax / nullif(tmax + 237.3, 0)) * (1 - rh / 100) END AS vpd_tmax,
     rain_90, gdd_90, rain_90 * gdd_90 AS rain_90_x_gdd_90, ndvi * rs AS ndvi_x_rs,
     ndvi * rain_90 AS ndvi_x_rain_90, tmed ^ 2 AS tmed_sq, (tmed - 24) ^ 2 AS tmed_dev_sq, heat_30, dry_30
 FROM summed

@@ -34,7 +34,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
+    """Start or reuse a session; ``options`` overrule the defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("yieldloom").config(map={**SESSION_DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
