@@ -7,8 +7,8 @@ import pytest
 
 from tests import samples
 from yieldloom.operators.joins import BROADCAST_BYTES_SETTING
+from yieldloom.operators.partitioning import SMALL_TABLE_SETTING
 from yieldloom.session import build_session
-from yieldloom.sources.raw import SMALL_TABLE_SETTING
 
 pytest.register_assert_rewrite("tests.comparing")
 

@@ -12,7 +12,6 @@ from tests.comparing import run_sql
 from yieldloom.plans import seasonal
 from yieldloom.plans.readings import QUANTILE_LEVELS
 from yieldloom.queries import features, model_inputs, readings
-from yieldloom.study import Study
 
 
 @pytest.fixture(params=["sample", "awkward"])

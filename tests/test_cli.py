@@ -58,3 +58,8 @@ def test_keeping_tables_current(spark, run, awkward_dir, tmp_path):
 def test_a_missing_input_is_reported_with_status_one(run, caplog):
     assert run("correlate") == 1
     assert "monthly_features is missing" in caplog.text
+
+
+def test_training_without_any_forecast_ends_with_status_one(run, caplog):
+    assert run("train") == 1
+    assert caplog.text.count("Skipped the") == 3

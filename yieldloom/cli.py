@@ -54,9 +54,12 @@ def _build(study: Study, options: argparse.Namespace) -> None:
 
 def _train(study: Study, options: argparse.Namespace) -> None:
     if options.model == "hybrid":
-        training.summarise_hybrids(study).show(truncate=False)
+        scores = training.summarise_hybrids(study)
     else:
-        training.publish_forecast(study, options.model, ROW_FORECASTS[options.model](study)).show(truncate=False)
+        scores = training.publish_forecast(study, options.model, ROW_FORECASTS[options.model](study))
+    if scores.isEmpty():
+        raise MissingInput("No grain could be forecast; the messages above say why")
+    scores.show(truncate=False)
 
 
 def _validate(study: Study, options: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.operators.columns import empty_columns
 from yieldloom.operators.joins import lookup_join
+from yieldloom.operators.partitioning import spread_if_small
 from yieldloom.operators.tally import Tally
 from yieldloom.plans import features, master, prepare, quality
 from yieldloom.session import in_parallel, side_by_side
@@ -59,7 +60,7 @@ def prepare_climate(study: Study) -> DataFrame:
     raw = study.raw.read(schemas.CLIMATE_READINGS).drop(*schemas.LOCATION)
     # A source without rows has only empty columns, and a table needs at least one.
     empty = [name for name in empty_columns(raw) if name != "reading_id"]
-    read = Tally(raw)
+    read = Tally(spread_if_small(raw, "obs_date"))
     kept = Tally(prepare.clean_climate(read.rows, study.settings.growing_months).drop(*empty))
     study.store.write(CLIMATE, kept.rows)
     log.info(

@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldloom.models import trees
 from yieldloom.models.examples import Examples, input_array
 from yieldloom.models.trees import BoostedTrees, TreeSettings
-from yieldloom.session import scratch_folder
+from yieldloom.session import heap_per_task_mb, scratch_folder
 from yieldloom.settings import ForestSettings
 
 # Every partition keeps statistics for all open nodes, so small tables get few partitions.
 FEWEST_PARTITION_ROWS = 2_000
 MOST_PARTITION_ROWS = 500_000
 
+# Those statistics may take this share of a task's heap; with less room a forest needs more passes.
+STATISTICS_SHARE = 1 / 8
+MOST_STATISTICS_MB = 256
+
 # MLlib fits its first boosted tree to the labels, and every later one to twice the residuals.
 _RESIDUAL_FACTOR = 2
 
@@ -35,7 +39,12 @@ def with_forest_prediction(
     # The bootstrap follows the order of the rows, so fix that order.
     training = examples.rows.repartition(partitions, row_hash).sortWithinPartitions(row_hash)
     forest = RandomForestRegressor(
-        labelCol=examples.label, predictionCol=name, numTrees=settings.n_trees, maxDepth=settings.max_depth, seed=seed
+        labelCol=examples.label,
+        predictionCol=name,
+        numTrees=settings.n_trees,
+        maxDepth=settings.max_depth,
+        maxMemoryInMB=min(MOST_STATISTICS_MB, math.ceil(heap_per_task_mb(rows.sparkSession) * STATISTICS_SHARE)),
+        seed=seed,
     ).fit(training.select(features.alias("features"), examples.label))
     return forest.transform(rows.withColumn("features", features)).drop("features")
 

@@ -26,7 +26,10 @@ def check_headers(bulletins: DataFrame) -> DataFrame:
 
 
 def read_records(bulletins: DataFrame) -> DataFrame:
-    """The valid harvest records of the accepted files, numbered per file before any is dropped."""
+    """The valid harvest records of the accepted files, numbered per file before any is dropped.
+
+    The lines are dealt out anew before they are parsed, so that one huge file occupies many tasks.
+    """
     places = F.transform(F.lit(list(HARVEST_HEADERS)), lambda name: F.array_position("header", name).cast("int"))
     lines = F.filter(F.split("body", _LINE_END), lambda line, line_no: (line_no > 0) & (line != ""))
     records = (
@@ -34,6 +37,7 @@ def read_records(bulletins: DataFrame) -> DataFrame:
         .select("file_id", "body", F.size("header").alias("width"), places.alias("places"))
         .where(~F.array_contains("places", 0))
         .select("file_id", "width", "places", F.posexplode(lines).alias("line_no", "line"))
+        .repartition("file_id", "line_no")
         .withColumn("fields", csv_fields("line"))
     )
     by_name = ", ".join(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.functions.seasons import season_first_day, season_label, season_start
 from yieldloom.operators.columns import present_columns, union_all
+from yieldloom.operators.partitioning import spread_if_small
 from yieldloom.plans.prepare import HARVEST_KEY, named_readings, newest_harvests, on_real_days
 from yieldloom.session import materialize
 from yieldloom.settings import DAILY, GRAINS, MONTHLY, SEASON
@@ -62,9 +63,13 @@ def with_month(dated: DataFrame) -> DataFrame:
 
 
 def daily_weather(dated: DataFrame) -> DataFrame:
-    """One row per municipality and day of ``dated_climate``: each measure's mean, and the first soil."""
+    """One row per municipality and day of ``dated_climate``: each measure's mean, and the first soil.
+
+    A small feed is partitioned by season at once, so that a single shuffle serves the later steps too.
+    """
     means = [F.expr(f"avg({name}) AS {name}") for name in present_columns(dated, MEASURES)]
-    return dated.groupBy(*SEASON_KEY, "obs_date").agg(_first_soil("reading_id"), *means)
+    days = spread_if_small(dated, *SEASON_KEY).groupBy(*SEASON_KEY, "obs_date")
+    return days.agg(_first_soil("reading_id"), *means)
 
 
 def daily_master(

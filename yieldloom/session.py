@@ -39,6 +39,19 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def heap_per_task_mb(spark: SparkSession) -> int:
+    """The Java heap that falls to each of the tasks that run side by side."""
+    context = spark.sparkContext
+    if is_single_machine(spark):
+        return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20 // context.defaultParallelism
+    return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "1"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -47,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="yieldloom-")
     if context.getCheckpointDir() is None:

@@ -26,16 +26,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def fits_in(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    """Whether a file, or all files of a folder, take at most this many bytes. Stops listing once they do not."""
-    file_system, location = _locate(spark, path)
-    listing = file_system.listStatusIterator(location)
-    while n_bytes >= 0 and listing.hasNext():
-        entry = listing.next()
-        n_bytes -= entry.getLen() if entry.isFile() else file_system.getContentSummary(entry.getPath()).getLength()
-    return n_bytes >= 0
-
-
 def require(spark: SparkSession, path: str) -> str:
     """The path itself, once it is known to exist."""
     if not exists(spark, path):

@@ -9,9 +9,6 @@ from yieldloom.operators.columns import require_columns
 from yieldloom.sources import files
 from yieldloom.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 
-SMALL_TABLE_SETTING = "spark.yieldloom.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 16 * 1024 * 1024
-
 
 class RawTables:
     """A folder with one ``<table>.parquet`` file or folder per raw table."""
@@ -28,11 +25,6 @@ class RawTables:
         """Whether the table was delivered."""
         return files.exists(self.spark, self.path(table))
 
-    def is_small(self, table: str) -> bool:
-        """Whether the table's files together are no larger than ``spark.yieldloom.smallTableBytes``."""
-        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-        return files.fits_in(self.spark, self.path(table), limit)
-
     def read(self, table: str, required: Sequence[str] | None = None) -> DataFrame:
         """The table under its declared schema, after a check for the columns it cannot do without."""
         path = files.require(self.spark, self.path(table))

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldloom.operators.partitioning import spread_if_small
 from yieldloom.plans import features, master, model_inputs, prepare, water
 from yieldloom.session import shared_folder
 from yieldloom.settings import GRAINS, Settings
@@ -66,9 +67,6 @@ class Study:
     def daily(self) -> DataFrame:
         """The daily master."""
         climate = master.dated_climate(self.climate())
-        if self.raw.is_small(schemas.CLIMATE_READINGS):
-            # No group of a small feed can be too large for a task, so one shuffle can serve all steps.
-            climate = climate.repartition(*master.SEASON_KEY)
         return master.daily_master(climate, self.ndvi_months(), self.harvests(), self.municipalities())
 
     def panel(self, measures: Sequence[str] = master.ROLLED_UP, grains: Sequence[str] = GRAINS) -> DataFrame:
@@ -77,11 +75,7 @@ class Study:
 
     def year_rows(self) -> DataFrame:
         """Typed rows of the full-year climate export."""
-        lines = self.raw.read(schemas.CLIMATE_YEAR_LINES)
-        if self.raw.is_small(schemas.CLIMATE_YEAR_LINES):
-            # The lines compress so well that a small table would be parsed by just one or two cores.
-            lines = lines.repartition("line_id")
-        return water.parse_year_lines(lines)
+        return water.parse_year_lines(spread_if_small(self.raw.read(schemas.CLIMATE_YEAR_LINES), "line_id"))
 
     def water_balance(self) -> DataFrame | None:
         """The yearly water balance, or None if the study has no full-year climate export."""
