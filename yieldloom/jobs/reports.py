@@ -48,7 +48,8 @@ def correlate_monthly_features(study: Study) -> DataFrame:
 
 def correlate_synergies(study: Study) -> DataFrame:
     """Publish one correlation matrix of the synergy features for each grain."""
-    rows = materialize(features.synergy_features(study.panel()).select("grain", *features.SYNERGY_FEATURES))
+    synergies = features.synergy_features(study.panel(features.BASE))
+    rows = materialize(synergies.select("grain", *features.SYNERGY_FEATURES))
 
     def publish(grain: str) -> DataFrame:
         of_grain = rows.where(F.col("grain") == grain)
