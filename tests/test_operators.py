@@ -113,12 +113,21 @@ def test_salted_join_spreads_identical_rows(spark_at_scale):
     assert largest < 6400 / 4
 
 
-@pytest.mark.parametrize(("note_length", "is_shuffled"), [(100, False), (2000, True)])
-def test_lookup_is_broadcast_only_when_measured_small(spark, series, note_length, is_shuffled):
+@pytest.mark.parametrize(
+    ("note", "is_shuffled"),
+    [
+        ("repeat('x', 100)", False),
+        ("repeat('x', 2000)", True),
+        ("map(1, array(struct('x' AS text), NULL))", False),
+        ("map(1, array(struct(repeat('x', 2000) AS text), NULL))", True),
+        ("map_from_arrays(sequence(1, 200), sequence(1, 200))", True),
+    ],
+)
+def test_lookup_is_broadcast_only_when_measured_small(spark, series, note, is_shuffled):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(joins.BROADCAST_BYTES_SETTING, "1000")
-    lookup = session.createDataFrame([("hot", "x" * note_length)], "key string, note string")
+    lookup = session.createDataFrame([("hot",)], "key string").withColumn("note", F.expr(note))
     plan = plan_text(joins.lookup_join(series_table(session, series), lookup, ["key"]))
     assert ("SortMergeJoin" in plan) == is_shuffled
 

@@ -60,7 +60,10 @@ def correlate_synergies(study: Study) -> DataFrame:
 
 
 def _publish_matrix(study: Study, name: str, rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Write the matrix as one square CSV file, ready for a heat map, and return its cells."""
+    """Write the matrix as one square CSV file, ready for a heat map, and return its cells.
+
+    There is one cell per pair of variables, however many rows there are, so one task can lay them out.
+    """
     cells = materialize(correlation_matrix(rows, variables))
     labels = [DISPLAY_NAMES.get(variable, variable) for variable in variables]
     place = F.array_position(F.lit(list(variables)), F.col("feature_x")).cast("int")

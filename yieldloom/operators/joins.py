@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from yieldloom.operators.tally import Tally
 from yieldloom.session import materialize
@@ -20,7 +20,7 @@ _BYTES_PER_FIELD = 16
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts``, where one key may hold a large share of the rows, to a table of flat columns.
+    """Join ``facts``, where one key may hold a large share of the rows, to a lookup table of any size.
 
     The lookup is computed once and measured, and the rest is left to ``sized_join``.
     """
@@ -70,6 +70,20 @@ def salted_join(
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """An upper bound on the memory that a row of flat columns takes."""
-    texts = "".join(f", `{field.name}`" for field in df.schema if isinstance(field.dataType, StringType))
-    return F.expr(f"octet_length(concat_ws(''{texts})) + {_BYTES_PER_FIELD * len(df.columns)}")
+    """An upper bound on the memory that a row takes."""
+    return F.expr(" + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in df.schema))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        parts = [f"octet_length({value})"]
+    elif isinstance(kind, ArrayType):
+        parts = [f"aggregate({value}, 0L, (total, entry) -> total + {_value_bytes('entry', kind.elementType)})"]
+    elif isinstance(kind, MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        parts = [_value_bytes(f"{side}({value})", ArrayType(entry)) for side, entry in sides.items()]
+    elif isinstance(kind, StructType):
+        parts = [_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    else:
+        parts = []
+    return " + ".join([str(_BYTES_PER_FIELD), *(f"coalesce({part}, 0)" for part in parts)])

@@ -15,7 +15,7 @@ from yieldloom.operators.joins import lookup_join
 from yieldloom.operators.ordering import with_position
 from yieldloom.operators.windows import blockwise_rolling_sums
 from yieldloom.plans.features import ACCUMULATED, STRESS, rolling_frames, with_row_features
-from yieldloom.plans.master import MONTH_KEY, SEASON_KEY, with_month
+from yieldloom.plans.master import SEASON_KEY
 from yieldloom.plans.prepare import HARVEST_KEY, named_readings, newest_harvests, with_finite_measures
 from yieldloom.sources.schemas import HARVEST_FIGURES, LOCATION, WEATHER
 
@@ -39,19 +39,26 @@ def agronomic_indices(raw_readings: DataFrame) -> DataFrame:
 
 
 def enriched(raw_readings: DataFrame, ndvi_months: DataFrame, harvests: DataFrame) -> DataFrame:
-    """Every raw reading with its season, its month's vegetation index and its season's newest harvest."""
+    """Every raw reading with its season, its month's vegetation index and its season's newest harvest.
+
+    Both are first folded into one row per municipality and season, so the readings are joined once.
+    """
     harvest = ["report_id", "region", *HARVEST_FIGURES]
+    month = "make_date(obs_year, obs_month, 1)"
+    season_facts = (
+        ndvi_months.groupBy("municipality", season_label("season_start").alias("season"))
+        .agg(F.expr(f"map_from_entries(collect_list(struct({month}, ndvi))) AS ndvi_by_month"))
+        .join(newest_harvests(harvests).select(*HARVEST_KEY, *harvest), list(HARVEST_KEY), "full")
+    )
     rows = (
         raw_readings.select(
             "reading_id", strip("municipality").alias("municipality"), to_day("obs_date").alias("obs_date")
         )
-        .transform(with_month)
         .withColumn("season_start", season_start("obs_date"))
         .withColumn("season", season_label("season_start"))
     )
-    rows = lookup_join(rows, ndvi_months.select(*MONTH_KEY, "ndvi"), MONTH_KEY)
-    rows = lookup_join(rows, newest_harvests(harvests).select(*HARVEST_KEY, *harvest), HARVEST_KEY)
-    return rows.select("reading_id", "municipality", "obs_date", "season_start", "season", "ndvi", *harvest)
+    ndvi = F.try_element_at("ndvi_by_month", F.trunc("obs_date", "month"))
+    return lookup_join(rows, season_facts, HARVEST_KEY).select(*rows.columns, ndvi.alias("ndvi"), *harvest)
 
 
 def panel_positions(climate: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from yieldloom.functions.numbers import fixed_decimals, to_number
 from yieldloom.functions.text import strip, title_case, underscores_to_spaces
 from yieldloom.operators.joins import lookup_join
+from yieldloom.session import materialize
 from yieldloom.settings import DAILY, MONTHLY, SEASON
 
 # The log format that earlier studies share: the block's header, the unit and the models' names.
@@ -40,12 +41,10 @@ def last_block(classified: DataFrame) -> DataFrame:
     The two ends of the block are found by aggregates, so no log, however long, is sorted in one task.
     """
     headers = classified.where("kind = 'header'").groupBy("log_name").agg(F.max("line_id").alias("opens"))
-    tail = lookup_join(classified, headers, ["log_name"], "inner").where("line_id > opens")
+    tail = materialize(lookup_join(classified, headers, ["log_name"], "inner").where("line_id > opens"))
     ends = tail.where("kind = 'other'").groupBy("log_name").agg(F.min("line_id").alias("closes"))
-    block = lookup_join(tail.where("kind = 'result'"), ends, ["log_name"]).where(
-        "closes IS NULL OR line_id < closes"
-    )
-    return _parsed(block)
+    results = lookup_join(tail.where("kind = 'result'"), ends, ["log_name"])
+    return _parsed(results.where("closes IS NULL OR line_id < closes"))
 
 
 def _parsed(results: DataFrame) -> DataFrame:
