@@ -19,13 +19,22 @@ ROWS_PER_SALT = 500_000
 _BYTES_PER_FIELD = 16
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts``, where one key may hold a large share of the rows, to a lookup table of any size.
+class Lookup:
+    """A table of any size that is computed once and measured, to be joined to large tables."""
 
-    The lookup is computed once and measured, and the rest is left to ``sized_join``.
-    """
-    size = Tally(lookup, n_bytes=F.sum(row_bytes(lookup)))
-    return sized_join(facts, materialize(size.rows), size.result()["n_bytes"] or 0, keys, how)
+    def __init__(self, rows: DataFrame):
+        size = Tally(rows, n_bytes=F.sum(row_bytes(rows)))
+        self.rows = materialize(size.rows)
+        self.n_bytes = size.result()["n_bytes"] or 0
+
+    def join(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join ``facts``, where one key may hold a large share of the rows, to this table by ``sized_join``."""
+        return sized_join(facts, self.rows, self.n_bytes, keys, how)
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts`` to a ``Lookup`` that is needed only once."""
+    return Lookup(lookup).join(facts, keys, how)
 
 
 def sized_join(facts: DataFrame, lookup: DataFrame, n_bytes: int, keys: Sequence[str], how: str = "left") -> DataFrame:

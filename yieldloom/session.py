@@ -52,6 +52,11 @@ def heap_per_task_mb(spark: SparkSession) -> int:
     return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "1"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -80,6 +85,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later uses read only their own columns and partitions."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.partitionBy(*partition_by).parquet(folder)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return stored.select(*df.columns) if partition_by else stored
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work`` to every item, letting the Spark jobs that it starts share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
