@@ -2,7 +2,6 @@
 
 import json
 import string
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,9 @@ from yieldloom.llm.texts import offsets_of, slices, split_segments, unpack
 from yieldloom.llm.unigram import tokenizer_file
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-_WORDS_PER_CALL = 256
+
+# A run of these letters, with or without a space before it, is one word of the byte-level split pattern.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 # The byte-level split pattern always ends a word between an ASCII letter and another kind of ASCII
 # character, and between a visible ASCII character and white space, whatever stands around them.
@@ -50,8 +51,8 @@ class TextEncoder:
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_whole, kind="stable")))
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.from_numpy_dtype(self.id_type)))
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.id_type)))
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words, offsets = split_segments(texts, _MAY_CUT)
@@ -62,10 +63,14 @@ class TextEncoder:
         return pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
 
     def _encode_words(self, words: pa.Array) -> np.ndarray:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        calls = [listed[first : first + _WORDS_PER_CALL] for first in range(0, len(listed), _WORDS_PER_CALL)]
-        encodings = self.tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
+        """The ids of these segments in a row. The library's splitter is slow, so it gets only the doubtful ones."""
+        split, merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        as_bytes = {ord(character): split(character)[0][0] for character in " " + _LATIN_LETTERS}
+        is_one_word = pc.match_substring_regex(words, rf"\A ?[{_LATIN_LETTERS}]+\z")
+        spelt = []
+        for word, is_whole in zip(np.asarray(words), np.asarray(is_one_word).tolist()):
+            spelt += [word.translate(as_bytes)] if is_whole else [part for part, _ in split(word)]
+        return np.array([token.id for word in spelt for token in merge(word)], self.id_type)
 
 
 def _is_plain_byte_level(layout: dict) -> bool:

@@ -40,7 +40,7 @@ def with_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
             done += len(part)
         return pa.StructArray.from_arrays([ids, pa.concat_arrays(matches)], ["piece_ids", "round_trip"])
 
-    encoded = map_texts(encode, "piece_ids array<int>, round_trip boolean", slice_bytes=LARGE_SLICE_BYTES // 2)
+    encoded = map_texts(encode, "piece_ids array<int>, round_trip boolean", slice_bytes=LARGE_SLICE_BYTES)
     ids, round_trip = encoded["piece_ids"], encoded["round_trip"]
     return docs.withColumns({"piece_ids": ids, "n_pieces": F.size(ids).cast("long"), "round_trip": round_trip})
 

@@ -13,7 +13,7 @@ from yieldloom.functions import ColumnOrName, as_column
 
 # Slices of this size stay in the processor's cache. Work that is done once per distinct word gains from larger ones.
 SLICE_BYTES = 1 << 19
-LARGE_SLICE_BYTES = 1 << 24
+LARGE_SLICE_BYTES = 1 << 23
 _ROW_BYTES = 64
 
 _HASH_BASE = 0x9E3779B97F4A7C15
