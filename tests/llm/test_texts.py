@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +41,20 @@ def test_words_are_split_at_any_white_space(values):
     assert [part.tolist() for part in np.split(np.asarray(words), offsets[1:-1])] == [v.split() or [""] for v in values]
 
 
+def test_a_memo_works_each_string_out_once_until_it_is_full(monkeypatch):
+    asked = []
+
+    def shout(strings):
+        asked.extend(strings.to_pylist())
+        return pc.utf8_upper(strings)
+
+    monkeypatch.setattr(texts, "LARGE_SLICE_BYTES", 8)
+    memo = texts.Memo(shout, pa.string())
+    for strings in (["a", "b"], ["c", "a"], [], ["b", "c"]):
+        assert memo(pa.array(strings, pa.string())).to_pylist() == [each.upper() for each in strings]
+    assert asked == ["a", "b", "c", "c"]
+
+
 def test_invalid_utf8_is_repaired(spark):
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     assert broken.select(texts.map_texts(lambda values: values, "string")).first()[0] == "a�b"

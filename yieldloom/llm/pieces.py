@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.llm.double_array import DoubleArray
-from yieldloom.llm.texts import LARGE_SLICE_BYTES, map_texts, offsets_of, pack, ranges, slices, unpack
+from yieldloom.llm.texts import LARGE_SLICE_BYTES, Memo, map_texts, offsets_of, pack, ranges, slices, unpack
 from yieldloom.llm.unigram import SPACE_MARKER, UnigramModel, is_first_byte, winning_edges
 
 # What SentencePiece writes for the unknown piece.
 UNKNOWN_TEXT = " \u2047 "
 
-_IDS = pa.list_(pa.int32())
-
 
 def with_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add the text's ``piece_ids``, their number ``n_pieces``, and whether decoding them makes the ``round_trip``.
@@ -27,12 +25,11 @@ def with_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
     holds the space marker, which decodes as a space.
     """
     trie = DoubleArray.of({piece.encode(): piece_id for piece, piece_id in model.pieces.items()})
-    encode_segments, decoder = partial(_encode_segments, model, trie), _Decoder(model)
+    encode_segments, decoder = Memo(partial(_encode_segments, model, trie), pa.list_(pa.int32())), _Decoder(model)
 
     def encode(texts: pa.Array) -> pa.Array:
         segments, offsets = model.segments(texts)
-        by_segment = pa.chunked_array(map(encode_segments, slices(segments.dictionary)), _IDS).combine_chunks()
-        in_order = by_segment.take(segments.indices)
+        in_order = encode_segments(segments.dictionary).take(segments.indices)
         ids = pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
         matches, done = [], 0
         for part in slices(texts):

@@ -105,6 +105,25 @@ def split_segments(texts: pa.Array, may_cut: np.ndarray) -> tuple[pa.DictionaryA
     return pack(data, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
+class Memo:
+    """Applies a kernel to distinct strings, and remembers its results until ``LARGE_SLICE_BYTES`` of them are known.
+
+    Frequent words come early, so a task works most of them out only once.
+    """
+
+    def __init__(self, kernel: Callable[[pa.Array], pa.Array], kind: pa.DataType):
+        self.kernel, self.known, self.results = kernel, pa.array([], pa.string()), pa.array([], kind)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(distinct, self.known).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.known) + np.arange(len(new))
+        results = pa.concat_arrays([self.results, *map(self.kernel, slices(new))])
+        if self.known.nbytes < LARGE_SLICE_BYTES:
+            self.known, self.results = pa.concat_arrays([self.known, new]), results
+        return results.take(places)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit numbers evenly, by the finalizer of SplitMix64 (Steele et al., 2014)."""
     values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9

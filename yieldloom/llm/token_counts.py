@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from yieldloom.llm.texts import LARGE_SLICE_BYTES, map_texts, offsets_of, slices
+from yieldloom.llm.texts import LARGE_SLICE_BYTES, Memo, map_texts, offsets_of
 from yieldloom.llm.unigram import UnigramModel, winning_edges
 
 # Stands between the segments of one scan. SentencePiece allows it in no piece.
@@ -34,19 +34,19 @@ def with_token_count(docs: DataFrame, model: UnigramModel, name: str = "n_tokens
         automaton.add_word(piece, piece_id)
         lengths[piece_id] = len(piece)
     automaton.make_automaton()
-    count_segments = partial(_count_segments, model, automaton, lengths)
+    count_segments = Memo(partial(_count_segments, model, automaton, lengths), pa.int64())
 
     def count(texts: pa.Array) -> pa.Array:
         segments, offsets = model.segments(texts)
-        counts = np.concatenate([np.zeros(0, np.int64), *map(count_segments, slices(segments.dictionary))])
-        return pa.array(np.diff(offsets_of(counts[segments.indices.to_numpy()])[offsets]))
+        counts = count_segments(segments.dictionary).take(segments.indices)
+        return pa.array(np.diff(offsets_of(counts.to_numpy())[offsets]))
 
     return docs.withColumn(name, map_texts(count, "long", slice_bytes=LARGE_SLICE_BYTES))
 
 
 def _count_segments(
     model: UnigramModel, automaton: ahocorasick.Automaton, lengths: np.ndarray, segments: pa.Array
-) -> np.ndarray:
+) -> pa.Array:
     text = _SEPARATOR.join(segments.to_pylist()) + _SEPARATOR
     origins = offsets_of(pc.utf8_length(segments).to_numpy() + 1)
     lasts, ids = np.fromiter(chain.from_iterable(automaton.iter(text)), np.int64).reshape(-1, 2).T
@@ -63,4 +63,4 @@ def _count_segments(
     counts = np.zeros(len(text), np.int64)
     for edges in winning_edges(origins, starts, ends, scores):
         counts[ends[edges]] = counts[starts[edges]] + n_pieces[edges]
-    return counts[origins[1:] - 1]
+    return pa.array(counts[origins[1:] - 1])
