@@ -14,7 +14,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.llm.components import lowest_connected
@@ -97,14 +97,15 @@ def _agreement_odds(settings: JoinSettings) -> np.ndarray:
 def _explore(sets: DataFrame, runs: range, settings: JoinSettings) -> tuple[list[DataFrame], list[int]]:
     """Take these runs side by side to their ends. Gives tables of links, and the depth that each run reached."""
     signatures = sets.select("node", "signature")
-    frontier = signatures.withColumn("run", F.explode(F.lit(list(runs)))).withColumns(
-        {"path": F.xxhash64("run", F.lit(settings.seed)), "parent_size": F.lit(sets.count())}
-    )
+    n_sets = sets.count()
+    roots = (_branch(F.lit(run), F.xxhash64(F.lit(run), F.lit(settings.seed)), F.lit(n_sets)) for run in runs)
+    travelling = signatures.withColumn("branches", F.array(*roots))
     is_small = F.col("size") <= settings.bucket_sets
     is_alike = F.col("size") >= F.col("parent_size") * settings.threshold**SPLITS_PER_SHUFFLE
     fate = F.when(is_small, "compare").when(is_alike, "accept").otherwise("split")
     placements, depths = [], dict.fromkeys(runs, SPLITS_PER_SHUFFLE)
     while True:
+        frontier = travelling.select("node", "signature", F.inline("branches"))
         for _ in range(SPLITS_PER_SHUFFLE):
             frontier = _split(frontier, settings.threshold)
         sizes = (
@@ -125,14 +126,19 @@ def _explore(sets: DataFrame, runs: range, settings: JoinSettings) -> tuple[list
             break
         for run in going_on:
             depths[run] += SPLITS_PER_SHUFFLE
-        crowded = placed.where("fate = 'split'").selectExpr("node", "path", "run", "size AS parent_size")
-        frontier = crowded.join(signatures, "node")
+        branches = F.collect_list(_branch(F.col("run"), F.col("path"), F.col("size"))).alias("branches")
+        travelling = signatures.join(placed.where("fate = 'split'").groupBy("node").agg(branches), "node")
 
     placed = reduce(DataFrame.union, placements)
     accepted = placed.where("fate = 'accept'").select("node", "other")
     return [accepted, _compare_buckets(placed.where("fate = 'compare'"), signatures, settings)], list(depths.values())
 
 
+def _branch(run: Column, path: Column, size: Column) -> Column:
+    """A bucket that a set lies in and that is still to be split."""
+    return F.struct(run.alias("run"), path.alias("path"), size.cast("long").alias("parent_size"))
+
+
 def _split(frontier: DataFrame, threshold: float) -> DataFrame:
     """Send each set to the children of its bucket. What a bucket samples follows from its path alone."""
     chance = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20)
