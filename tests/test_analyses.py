@@ -10,8 +10,9 @@ import pytest
 from tests import samples
 from tests.comparing import run_sql
 from yieldloom.plans import seasonal
-from yieldloom.plans.readings import QUANTILE_LEVELS
+from yieldloom.plans.readings import QUANTILE_LEVELS, network_size
 from yieldloom.queries import features, model_inputs, readings
+from yieldloom.sources.schemas import RAW_SCHEMAS, SOWING_REPORTS
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -46,6 +47,19 @@ def test_network_size_is_within_five_percent(spark, sources):
         assert found[season][2:] == pytest.approx([len(each.drop_duplicates()) for each in counted], rel=0.05, abs=2)
 
 
+def test_repeating_readings_changes_no_estimate(spark):
+    once = spark.range(60_000, numPartitions=1).selectExpr(
+        "concat('Town ', id div 200) AS municipality",
+        "string(date_add(DATE '2020-09-01', int(id % 200))) AS obs_date",
+        "double(id div 2) AS latitude",
+        "0D AS longitude",
+    )
+    repeated = once.repartition(5).union(once.where("latitude % 3 = 0"))
+    first, second = (sorted(network_size(rows).drop("n_readings").collect()) for rows in (once, repeated))
+    assert first == second and first[0][1:] == pytest.approx((300, 30_000, 60_000), rel=0.05)
+    assert first[0].municipality_days != 60_000
+
+
 def test_training_sample_draws_from_the_training_rows(spark, sources):
     columns = ["grain", "municipality", "period_start", "season_start", "yield_exact"]
     training = run_sql("tabular_targets", sources).to_pandas().query("not is_test")[columns]
@@ -58,7 +72,7 @@ def test_training_sample_draws_from_the_training_rows(spark, sources):
         assert shares[0].sub(shares[1], fill_value=0).abs().max() < 0.08
 
 
-def stages_of(spark, rain_by_day, missing=()):
+def stages_of(spark, rain_by_day, missing=(), sowings=None):
     """The stages of a season of 20 degree days a day."""
     days = [date(2020, 9, 1) + timedelta(offset) for offset in range(212)]
     rows = [
@@ -70,7 +84,15 @@ def stages_of(spark, rain_by_day, missing=()):
         "municipality string, obs_date date, season string, season_start int, tmax double, tmin double, "
         "tmed double, rh double, rain double, ndvi double, yield_sc_ha double"
     )
-    return seasonal.growth_stages(spark.createDataFrame(rows, schema)).orderBy("first_day").collect()
+    return seasonal.growth_stages(spark.createDataFrame(rows, schema), sowings).orderBy("first_day").collect()
+
+
+def test_the_newest_valid_sowing_report_overrules_the_rains(spark):
+    reports = [("20/21", "Alto", "2020-11-20"), ("20/21 ", " Alto", "2020-10-02"), ("20/21", "Alto", "2019-10-05")]
+    reports += [("20/21", "Alto", "2020-11-31"), ("20/21", "Other", "2020-10-09"), (None, None, None)]
+    numbered = spark.createDataFrame([(at, *row) for at, row in enumerate(reports)], RAW_SCHEMAS[SOWING_REPORTS])
+    for rows, sown in ((numbered, date(2020, 10, 2)), (numbered.where("sowing_id > 1"), date(2020, 11, 30))):
+        assert {row.sowing_day for row in stages_of(spark, {}, sowings=seasonal.sowing_days(rows))} == {sown}
 
 
 def test_growth_starts_with_the_rains_and_goes_on_through_gaps(spark):

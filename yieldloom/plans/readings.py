@@ -114,7 +114,10 @@ def weather_quantiles(climate: DataFrame) -> DataFrame:
 
 
 def network_size(raw_readings: DataFrame) -> DataFrame:
-    """Estimated municipalities, stations and municipality-days per season label, and for ``all``."""
+    """Estimated municipalities, stations and municipality-days per season label, and for ``all``.
+
+    A union of theta sketches keeps the smallest hashes, so neither repeats nor their order change an estimate.
+    """
     is_located = finite("latitude").isNotNull() & finite("longitude").isNotNull()
     counted = {
         "municipalities": F.xxhash64("municipality"),
@@ -124,7 +127,7 @@ def network_size(raw_readings: DataFrame) -> DataFrame:
     dated = named_readings(raw_readings).withColumn("obs_date", to_day("obs_date"))
     sketches = dated.groupBy(season_start("obs_date").alias("season_start")).agg(
         F.count("*").alias("n_readings"),
-        *(F.hll_sketch_agg(identity, SKETCH_BITS).alias(name) for name, identity in counted.items()),
+        *(F.theta_sketch_agg(identity, SKETCH_BITS).alias(name) for name, identity in counted.items()),
     )
     return (
         sketches.where("season_start IS NOT NULL")
@@ -132,6 +135,6 @@ def network_size(raw_readings: DataFrame) -> DataFrame:
         .groupBy("season")
         .agg(
             F.sum("n_readings").alias("n_readings"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in counted),
         )
     )

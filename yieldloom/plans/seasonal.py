@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from yieldloom.functions.agronomy import to_tonnes
 from yieldloom.functions.numbers import or_zero, six_decimals
+from yieldloom.functions.seasons import season_label, season_start, to_day
+from yieldloom.functions.text import strip
 from yieldloom.operators.statistics import regression_scores
 from yieldloom.plans.features import SUM_LENGTHS, with_gaps_filled, with_row_features
 from yieldloom.plans.master import SEASON_KEY
@@ -91,15 +93,25 @@ def dry_spells(daily: DataFrame) -> DataFrame:
     )
 
 
-def growth_stages(daily: DataFrame) -> DataFrame:
+def sowing_days(reports: DataFrame) -> DataFrame:
+    """The ``reported_day`` of each municipality and season: that of its newest report with a day in that season."""
+    dated = reports.select("*", to_day("sowing_date").alias("day")).withColumn("season_start", season_start("day"))
+    valid = dated.where(season_label("season_start") == strip("season"))
+    by_season = valid.groupBy(strip("municipality").alias("municipality"), "season_start")
+    return by_season.agg(F.max_by("day", "sowing_id").alias("reported_day"))
+
+
+def growth_stages(daily: DataFrame, sowings: DataFrame | None = None) -> DataFrame:
     """Rain, heat and stress per municipality, season and growth stage.
 
-    The tables hold no sowing dates, so the crop counts as sown on the first day of the sowing window
+    Without a day in ``sowings``, the crop counts as sown on the first day of the sowing window
     that ends a wet week, or else on the window's last day. It then develops by thermal time: the
     mean degree days on record since sowing times the days that have passed, so that gaps in the
     record do not hold it back. Every day falls in one of ``pre_sowing``, ``vegetative``,
     ``reproductive`` and ``mature``.
     """
+    reported = F.lit(None) if sowings is None else F.unix_date("reported_day")
+    daily = daily if sowings is None else daily.join(sowings, list(SEASON_KEY), "left")
     season = Window.partitionBy(*SEASON_KEY).orderBy("day_no")
     whole_season = season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day_no = F.col("day_no")
@@ -120,7 +132,7 @@ def growth_stages(daily: DataFrame) -> DataFrame:
         with_row_features(daily, ["gdd", "vpd", "heat_flag", "dry_flag"])
         .withColumn("day_no", F.unix_date("obs_date"))
         .withColumn("week_rain", F.sum("rain").over(season.rangeBetween(1 - ONSET_DAYS, 0)))
-        .withColumn("sown", F.coalesce(F.min(F.when(is_onset, day_no)).over(whole_season), closes))
+        .withColumn("sown", F.coalesce(reported, F.min(F.when(is_onset, day_no)).over(whole_season), closes))
         .withColumn("thermal_time", thermal_time)
         .withColumn("development", F.max("thermal_time").over(season))
     )

@@ -11,6 +11,7 @@ from yieldloom.plans import features, seasonal, water
 from yieldloom.plans.master import PANEL_KEY
 from yieldloom.session import materialize
 from yieldloom.settings import DAILY, MONTHLY, SEASON
+from yieldloom.sources.schemas import SOWING_REPORTS
 from yieldloom.study import Study
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,12 @@ def growth_stage_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return seasonal.growth_stages(Study(spark, source_dir).daily())
 
 
+def reported_growth_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rain, heat and stress by growth stage, counted from the reported sowing day wherever there is one."""
+    study = Study(spark, source_dir)
+    return seasonal.growth_stages(study.daily(), seasonal.sowing_days(study.raw.read(SOWING_REPORTS)))
+
+
 def annual_water_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each municipality's yearly water reserve, with the figures of the year before."""
     return water.annual_balance(Study(spark, source_dir).year_rows())

@@ -6,6 +6,7 @@ HARVEST_REPORTS = "harvest_reports"
 HARVEST_FILES = "harvest_files"
 CLIMATE_YEAR_LINES = "climate_year_lines"
 RUN_LOG = "run_log"
+SOWING_REPORTS = "sowing_reports"
 STUDY_MUNICIPALITIES = "study_municipalities"
 
 RAW_SCHEMAS = {
@@ -21,6 +22,7 @@ RAW_SCHEMAS = {
     HARVEST_FILES: "file_id bigint, file_name string, body string",
     CLIMATE_YEAR_LINES: "line_id bigint, file_name string, line_text string",
     RUN_LOG: "line_id bigint, log_name string, line_text string",
+    SOWING_REPORTS: "sowing_id bigint, season string, municipality string, sowing_date string",
     STUDY_MUNICIPALITIES: "municipality string",
 }
 
