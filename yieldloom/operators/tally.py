@@ -1,6 +1,6 @@
 """Counts and means that are gathered while a job runs, instead of in a pass of their own."""
 
-from contextlib import suppress
+import logging
 from threading import Thread
 from typing import Any
 
@@ -8,7 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-REPORT_WAIT_SECONDS = 60
+log = logging.getLogger(__name__)
+
+REPORT_WAIT_SECONDS = 10
 
 
 class Tally:
@@ -33,10 +35,14 @@ class Tally:
         observed: dict[str, Any] = {}
 
         def wait() -> None:
-            with suppress(Py4JJavaError):
+            try:
                 observed.update(self._observation.get)
+            except Py4JJavaError:
+                log.debug("Spark has no report on the watched rows", exc_info=True)
 
         waiting = Thread(target=wait, daemon=True)
         waiting.start()
         waiting.join(REPORT_WAIT_SECONDS)
+        if not observed:
+            log.info("No figures came with the job, so they take a pass of their own")
         return observed or self._source.agg(*self._aggregates).first().asDict()

@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+CLEAN_CHECKPOINTS_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 MAX_CONCURRENT_JOBS = 8
 
 # No result depends on these; they only make the jobs faster or tidier.
@@ -28,7 +29,6 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -80,8 +80,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so later uses neither repeat nor lose the work."""
+    """Compute ``df`` once into the shared folder, so later uses neither repeat nor lose the work.
+
+    Unless the session says otherwise, Spark removes these files once nothing refers to the result.
+    """
     shared_folder(df.sparkSession)
+    df.sparkSession.sparkContext._jsc.sc().conf().setIfMissing(CLEAN_CHECKPOINTS_SETTING, "true")
     return df.checkpoint()
 
 
