@@ -11,7 +11,7 @@ from yieldloom.operators.columns import present_columns, union_all
 from yieldloom.operators.statistics import correlation_matrix
 from yieldloom.operators.tally import Tally
 from yieldloom.plans import features, run_logs
-from yieldloom.session import in_parallel, materialize
+from yieldloom.session import in_parallel, materialize, store
 from yieldloom.settings import GRAINS, MONTHLY
 from yieldloom.sources.store import result
 from yieldloom.study import Study
@@ -49,7 +49,7 @@ def correlate_monthly_features(study: Study) -> DataFrame:
 def correlate_synergies(study: Study) -> DataFrame:
     """Publish one correlation matrix of the synergy features for each grain."""
     synergies = features.synergy_features(study.panel(features.BASE))
-    rows = materialize(synergies.select("grain", *features.SYNERGY_FEATURES))
+    rows = store(synergies.select("grain", *features.SYNERGY_FEATURES), "synergies", "grain")
 
     def publish(grain: str) -> DataFrame:
         of_grain = rows.where(F.col("grain") == grain)

@@ -6,21 +6,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.operators.statistics import SUMMING_NOISE
+from yieldloom.operators.tally import Tally
+from yieldloom.session import store
+from yieldloom.settings import GRAINS
 
 
-def minmax_scale(
-    df: DataFrame, columns: Sequence[str], per_grain: bool = False, fit_where: Column | None = None
-) -> DataFrame:
+def minmax_scale(df: DataFrame, columns: Sequence[str], fit_where: Column | None = None) -> DataFrame:
     """Replace each column by ``(x - min) / (max - min)``, after turning its nulls into 0.
 
     The extremes come from the rows that meet ``fit_where``, by default all of them; other rows may
     end up outside 0 to 1. A constant column gives 0, and nothing to fit on gives null.
-    ``df`` is read twice, once now for the extremes of each grain and column, so pass a stored table.
+    ``df`` is read twice, once now for the extremes of each column, so pass a stored table.
     """
-    grain = "grain" if per_grain else "'all'"
+    grain = "'all'"
     fitted_on = df if fit_where is None else df.where(fit_where)
     cells = fitted_on.selectExpr(f"{grain} AS grain", f"posexplode(array({', '.join(map(_filled, columns))}))")
     extremes = sorted(cells.groupBy("grain", "pos").agg(F.min("col"), F.max("col")).collect())
+    return _with_scaled(df, columns, grain, extremes)
+
+
+def store_and_scale(df: DataFrame, columns: Sequence[str], purpose: str, grains: Sequence[str] = GRAINS) -> DataFrame:
+    """Like ``minmax_scale`` within each grain, for a table that is not stored yet.
+
+    It is stored in a folder per grain, and the extremes are gathered while it is written.
+    """
+    cells = [(grain, place) for grain in grains for place in range(len(columns))]
+    values = (f"if(grain = '{grain}', {_filled(columns[place])}, NULL)" for grain, place in cells)
+    watched = Tally(df, extremes=F.expr(f"array({', '.join(f'min({value}), max({value})' for value in values)})"))
+    stored, found = store(watched.rows, purpose, "grain"), list(watched.result()["extremes"])
+    extremes = [(*cell, low, high) for cell, low, high in zip(cells, found[::2], found[1::2]) if low is not None]
+    return _with_scaled(stored, columns, "grain", extremes)
+
+
+def _with_scaled(df: DataFrame, columns: Sequence[str], grain: str, extremes: Sequence[tuple]) -> DataFrame:
     if not extremes:
         return df.withColumns({name: F.lit(None).cast("double") for name in columns})
     cases = dict.fromkeys(columns, "")

@@ -12,13 +12,12 @@ from yieldloom.operators import sequences
 from yieldloom.operators.codes import code_column, with_codes
 from yieldloom.operators.columns import present_columns, union_all
 from yieldloom.operators.ordering import contiguous_fold, rank_within, repeatable_sample, with_position
-from yieldloom.operators.scaling import minmax_scale
+from yieldloom.operators.scaling import minmax_scale, store_and_scale
 from yieldloom.operators.statistics import pearson, span
 from yieldloom.operators.tally import Tally
 from yieldloom.operators.windows import rolling_sums
 from yieldloom.plans import features
 from yieldloom.plans.master import MONTH, PANEL_KEY, SEASON_KEY
-from yieldloom.session import materialize
 from yieldloom.settings import DAILY, GRAINS, MONTHLY, SEASON, Settings
 from yieldloom.sources.schemas import HARVEST_FIGURES
 
@@ -67,9 +66,10 @@ def tabular_table(panel: DataFrame, settings: Settings) -> DataFrame:
     rows = rows.fillna(0.0, ["rain", "gdd"])
     summed = rolling_sums(rows, features.rolling_frames(rows), ["grain", "municipality"], ["period_start"])
     outcome = ["area", "production", "yield_exact", "is_test"]
-    stored = materialize(summed.select(*PANEL_KEY, "season_start", *CATEGORIES[1:], *TABULAR_FEATURES, *outcome))
+    needed = summed.select(*PANEL_KEY, "season_start", *CATEGORIES[1:], *TABULAR_FEATURES, *outcome)
+    scaled = store_and_scale(needed, TABULAR_FEATURES, "tabular-rows")
     log.info("The yield floor removed %(n_removed)d of %(n_rows)d rows", floor.result())
-    coded = with_codes(minmax_scale(stored, TABULAR_FEATURES, per_grain=True), CATEGORIES, per_grain=True)
+    coded = with_codes(scaled, CATEGORIES, per_grain=True)
     return coded.select(*PANEL_KEY, "season_start", *TABULAR_INPUTS, *outcome)
 
 
@@ -109,9 +109,14 @@ def season_targets(master: DataFrame, grain: str, settings: Settings) -> DataFra
 
 def season_sequences(stored_features: DataFrame, grain: str, settings: Settings) -> DataFrame:
     """Each municipality-season as a padded sequence of scaled ``vectors``, with its ``season_targets``."""
+    return padded_sequences(scaled_model_features(stored_features), grain, settings)
+
+
+def padded_sequences(scaled: DataFrame, grain: str, settings: Settings) -> DataFrame:
+    """``season_sequences`` of a feature table that is scaled already."""
     steps = F.lit(settings.hybrid_encoders[grain].steps)
-    names = present_columns(stored_features, features.MODEL_FEATURES)
-    numbered = sequences.with_steps(scaled_model_features(stored_features), SEASON_KEY, STEP_ORDER[grain])
+    names = present_columns(scaled, features.MODEL_FEATURES)
+    numbered = sequences.with_steps(scaled, SEASON_KEY, STEP_ORDER[grain])
     leading = numbered.where(F.col("step") <= steps)
     padded = leading.groupBy(*SEASON_KEY).agg(
         F.max("n_rows").alias("n_rows"),
@@ -131,9 +136,9 @@ def extended_sequences(extended: DataFrame, steps_by_grain: Mapping[str, int]) -
     names = features.EXTENDED_FEATURES
     static = ["season", "soil", "area", "production"]
     numbered = sequences.with_steps(extended, SEQUENCE_KEY, ["period_start"])
-    stored = materialize(numbered.select(*SEQUENCE_KEY, "step", *static, *names))
+    needed = numbered.select(*SEQUENCE_KEY, "step", *static, *names)
     lengths = F.create_map(*(F.lit(entry) for pair in steps_by_grain.items() for entry in pair))
-    scaled = minmax_scale(stored, names, per_grain=True).withColumn("length", lengths[F.col("grain")])
+    scaled = store_and_scale(needed, names, "sequence-steps").withColumn("length", lengths[F.col("grain")])
     return (
         scaled.where("step <= length")
         .groupBy(*SEQUENCE_KEY, "length")

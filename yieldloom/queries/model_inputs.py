@@ -1,9 +1,11 @@
 """The tables that the models learn from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldloom.operators import codes
 from yieldloom.operators.columns import present_columns, union_all
+from yieldloom.operators.scaling import store_and_scale
 from yieldloom.plans import features, master, model_inputs
 from yieldloom.plans.master import PANEL_KEY
 from yieldloom.session import in_parallel, materialize
@@ -63,8 +65,9 @@ def padded_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     daily = materialize(study.daily())
 
     def sequences(grain: str) -> DataFrame:
-        stored = materialize(features.model_features(master.master(daily, grain)))
-        return model_inputs.season_sequences(stored, grain, study.settings)
+        rows = features.model_features(master.master(daily, grain)).withColumn("grain", F.lit(grain))
+        scaled = store_and_scale(rows, present_columns(rows, features.MODEL_FEATURES), "features", [grain])
+        return model_inputs.padded_sequences(scaled, grain, study.settings)
 
     every_grain = union_all(in_parallel(spark, sequences, GRAINS))
     return every_grain.select(*model_inputs.SEQUENCE_KEY, "n_rows", "n_steps", "vectors")
