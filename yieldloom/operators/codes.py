@@ -43,8 +43,12 @@ def code_column(name: str) -> str:
 
 def with_codes(df: DataFrame, columns: Sequence[str], per_grain: bool = False) -> DataFrame:
     """Add ``<column>_code`` for each column. ``df`` is read twice, so pass a stored table."""
-    grain = ["grain"] if per_grain else []
-    codes = category_codes(df, columns, per_grain)
+    return with_known_codes(df, category_codes(df, columns, per_grain), columns)
+
+
+def with_known_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_code`` from a table of ``category_codes``. A value that it lacks is coded like null."""
+    grain = ["grain"] if "grain" in codes.columns else []
     sizes = Tally(codes, **{name: F.sum(F.when(F.col("column_name") == name, row_bytes(codes))) for name in columns})
     stored, n_bytes = materialize(sizes.rows), sizes.result()
     for name in columns:

@@ -16,7 +16,7 @@ from yieldloom.operators.partitioning import spread_if_small
 from yieldloom.plans.prepare import HARVEST_KEY, named_readings, newest_harvests, on_real_days
 from yieldloom.session import materialize
 from yieldloom.settings import DAILY, GRAINS, MONTHLY, SEASON
-from yieldloom.sources.schemas import HARVEST_FIGURES, MEASURES
+from yieldloom.sources.schemas import HARVEST_FIGURES, MEASURES, doubles
 
 SEASON_KEY = ("municipality", "season_start")
 MONTH = ("obs_year", "obs_month")
@@ -36,6 +36,14 @@ MASTER_COLUMNS = (
     *HARVEST_FIGURES,
 )
 
+_SEASON, _MONTH = "season string, season_start int", "obs_year int, obs_month int"
+_FIGURES = f"region string, soil string, {doubles(*ROLLED_UP, *HARVEST_FIGURES)}"
+SCHEMAS = {
+    DAILY: f"municipality string, obs_date date, {_SEASON}, {_MONTH}, {_FIGURES}",
+    MONTHLY: f"municipality string, {_SEASON}, {_MONTH}, {_FIGURES}",
+    SEASON: f"municipality string, {_SEASON}, {_FIGURES}",
+}
+
 
 def dated_ndvi(ndvi: DataFrame) -> DataFrame:
     """Clean vegetation readings of real days, with the season, year and month in place of the date."""
@@ -73,9 +81,13 @@ def daily_weather(dated: DataFrame) -> DataFrame:
 
 
 def daily_master(
-    climate: DataFrame, ndvi_months: DataFrame, harvests: DataFrame, municipalities: DataFrame
+    climate: DataFrame,
+    ndvi_months: DataFrame,
+    harvests: DataFrame,
+    municipalities: DataFrame,
+    needs_harvest: bool = True,
 ) -> DataFrame:
-    """The study's days that have a vegetation index for their month and a harvest for their season.
+    """The study's days that have a vegetation index for their month and, if needed, a harvest for their season.
 
     ``climate`` holds ``dated_climate`` rows. The small tables are first folded into one row per
     municipality and season. The days, by far the largest side, then take part in a single join. It
@@ -86,7 +98,7 @@ def daily_master(
         .groupBy(*SEASON_KEY)
         .agg(F.expr("map_from_entries(collect_list(struct(obs_month, ndvi))) AS ndvi_by_month"))
         .withColumn("season", season_label("season_start"))
-        .join(newest_harvests(harvests), list(HARVEST_KEY))
+        .join(newest_harvests(harvests), list(HARVEST_KEY), "inner" if needs_harvest else "left")
     )
     days = (
         with_month(daily_weather(climate))
@@ -119,6 +131,11 @@ def narrow_master(daily: DataFrame, grain: str) -> DataFrame:
     return rows.select(first_day.alias("period_start"), "*")
 
 
+def counted_seasons(daily: DataFrame) -> DataFrame:
+    """The narrow master of whole seasons, with the ``n_days`` of each."""
+    return _roll_up(daily.withColumn("n_days", F.lit(1)), (), _first_soil("obs_date"))
+
+
 def panel(daily: DataFrame, measures: Sequence[str] = ROLLED_UP, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The narrow masters of several grains in one table, told apart by ``grain``.
 
@@ -149,11 +166,10 @@ def _first_soil(order_by: str) -> Column:
 
 def _roll_up(daily: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Sum the rain and average the other measures. Figures of the whole season ride along as keys."""
-    of_season = [name for name in daily.columns if name not in ("obs_date", *MONTH, "soil", *ROLLED_UP)]
+    of_season = [name for name in daily.columns if name not in ("obs_date", *MONTH, "soil", "n_days", *ROLLED_UP)]
     aggregates = [
         F.expr("coalesce(sum(rain), 0D) AS rain" if name == "rain" else f"avg({name}) AS {name}")
         for name in present_columns(daily, ROLLED_UP)
     ]
-    # The count is never computed; it only lets a table without measures be rolled up too.
-    rolled = daily.groupBy(*of_season, *keys).agg(F.count("*"), *aggregates, *extra)
+    rolled = daily.groupBy(*of_season, *keys).agg(F.expr("int(count(*)) AS n_days"), *aggregates, *extra)
     return rolled.select(*present_columns(rolled, daily.columns))

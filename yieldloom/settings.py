@@ -9,7 +9,10 @@ DAILY, MONTHLY, SEASON = GRAINS = ("daily", "monthly", "season")
 
 @dataclass(frozen=True)
 class EncoderSettings:
-    """Shape and training schedule of the network that summarises a season's sequence."""
+    """Shape and training schedule of the network that summarises a season's sequence.
+
+    Its weights are averaged once per epoch, over shards of about ``shard_sequences`` sequences.
+    """
 
     kind: Literal["recurrent", "bidirectional", "dense"]
     steps: int
@@ -20,6 +23,26 @@ class EncoderSettings:
     patience: int = 15
     embedding_size: int = 32
     learning_rate: float = 0.001
+    shard_sequences: int = 400
+
+
+@dataclass(frozen=True)
+class GrowthSettings:
+    """How boosted trees are grown, at any number of rows.
+
+    Each input is divided at its quantiles into ``bins`` ranges, 256 at most. A level of a tree chooses among
+    ``cuts`` or more of their edges, equally many per input. A model's trees are grown in this many ``waves``;
+    more waves take more passes, and as many as trees finish one tree at a time. A task holds about ``shard_rows``.
+    """
+
+    bins: int = 256
+    cuts: int = 32
+    waves: int = 12
+    shard_rows: int = 50_000
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.bins <= 256 or min(self.cuts, self.waves, self.shard_rows) < 1:
+            raise ValueError(f"Trees cannot be grown with {self}")
 
 
 @dataclass(frozen=True)
@@ -36,14 +59,17 @@ class SearchSettings:
     min_leaf_rows: tuple[int, ...] = (1,)
     l1: tuple[float, ...] = (0.0,)
     l2: tuple[float, ...] = (1.0,)
+    growth: GrowthSettings = GrowthSettings()
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size of a random forest."""
+    """Size of a random forest, the share of the inputs that a split tries, and the ranges per input."""
 
     n_trees: int
     max_depth: int
+    input_share: float = 1.0
+    bins: int = 32
 
 
 # Encoders of the hybrid forecast and of the ensemble forecast, by grain.
@@ -100,6 +126,8 @@ class Settings:
 
     ``municipalities`` replaces the ``study_municipalities`` table when given.
     ``yield_floor`` is in sacks per hectare; poorer harvests are left out of the tabular models.
+    A stream cuts each season into ``municipality_buckets`` and the run logs into ``log_buckets``, and a batch
+    rewrites only the buckets that it touches. Choose them before the first run, for some 100 MB per bucket.
     """
 
     growing_months: tuple[int, ...] = (9, 10, 11, 12, 1, 2, 3)
@@ -108,6 +136,8 @@ class Settings:
     yield_floor: float = 10.0
     seed: int = 42
     explained_rows: int = 1000
+    municipality_buckets: int = 8
+    log_buckets: int = 64
     hybrid_encoders: Mapping[str, EncoderSettings] = field(default_factory=HYBRID_ENCODERS.copy)
     hybrid_search: SearchSettings = HYBRID_SEARCH
     tabular_search: SearchSettings = TABULAR_SEARCH

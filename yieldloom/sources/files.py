@@ -45,9 +45,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def unique_name(prefix: str) -> str:
+    """A name for a file or folder that no other has."""
+    return f"{prefix}-{uuid.uuid4().hex}"
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder that is removed when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    path = f"{parent}/{unique_name('scratch')}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

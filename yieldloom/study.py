@@ -13,11 +13,13 @@ from yieldloom.session import shared_folder
 from yieldloom.settings import GRAINS, Settings
 from yieldloom.sources import schemas
 from yieldloom.sources.raw import RawTables
-from yieldloom.sources.store import TableStore
+from yieldloom.sources.store import Table, TableStore
 from yieldloom.sources.text_files import RunLog
 
 log = logging.getLogger(__name__)
 
+YEAR_ROWS = Table("processed", "year_rows")
+
 
 class Study:
     """The context that every job takes.
@@ -64,17 +66,19 @@ class Study:
         """The mean vegetation index of every month and municipality, under study or not."""
         return master.monthly_ndvi(master.dated_ndvi(prepare.clean_ndvi(self.raw.read(schemas.NDVI_READINGS))))
 
-    def daily(self) -> DataFrame:
-        """The daily master."""
+    def daily(self, needs_harvest: bool = True) -> DataFrame:
+        """The daily master, or that and the days of the seasons without a harvest."""
         climate = master.dated_climate(self.climate())
-        return master.daily_master(climate, self.ndvi_months(), self.harvests(), self.municipalities())
+        return master.daily_master(climate, self.ndvi_months(), self.harvests(), self.municipalities(), needs_harvest)
 
     def panel(self, measures: Sequence[str] = master.ROLLED_UP, grains: Sequence[str] = GRAINS) -> DataFrame:
         """The narrow masters of these grains, with these measures."""
         return master.panel(self.daily(), measures, grains)
 
     def year_rows(self) -> DataFrame:
-        """Typed rows of the full-year climate export."""
+        """Typed rows of the full-year climate export: as ingested by their headers, or else taken by position."""
+        if self.store.is_complete(YEAR_ROWS):
+            return self.store.read(YEAR_ROWS)
         return water.parse_year_lines(spread_if_small(self.raw.read(schemas.CLIMATE_YEAR_LINES), "line_id"))
 
     def water_balance(self) -> DataFrame | None:
