@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparing import assert_same_table, data_files, run_sql
+from tests.comparing import assert_same_table, data_files, plan_text, run_sql
 from yieldloom.jobs import refresh
+from yieldloom.operators.joins import Lookup
 from yieldloom.plans.bulletins import read_records
 from yieldloom.sources.merge import PartitionedTable
 from yieldloom.study import Study
@@ -56,6 +57,17 @@ def test_late_readings_leave_other_seasons_alone_and_may_come_twice(spark, awkwa
     assert touched and not touched & data_files(folder)
 
 
+def test_the_dates_of_the_touched_months_reach_the_scans(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    months = [("Alto", 1999, 1999, 12), ("Alto", 1999, 2000, 1), ("Alto", 2023, 2023, 10)]
+    touched = session.createDataFrame(months, "municipality string, season_start int, obs_year int, obs_month int")
+    for readings in refresh.readings_of(Study(session, awkward_dir), Lookup(touched)):
+        pushed = plan_text(readings).partition("PushedFilters")[2]
+        for first, last in (("1999-12-01", "2000-01-31"), ("2023-10-01", "2023-10-31")):
+            assert f"And(GreaterThanOrEqual(obs_date,{first}),LessThanOrEqual(obs_date,{last}))" in pushed
+
+
 def test_a_late_reading_that_changes_the_soil_leaves_no_stale_row(spark, tmp_path):
     day = {"obs_date": "2020-10-01", "municipality": "Alto"}
     sources = samples.write_sources(

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, data_files, run_sql
 from yieldloom.plans.run_logs import SUMMARY_HEADER
+from yieldloom.sources.merge import PartitionedTable
 from yieldloom.streaming import feeds
 from yieldloom.streaming.runner import Pace
 from yieldloom.study import Study
@@ -82,3 +83,41 @@ def test_a_newer_header_withdraws_a_logs_scores_while_the_stream_keeps_running(s
             for query in spark.streams.active:
                 query.stop()
     assert running.result().isEmpty()
+    assert spark.read.parquet(str(tmp_path / "out/streams/scores/state")).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("stream", "feed", "statement", "n_tables"),
+    [
+        (feeds.follow_daily_master, "climate_readings", "daily_master", 2),
+        (feeds.follow_monthly_ndvi, "ndvi_readings", "ndvi_by_month", 1),
+    ],
+)
+def test_a_late_reading_reads_and_rewrites_only_its_own_bucket(
+    spark, tmp_path, monkeypatch, stream, feed, statement, n_tables
+):
+    tables, raw, read, files_read = samples.learnable_tables(), tmp_path / "raw", PartitionedTable.read, []
+    for name, rows in tables.items():
+        (raw / f"{name}.parquet").mkdir(parents=True)
+        pq.write_table(samples.raw_table(name, rows), raw / f"{name}.parquet" / "first.parquet")
+
+    def stored():
+        return {path for name in ("table", "state") for found in tmp_path.rglob(name) for path in data_files(found)}
+
+    def watched_read(table, partitions=None):
+        rows = read(table, partitions)
+        files_read[-1].update(rows.inputFiles() if partitions else ())
+        return rows
+
+    stream(Study(spark, raw, tmp_path / "out"))
+    monkeypatch.setattr(PartitionedTable, "read", watched_read)
+    for number in range(3):
+        before = stored()
+        files_read.append(set())
+        pq.write_table(samples.raw_table(feed, tables[feed][:1]), raw / f"{feed}.parquet" / f"{number}.parquet")
+        result = stream(Study(spark, raw, tmp_path / "out"))
+        assert len(before) > 30 and len(before - stored()) == len(stored() - before) == n_tables
+    assert [len(each) for each in files_read] == [n_tables] * 3
+    assert len({tuple(path.split("/")[-3:-1]) for each in files_read for path in each}) == 1
+    expected = run_sql(statement, raw)
+    assert_same_table(result.select(*expected.column_names), expected)

@@ -4,14 +4,17 @@ Both merges may be repeated, also after a stop, without changing the outcome.
 """
 
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.operators.joins import lookup_join
+from yieldloom.operators.joins import Lookup
 from yieldloom.plans import master, prepare
 from yieldloom.plans.bulletins import RECORD_ID
-from yieldloom.plans.master import MONTH_KEY, ROLLED_UP
+from yieldloom.plans.master import MONTH, MONTH_KEY
 from yieldloom.plans.prepare import HARVEST_KEY
 from yieldloom.session import materialize
 from yieldloom.settings import MONTHLY
@@ -20,10 +23,6 @@ from yieldloom.sources.merge import PartitionedTable
 from yieldloom.sources.schemas import HARVEST_FIGURES, doubles
 from yieldloom.study import Study
 
-MONTHLY_MASTER_SCHEMA = (
-    "municipality string, season string, season_start int, obs_year int, obs_month int, region string, "
-    f"soil string, {doubles(*ROLLED_UP, *HARVEST_FIGURES)}"
-)
 YIELD_TABLE_SCHEMA = (
     f"municipality string, season string, region string, {doubles(*HARVEST_FIGURES)}, "
     "report_id bigint, file_id bigint, record_no int, season_bucket int"
@@ -32,6 +31,9 @@ YIELD_TABLE_SCHEMA = (
 # Reported season labels are free text and unfit as folder names, so they are hashed into buckets.
 SEASON_BUCKETS = 16
 
+# The scans of a refresh skip the longest gaps between the touched months, in at most this many ranges of dates.
+DATE_RANGES = 16
+
 
 def with_season_bucket(harvests: DataFrame) -> DataFrame:
     """Harvest rows with the partition of a yield table that they belong to."""
@@ -41,7 +43,7 @@ def with_season_bucket(harvests: DataFrame) -> DataFrame:
 def monthly_master_table(study: Study) -> PartitionedTable:
     """The monthly master that is kept current, partitioned by season."""
     path = f"{study.store.folder}/current/monthly_master"
-    return PartitionedTable(study.spark, path, MONTHLY_MASTER_SCHEMA, "season_start")
+    return PartitionedTable(study.spark, path, master.SCHEMAS[MONTHLY], "season_start")
 
 
 def start_monthly_master(study: Study, received_before: datetime) -> DataFrame:
@@ -59,18 +61,31 @@ def refresh_monthly_master(study: Study, received_since: datetime) -> DataFrame:
     late_climate, late_ndvi = _readings(study, F.col("received_at") >= received_since)
     late_months = late_climate.select(*MONTH_KEY).union(late_ndvi.select(*MONTH_KEY)).distinct()
     growing = late_months.where(F.col("obs_month").isin(*study.settings.growing_months))
-    touched = materialize(master.in_study(growing, study.municipalities()))
-    climate, ndvi = (lookup_join(rows, touched, MONTH_KEY, "left_semi") for rows in _readings(study, F.lit(True)))
+    touched = Lookup(master.in_study(growing, study.municipalities()))
     table = monthly_master_table(study)
-    table.replace(touched, _monthly_master(study, climate, ndvi))
+    table.replace(touched.rows, _monthly_master(study, *readings_of(study, touched)))
     return table.read()
 
 
-def _readings(study: Study, arrival: Column) -> tuple[DataFrame, DataFrame]:
+def readings_of(study: Study, months: Lookup) -> list[DataFrame]:
+    """The clean climate and vegetation readings of these municipalities' months.
+
+    Valid dates sort as text, so bounds on the raw text reach the scans and spare all other rows the parsing.
+    """
+    numbers = sorted(12 * year + month - 1 for year, month in months.rows.select(*MONTH).distinct().collect())
+    gaps = sorted(pairwise(numbers), key=lambda gap: gap[0] - gap[1])[: DATE_RANGES - 1]
+    ends = sorted([*numbers[:1], *numbers[-1:], *(end for gap in gaps if gap[1] - gap[0] > 1 for end in gap)])
+    texts = [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in ends]
+    ranges = (F.col("obs_date").between(f"{first}-01", f"{last}-31") for first, last in zip(texts[::2], texts[1::2]))
+    in_range = reduce(or_, ranges, F.lit(False))
+    return [months.join(rows, MONTH_KEY, "left_semi") for rows in _readings(study, in_range)]
+
+
+def _readings(study: Study, condition: Column) -> tuple[DataFrame, DataFrame]:
     """The clean climate and vegetation readings that meet the condition, both with the ``MONTH_KEY``."""
-    raw_climate = study.raw.read(schemas.CLIMATE_READINGS).where(arrival)
+    raw_climate = study.raw.read(schemas.CLIMATE_READINGS).where(condition)
     climate = master.dated_climate(prepare.clean_climate(raw_climate, study.settings.growing_months))
-    ndvi = prepare.clean_ndvi(study.raw.read(schemas.NDVI_READINGS).where(arrival))
+    ndvi = prepare.clean_ndvi(study.raw.read(schemas.NDVI_READINGS).where(condition))
     return master.with_month(climate), master.dated_ndvi(ndvi)
 
 

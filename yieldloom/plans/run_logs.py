@@ -35,18 +35,28 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("kind", kind).withColumn("line_text", F.when(F.col("kind") == "result", text))
 
 
+def from_last_header(classified: DataFrame) -> DataFrame:
+    """The lines that can still matter, whatever else arrives: all but those before a log's last header."""
+    marked = lookup_join(classified, _last_headers(classified), ["log_name"])
+    return marked.where("opens IS NULL OR line_id >= opens").drop("opens")
+
+
 def last_block(classified: DataFrame) -> DataFrame:
     """The result lines directly after each log's last header, parsed; ``readable`` marks the good ones.
 
     The two ends of the block are found by aggregates, so no log, however long, is sorted in one task.
     """
-    headers = classified.where("kind = 'header'").groupBy("log_name").agg(F.max("line_id").alias("opens"))
+    headers = _last_headers(classified)
     tail = materialize(lookup_join(classified, headers, ["log_name"], "inner").where("line_id > opens"))
     ends = tail.where("kind = 'other'").groupBy("log_name").agg(F.min("line_id").alias("closes"))
     results = lookup_join(tail.where("kind = 'result'"), ends, ["log_name"])
     return _parsed(results.where("closes IS NULL OR line_id < closes"))
 
 
+def _last_headers(classified: DataFrame) -> DataFrame:
+    return classified.where("kind = 'header'").groupBy("log_name").agg(F.max("line_id").alias("opens"))
+
+
 def _parsed(results: DataFrame) -> DataFrame:
     def after_colon(piece: int) -> Column:
         return F.get(F.split(F.get("pieces", piece), ":"), 1)

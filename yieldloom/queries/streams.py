@@ -33,4 +33,4 @@ def stream_daily_master(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_log_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest model scores of each growing run log."""
-    return feeds.follow_scores(Study(spark, source_dir)).drop("log_bucket")
+    return feeds.follow_scores(Study(spark, source_dir))

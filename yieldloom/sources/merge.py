@@ -7,23 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yieldloom.operators.tally import Tally
 from yieldloom.session import materialize
 from yieldloom.sources import files
 
+# The values of a table's partition columns.
+Partition = tuple[int, ...]
+
 
 class PartitionedTable:
-    """A plain Parquet table, partitioned by an integer with few values, such as the season's year.
+    """A plain Parquet table, partitioned by integers with few values, such as a season's year and a key bucket.
 
-    A merge rewrites only the partitions that it touches. Replacing a partition is not atomic, so
-    the merged rows are first written beside the table. If the job stops while they are being copied
+    A merge lists, reads and rewrites only the partitions that it touches. Replacing a partition is not atomic,
+    so the merged rows are first written beside the table. If the job stops while they are being copied
     in, the next merge finishes the copy before it starts. One job may write to a table at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, *partition_by: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self.partition = partition
+        self.partition_by = list(partition_by)
         self._staged_rows = f"{path}_staged"
         self._staged_note = f"{path}_staged/_PARTITIONS_TO_COPY"
 
@@ -31,11 +35,12 @@ class PartitionedTable:
         """Whether ``create`` has run to its end."""
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; none before the first write."""
         files.make_folder(self.spark, self.path)
-        stored = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return stored if partitions is None else stored.where(F.col(self.partition).isin(list(partitions)))
+        folders = [self.path] if partitions is None else self._stored_folders(partitions)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table anew with these rows."""
@@ -43,36 +48,39 @@ class PartitionedTable:
             files.write_note(self.spark, self._staged_note, "")
         self._overwrite(self._arranged(rows), "static")
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that these rows belong to."""
-        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
+        return sorted(map(tuple, rows.select(*self.partition_by).distinct().collect()))
 
-    def merge(self, partitions: Sequence[int], revise: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, partitions: Sequence[Partition], revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of these partitions by what ``revise`` makes of them."""
         self._copy_staged_rows()
         if not partitions:
             return
         revised = self._arranged(revise(self.read(partitions)))
-        if not any(files.exists(self.spark, self._folder(partition)) for partition in partitions):
+        if not self._stored_folders(partitions):
             self._overwrite(revised, "dynamic")
             return
         revised.write.mode("overwrite").parquet(self._staged_rows)
         files.write_note(self.spark, self._staged_note, json.dumps(list(partitions)))
         self._copy_staged_rows()
 
+    def rewrite(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
+        """Replace these partitions by rows that do not come from the table, and so need no staging."""
+        self._fill(partitions, self._arranged(rows))
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Add the changes, replacing the stored rows with the same keys."""
         changes = materialize(changes)
-        self.replace(changes.select(*dict.fromkeys([self.partition, *keys])), changes)
+        self.replace(changes.select(*dict.fromkeys([*self.partition_by, *keys])), changes)
 
-    def replace(self, scope: DataFrame, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match a row of ``scope``.
 
-        ``scope`` is a stored table of key columns without nulls, the partition column among them.
-        Pass its ``partitions`` if they are already known.
+        ``scope`` is a stored table of key columns without nulls, the partition columns among them.
         """
         self.merge(
-            self.partitions_of(scope) if partitions is None else partitions,
+            self.partitions_of(scope),
             lambda stored: stored.join(scope, scope.columns, "left_anti").unionByName(
                 rows.select(*self.schema.names)
             ),
@@ -80,21 +88,29 @@ class PartitionedTable:
 
     def _copy_staged_rows(self) -> None:
         note = files.read_note(self.spark, self._staged_note)
-        if not note:
-            return
-        staged = self.spark.read.schema(self.schema).parquet(self._staged_rows)
-        self._overwrite(staged, "dynamic")
-        for emptied in set(json.loads(note)) - set(self.partitions_of(staged)):
-            no_rows = staged.where(F.lit(False)).drop(self.partition)
-            no_rows.write.mode("overwrite").parquet(self._folder(emptied))
-        files.write_note(self.spark, self._staged_note, "")
+        if note:
+            staged = self.spark.read.schema(self.schema).parquet(self._staged_rows)
+            self._fill(list(map(tuple, json.loads(note))), staged)
+            files.write_note(self.spark, self._staged_note, "")
+
+    def _fill(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
+        written = Tally(rows, filled=F.array_join(F.collect_set(F.concat_ws("/", *self.partition_by)), " "))
+        self._overwrite(written.rows, "dynamic")
+        filled = {tuple(map(int, values.split("/"))) for values in written.result()["filled"].split()}
+        no_rows = self.read([]).drop(*self.partition_by)
+        for emptied in self._stored_folders(sorted(set(partitions) - filled)):
+            no_rows.write.mode("overwrite").parquet(emptied)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).hint("rebalance", self.partition)
+        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(self.partition).parquet(self.path)
+        writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def _folder(self, partition: int) -> str:
-        return f"{self.path}/{self.partition}={int(partition)}"
+    def _stored_folders(self, partitions: Sequence[Partition]) -> list[str]:
+        folders = (
+            "/".join([self.path, *(f"{name}={int(value)}" for name, value in zip(self.partition_by, partition))])
+            for partition in partitions
+        )
+        return [folder for folder in folders if files.exists(self.spark, folder)]

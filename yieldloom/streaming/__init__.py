@@ -2,5 +2,5 @@
 
 Readings arrive up to years late and must still count, so no job sets a watermark. Totals per month
 or season live in Spark's state store. Anything finer would make that state as large as the feed, so
-it goes to a journal on shared storage, from which only the touched groups are worked out again.
+it goes to a compact table on shared storage, of which a batch reads and rewrites only its own partitions.
 """

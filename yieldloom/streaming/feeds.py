@@ -5,32 +5,36 @@ from pyspark.sql import functions as F
 
 from yieldloom.functions.seasons import season_start
 from yieldloom.jobs.refresh import with_season_bucket
-from yieldloom.plans import master, prepare, run_logs, seasonal
-from yieldloom.plans.master import MONTH_KEY, ROLLED_UP, SEASON_KEY
+from yieldloom.plans import master, prepare, run_logs, seasonal, totals
+from yieldloom.plans.master import MONTH_KEY
+from yieldloom.settings import DAILY
 from yieldloom.sources import schemas
 from yieldloom.sources.schemas import HARVEST_FIGURES, MEASURES, doubles
-from yieldloom.streaming.runner import Pace, Stream
+from yieldloom.streaming.runner import Pace, Plan, Stream
 from yieldloom.study import Study
 
 CLIMATE_SCHEMA = (
     f"reading_id bigint, obs_date date, season_start int, municipality string, soil string, {doubles(*MEASURES)}"
 )
-NDVI_SCHEMA = "municipality string, season_start int, obs_year int, obs_month int, n_values bigint, ndvi double"
+NDVI_SCHEMA = (
+    "municipality string, season_start int, obs_year int, obs_month int, n_values bigint, ndvi double, bucket int"
+)
 YIELD_SCHEMA = (
     f"municipality string, season string, report_id bigint, region string, {doubles(*HARVEST_FIGURES)}, "
-    "n_reports bigint, season_bucket int"
+    "n_reports bigint, season_bucket int, bucket int"
 )
 SEASON_SCHEMA = (
     "municipality string, season_start int, n_days int, last_day date, rain_total double, gdd_total double, "
-    "heat_days int, dry_days int"
-)
-DAILY_MASTER_SCHEMA = (
-    "municipality string, obs_date date, season string, season_start int, obs_year int, obs_month int, "
-    f"region string, soil string, {doubles(*ROLLED_UP, *HARVEST_FIGURES)}"
+    "heat_days int, dry_days int, bucket int"
 )
-SCORES_SCHEMA = "log_name string, model string, line_id bigint, r2 double, rmse double, log_bucket int"
+DAILY_MASTER_SCHEMA = f"{master.SCHEMAS[DAILY]}, bucket int"
+SCORES_SCHEMA = "log_name string, model string, line_id bigint, r2 double, rmse double, bucket int"
+
+SEASON_PARTITIONS = ("season_start", "bucket")
+
 
-LOG_BUCKETS = 16
+def _by_municipality(stream: Stream) -> Plan:
+    return stream.bucketing("municipality", stream.study.settings.municipality_buckets)
 
 
 def _clean_climate(stream: Stream) -> DataFrame:
@@ -44,33 +48,35 @@ def _dated_ndvi(stream: Stream) -> DataFrame:
 
 def ingest_climate(study: Study, pace: Pace | None = None) -> DataFrame:
     """Clean climate readings as they arrive, and append them under the season of their date."""
-    stream = Stream(study, "climate", CLIMATE_SCHEMA, "season_start", pace)
+    stream = Stream(study, "climate", CLIMATE_SCHEMA, ["season_start"], pace)
     return stream.append(_clean_climate(stream).withColumn("season_start", season_start("obs_date")))
 
 
 def follow_monthly_ndvi(study: Study, pace: Pace | None = None) -> DataFrame:
     """Keep the mean vegetation index of each study municipality and month."""
-    stream = Stream(study, "monthly_ndvi", NDVI_SCHEMA, "season_start", pace)
-    months = master.monthly_ndvi(_dated_ndvi(stream))
-    return stream.upsert(months, MONTH_KEY, lambda changed: master.in_study(changed, study.municipalities()))
+    stream = Stream(study, "monthly_ndvi", NDVI_SCHEMA, SEASON_PARTITIONS, pace)
+    months, bucketed = master.monthly_ndvi(_dated_ndvi(stream)), _by_municipality(stream)
+    return stream.upsert(months, MONTH_KEY, lambda changed: bucketed(master.in_study(changed, study.municipalities())))
 
 
 def follow_yields(study: Study, pace: Pace | None = None) -> DataFrame:
     """Keep the newest valid harvest report of each municipality and season."""
-    stream = Stream(study, "yields", YIELD_SCHEMA, "season_bucket", pace)
+    stream = Stream(study, "yields", YIELD_SCHEMA, ["season_bucket", "bucket"], pace)
+    bucketed = _by_municipality(stream)
     newest = prepare.newest_harvests(prepare.clean_harvests(stream.source(schemas.HARVEST_REPORTS)))
-    return stream.upsert(newest, prepare.HARVEST_KEY, with_season_bucket)
+    return stream.upsert(newest, prepare.HARVEST_KEY, lambda changed: bucketed(with_season_bucket(changed)))
 
 
 def follow_seasons(study: Study, pace: Pace | None = None) -> DataFrame:
     """Keep each study municipality's rain, heat and stress days of the season so far."""
-    stream = Stream(study, "season_to_date", SEASON_SCHEMA, "season_start", pace)
+    stream = Stream(study, "season_to_date", SEASON_SCHEMA, SEASON_PARTITIONS, pace)
+    bucketed = _by_municipality(stream)
     readings = master.dated_climate(_clean_climate(stream)).drop("altitude", "rh", "wind", "rs")
 
-    def season_to_date(rows: DataFrame) -> DataFrame:
-        return master.in_study(seasonal.season_to_date(master.daily_weather(rows)), study.municipalities())
+    def season_to_date(days: DataFrame) -> DataFrame:
+        return bucketed(master.in_study(seasonal.season_to_date(totals.means(days)), study.municipalities()))
 
-    return stream.recompute(readings, SEASON_KEY, season_to_date)
+    return stream.fold(totals.of_readings(bucketed(readings)), totals.merged, season_to_date)
 
 
 def follow_daily_master(study: Study, pace: Pace | None = None) -> DataFrame:
@@ -78,24 +84,27 @@ def follow_daily_master(study: Study, pace: Pace | None = None) -> DataFrame:
 
     The two feeds run as one query, so that a single writer sees every change to a month.
     """
-    stream = Stream(study, "daily_master", DAILY_MASTER_SCHEMA, "season_start", pace)
+    stream = Stream(study, "daily_master", DAILY_MASTER_SCHEMA, SEASON_PARTITIONS, pace)
+    bucketed = _by_municipality(stream)
     climate = master.with_month(master.dated_climate(_clean_climate(stream)))
     ndvi = _dated_ndvi(stream).dropna().where(F.col("obs_month").isin(*study.settings.growing_months))
 
-    def daily_master(rows: DataFrame) -> DataFrame:
-        ndvi_months = master.monthly_ndvi(rows.where("ndvi IS NOT NULL"))
-        return master.daily_master(rows.where("ndvi IS NULL"), ndvi_months, study.harvests(), study.municipalities())
+    def daily_master(days_and_months: DataFrame) -> DataFrame:
+        means = totals.means(days_and_months)
+        days, months = means.where("ndvi IS NULL"), means.where("ndvi IS NOT NULL")
+        return bucketed(master.daily_master(days, months, study.harvests(), study.municipalities()))
 
-    return stream.recompute(climate.unionByName(ndvi, allowMissingColumns=True), MONTH_KEY, daily_master)
+    readings = bucketed(climate.unionByName(ndvi, allowMissingColumns=True))
+    return stream.fold(totals.of_readings(readings), totals.merged, daily_master)
 
 
 def follow_scores(study: Study, pace: Pace | None = None) -> DataFrame:
     """Keep the scores of each run log's last summary block, in whatever order its lines arrive."""
-    stream = Stream(study, "scores", SCORES_SCHEMA, "log_bucket", pace)
-    bucket = F.pmod(F.hash("log_name"), F.lit(LOG_BUCKETS))
-    lines = run_logs.classify_lines(stream.source(schemas.RUN_LOG)).withColumn("log_bucket", bucket)
+    stream = Stream(study, "scores", SCORES_SCHEMA, ["bucket"], pace)
+    bucketed = stream.bucketing("log_name", study.settings.log_buckets)
 
-    def scores(rows: DataFrame) -> DataFrame:
-        return run_logs.latest_scores(run_logs.last_block(rows)).withColumn("log_bucket", bucket)
+    def scores(tails: DataFrame) -> DataFrame:
+        return bucketed(run_logs.latest_scores(run_logs.last_block(tails)))
 
-    return stream.recompute(lines, ["log_bucket", "log_name"], scores)
+    lines = bucketed(run_logs.classify_lines(stream.source(schemas.RUN_LOG)))
+    return stream.fold(lines, run_logs.from_last_header, scores)

@@ -1,16 +1,19 @@
-"""What all streams share: their folders, their triggers and the journal of rows seen so far."""
+"""What all streams share: their folders, their triggers and the stored summary of the rows seen so far."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from yieldloom.operators.joins import lookup_join
 from yieldloom.session import materialize
+from yieldloom.sources import files
 from yieldloom.sources.merge import PartitionedTable
 from yieldloom.study import Study
 
+Plan = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -24,48 +27,56 @@ class Pace:
 
 
 class Stream:
-    """One stream of a study. Its table, journal and checkpoint lie under ``streams/<name>``."""
+    """One stream of a study. Its table, state and checkpoint lie under ``streams/<name>``."""
 
-    def __init__(self, study: Study, name: str, schema: str, partition: str, pace: Pace | None):
+    def __init__(self, study: Study, name: str, schema: str, partition_by: Sequence[str], pace: Pace | None):
         self.study = study
         self.pace = pace or Pace()
         self.folder = f"{study.store.folder}/streams/{name}"
-        self.table = PartitionedTable(study.spark, f"{self.folder}/table", schema, partition)
+        self.table = PartitionedTable(study.spark, f"{self.folder}/table", schema, *partition_by)
 
     def source(self, raw_table: str) -> DataFrame:
         """A raw table as a stream."""
         return self.study.raw.stream(raw_table, self.pace.files_per_batch)
 
+    def bucketing(self, key: str, n_buckets: int) -> Plan:
+        """What adds the ``bucket`` of a row's key. A stream keeps the number of buckets that it started with."""
+        spark, note = self.study.spark, f"{self.folder}/_BUCKETS"
+        if not files.read_note(spark, note):
+            files.write_note(spark, note, str(n_buckets))
+        bucket = F.pmod(F.xxhash64(key), F.lit(int(files.read_note(spark, note)))).cast("int")
+        return lambda rows: rows.withColumn("bucket", bucket)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Append the rows to the table. The file sink's own log makes that happen exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.table.path)
-        return self._run(writer.partitionBy(self.table.partition))
+        return self._run(writer.partitionBy(*self.table.partition_by))
 
-    def upsert(
-        self, totals: DataFrame, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def upsert(self, totals: DataFrame, keys: Sequence[str], finish: Plan) -> DataFrame:
         """Store ``finish`` of the changed rows of a streaming aggregate. A replay stores the same again."""
         writer = totals.writeStream.outputMode("update")
         return self._run(writer.foreachBatch(lambda changed, _: self.table.upsert(finish(changed), keys)))
 
-    def recompute(self, rows: DataFrame, group: Sequence[str], plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Keep the table equal to ``plan`` of all rows so far, working out only the groups that a batch touches.
+    def fold(self, rows: DataFrame, compact: Plan, finish: Plan) -> DataFrame:
+        """Keep a state table equal to ``compact`` of all rows so far, and the table equal to ``finish`` of that.
 
-        ``group`` includes the table's partition column. A replayed batch overwrites its own part
-        of the journal, so no row counts twice.
+        ``compact`` must accept its own output beside new rows. Both tables have the same partitions, and a batch
+        touches only its own. Each remembers the last batch folded into it, so a replay counts no row twice.
         """
-        spark, journal, partition = self.study.spark, f"{self.folder}/journal", self.table.partition
+        partition_by, schema = self.table.partition_by, f"{rows.schema.toNullable().toDDL()}, batch_id bigint"
+        state = PartitionedTable(self.study.spark, f"{self.folder}/state", schema, *partition_by)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            part = f"{journal}/batch_id={batch_id}"
-            batch.write.mode("overwrite").partitionBy(partition).parquet(part)
-            touched = materialize(spark.read.schema(batch.schema).parquet(part).select(*group).distinct())
-            partitions = self.table.partitions_of(touched)
-            if not partitions:
-                return
-            folders = [f"{journal}/batch_id=*/{partition}={value}" for value in partitions]
-            nearby = spark.read.schema(batch.schema).option("basePath", journal).parquet(*folders).drop("batch_id")
-            self.table.replace(touched, plan(lookup_join(nearby, touched, group, "left_semi")), partitions)
+            def revise(stored: DataFrame) -> DataFrame:
+                folded = stored.where(F.col("batch_id") == batch_id).select(*partition_by).distinct()
+                fresh = arrived.join(F.broadcast(folded), partition_by, "left_anti")
+                merged = compact(stored.drop("batch_id").unionByName(fresh))
+                return merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+            arrived = materialize(compact(batch))
+            if partitions := state.partitions_of(arrived):
+                state.merge(partitions, revise)
+                self.table.rewrite(partitions, finish(state.read(partitions)))
 
         return self._run(rows.writeStream.foreachBatch(apply))
 
@@ -76,4 +87,4 @@ class Stream:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.table.read()
+        return self.table.read().drop("bucket")
