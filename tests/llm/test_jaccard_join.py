@@ -65,6 +65,15 @@ def test_crowded_buckets_and_large_clusters_lose_no_link(spark_at_scale, make_do
     assert found == brute_force(dict(enumerate(texts)))
 
 
+def test_close_copies_that_fill_many_blocks_are_counted_without_comparing_them(make_docs, monkeypatch):
+    draw = random.Random(4)
+    original = prose(draw, 200)
+    texts = [edited(draw, original, 1) for _ in range(600)] + [prose(draw, 30) for _ in range(1200)]
+    monkeypatch.setattr("yieldloom.llm.jaccard_join._compare_blocks", None)
+    found = joined(make_docs(texts), JoinSettings(block_sets=50))
+    assert found == [(doc_id, 0, 599) if doc_id < 600 else (doc_id, doc_id, 0) for doc_id in range(1800)]
+
+
 def test_another_threshold_and_shingle_size(make_docs):
     draw = random.Random(6)
     texts = [edited(draw, text, n_edits) for text in (prose(draw, 60) for _ in range(20)) for n_edits in (0, 5, 12)]

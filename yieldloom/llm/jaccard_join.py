@@ -3,22 +3,28 @@
 Documents with the same set are folded into one node. Chosen paths gather the nodes that may be similar into
 clusters. Each cluster is then compared exactly, block against block, so a link is never reported wrongly or
 counted twice. Pairs exist only inside a task: what leaves it is one row per node.
+
+A large cluster first gets a centre. Its core, the sets within half the allowed distance of that centre, are all
+linked by the triangle inequality. They are counted instead of compared, so close copies cost linear work.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldloom.llm.chosen_path import JoinSettings, candidate_links
 from yieldloom.llm.components import connected_components, lowest_connected
 from yieldloom.llm.shingles import SKETCH_SCHEMA, overlaps, sketches, whole_sets
-from yieldloom.llm.texts import map_texts, unpack
+from yieldloom.llm.texts import map_texts, offsets_of
 from yieldloom.operators.joins import lookup_join
 from yieldloom.session import materialize
 
+# The centre of a cluster holds the shingles of the majority of about this many of its sets.
+CENTRE_VOTERS = 32
+
 
 def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
@@ -45,7 +51,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     )
     nodes = sets.drop("signature")
     members = nodes.join(connected_components(candidate_links(sets, settings)), "node")
-    compared = materialize(_compare_clusters(texts, materialize(members), settings))
+    compared = materialize(_compare_clusters(_with_shingles(members, texts, settings), settings))
     linked = (
         nodes.join(compared.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .where("copies > 1 OR n_links > 0")
@@ -67,48 +73,85 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return lookup_join(rows, surplus, ["doc_id"], "left_anti").select("row.*")
 
 
-def _compare_clusters(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Cut each cluster into blocks, and compare every block with itself and with each later block."""
-    n_blocks = F.ceil(F.greatest(F.count("*") / settings.block_sets, F.sum("n_shingles") / settings.block_shingles))
-    large = members.groupBy("component").agg(n_blocks.alias("n_blocks")).where("n_blocks > 1")
-    placed = lookup_join(members, large, ["component"]).fillna({"n_blocks": 1}).withColumn("doc_id", F.col("node"))
-    whole_set = map_texts(partial(whole_sets, settings.shingle_words), "digest binary, shingles binary")
-    return (
-        lookup_join(texts, placed, ["doc_id"], "inner")
+def _with_shingles(members: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The members of all clusters with their whole sets, stored."""
+    whole_set = map_texts(partial(whole_sets, settings.shingle_words), "digest binary, shingles array<long>")
+    own_shingles = F.when(F.col("set.digest") == F.col("digest"), F.col("set.shingles"))
+    return materialize(
+        lookup_join(texts.withColumnRenamed("doc_id", "node"), members, ["node"], "inner")
         .withColumn("set", whole_set)
-        .select(
-            "component",
-            "node",
-            "copies",
-            F.when(F.col("set.digest") == F.col("digest"), F.col("set.shingles")).alias("shingles"),
-            F.pmod(F.xxhash64("node"), "n_blocks").alias("block"),
-            "n_blocks",
-        )
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .groupBy("node", "component", "copies", "n_shingles")
+        .agg(F.first(own_shingles, ignorenulls=True).alias("shingles"))
+    )
+
+
+def _n_blocks(settings: JoinSettings, is_counted: Column) -> Column:
+    n_sets, n_shingles = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("n_shingles")))
+    return F.ceil(F.greatest(n_sets / settings.block_sets, n_shingles / settings.block_shingles))
+
+
+def _with_cores(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Mark the sets ``in_core`` of the clusters that take more than one block. Any centre gives exact results."""
+    sizes = sets.groupBy("component").agg(F.count("*").alias("size"), _n_blocks(settings, F.lit(True)).alias("blocks"))
+    centres = (
+        lookup_join(sets, sizes.where("blocks > 1"), ["component"], "inner")
+        .where(F.pmod(F.xxhash64("node"), "size") < CENTRE_VOTERS)
+        .withColumn("voters", F.count("*").over(Window.partitionBy("component")))
+        .select("component", "voters", F.explode("shingles").alias("shingle"))
+        .groupBy("component", "voters", "shingle")
+        .count()
+        .where("2 * count > voters")
+        .groupBy("component")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    shared = F.array_size(F.array_intersect("shingles", "centre"))
+    is_close = shared / (F.col("n_shingles") + F.array_size("centre") - shared) > (1 + settings.threshold) / 2
+    marked = lookup_join(sets, centres, ["component"]).withColumn("in_core", is_close.eqNullSafe(True))
+    return materialize(marked.drop("centre"))
+
+
+def _compare_clusters(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows of a ``node``, an ``other`` that it is connected with, and some of its ``n_links``.
+
+    A cluster's fringe takes its first blocks and its core the rest. Every pair of blocks that is not wholly
+    in the core is compared once.
+    """
+    sets, in_core = _with_cores(sets, settings), F.col("in_core")
+    layouts = sets.groupBy("component").agg(
+        _n_blocks(settings, ~in_core).alias("fringe_blocks"),
+        _n_blocks(settings, in_core).alias("core_blocks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(in_core, F.col("node"))).alias("other"),
+    )
+    placed = lookup_join(sets, layouts.where("fringe_blocks > 1 OR core_blocks > 0"), ["component"])
+    block = "if(in_core, fringe_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), fringe_blocks))"
+    n_partners = "fringe_blocks + if(in_core, 0, core_blocks)"
+    compared = (
+        placed.fillna({"fringe_blocks": 1, "core_blocks": 0})
+        .where("fringe_blocks > 0")
+        .selectExpr("*", f"{block} AS block", f"explode(sequence(0, {n_partners} - 1)) AS partner")
         .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
-        .drop("partner", "n_blocks")
+        .select("component", "first", "second", "block", "node", "copies", "shingles")
         .groupBy("component", "first", "second")
         .applyInArrow(lambda tile: _compare_blocks(settings.threshold, tile), "node long, other long, n_links long")
     )
+    return compared.union(placed.where(in_core).selectExpr("node", "other", "core_copies - copies"))
 
 
 def _compare_blocks(threshold: float, tile: pa.Table) -> pa.Table:
     """For each node with links in this pair of blocks: the lowest node it is connected with, and its partners."""
-    tile = tile.drop_null()
-    nodes, firsts = np.unique(tile["node"].to_numpy(), return_index=True)
-    n_links, others = np.zeros(len(nodes), np.int64), nodes
-    if len(nodes) > 1:
-        tile = tile.take(firsts)
-        data, offsets = unpack(tile["shingles"].combine_chunks())
-        shingles, blocks, copies = data.view(np.uint64), tile["block"].to_numpy(), tile["copies"].to_numpy()
-        offsets = offsets // shingles.itemsize
-        first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
-        rows, columns, sizes = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second), np.diff(offsets)
-        shared = overlaps(shingles, offsets, rows, columns)
-        is_linked = shared / (sizes[rows, None] + sizes[columns] - shared) >= threshold
-        left, right = np.nonzero(np.triu(is_linked, 1) if first == second else is_linked)
-        left, right = rows[left], columns[right]
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        others = nodes[lowest_connected(len(nodes), left, right)]
+    tile = tile.sort_by("node")
+    nodes, copies, blocks, first, second = (
+        tile[name].to_numpy() for name in ("node", "copies", "block", "first", "second")
+    )
+    sets = tile["shingles"].combine_chunks()
+    rows, columns = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
+    sizes = sets.value_lengths().to_numpy()
+    shared = overlaps(sets.flatten().to_numpy(), offsets_of(sizes), rows, columns)
+    is_linked = shared / (sizes[rows, None] + sizes[columns] - shared) >= threshold
+    left, right = np.nonzero(np.triu(is_linked, 1) if first[0] == second[0] else is_linked)
+    left, right, n_links = rows[left], columns[right], np.zeros(len(nodes), np.int64)
+    np.add.at(n_links, left, copies[right])
+    np.add.at(n_links, right, copies[left])
+    others = nodes[lowest_connected(len(nodes), left, right)]
     return pa.table({"node": nodes, "other": others, "n_links": n_links}).filter(n_links > 0)

@@ -44,9 +44,9 @@ def sketches(n_words: int, seed: int, texts: pa.Array) -> pa.Array:
 
 
 def whole_sets(n_words: int, texts: pa.Array) -> pa.Array:
-    """Per text: the ``digest`` of its set, and its ``shingles`` as binary."""
+    """Per text: the ``digest`` of its set, and its ``shingles``."""
     shingles, offsets = shingle_sets(n_words, texts)
-    columns = [_digests(shingles, offsets), pack(shingles, offsets * shingles.itemsize, pa.binary())]
+    columns = [_digests(shingles, offsets), pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
     return pa.StructArray.from_arrays(columns, ["digest", "shingles"])
 
 
