@@ -38,6 +38,10 @@ def test_from_deliveries_to_exports(run, tmp_path, capsys):
     assert run("preview", "master", "daily_master", "--rows", 1) == 0
     shown = capsys.readouterr().out
     assert "2023-10-01" in shown and "2023-10-02" not in shown
+    assert run("hand-over") == 0
+    masters = [tmp_path / "out" / "exports" / "master" / f"{grain}_master" for grain in ("daily", "monthly", "season")]
+    assert run("build-from", "master", *masters, source=tmp_path / "absent") == 0
+    assert run("preharvest", "forecast") == 1
     assert run("correlate") == 0
     assert run("report", "--earlier-runs") == 0
     assert "  Old Model: R² 0.5000, RMSE 4.00 sc/ha" in written_lines(tmp_path / "out" / "results" / "results_report")

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from yieldloom.jobs import build, exchange, refresh, reports, training
+from yieldloom.jobs import build, exchange, handover, preharvest, refresh, reports, training
 from yieldloom.operators.columns import MissingColumns
 from yieldloom.plans import master
 from yieldloom.session import build_session
@@ -46,12 +46,30 @@ def _import(study: Study, options: argparse.Namespace) -> None:
         exchange.import_delivery(study, options.path, CSV_LAYOUTS[options.feed], options.separator)
     else:
         exchange.import_lines(study, options.path, TEXT_TABLES[options.feed])
+    if options.feed == "year-lines":
+        exchange.ingest_year_exports(study).groupBy("outcome").count().show()
 
 
 def _build(study: Study, options: argparse.Namespace) -> None:
     build.build(study, options.stage or build.STAGES, options.resume).show(truncate=False)
 
 
+def _build_from(study: Study, options: argparse.Namespace) -> None:
+    names = [table.name for table in handover.IMPORTED if table.stage == options.stage]
+    build.build_from_csv(study, options.stage, dict(zip(names, options.paths))).show(truncate=False)
+
+
+def _hand_over(study: Study, options: argparse.Namespace) -> None:
+    study.store.write_csv(result("exported_columns"), handover.export_stage_tables(study))
+
+
+def _preharvest(study: Study, options: argparse.Namespace) -> None:
+    if options.step == "forecast":
+        preharvest.forecast(study)
+    elif not preharvest.train(study):
+        raise MissingInput("No model was stored")
+
+
 def _train(study: Study, options: argparse.Namespace) -> None:
     if options.model == "hybrid":
         scores = training.summarise_hybrids(study)
@@ -68,7 +86,10 @@ def _validate(study: Study, options: argparse.Namespace) -> None:
 
 
 def _explain(study: Study, options: argparse.Namespace) -> None:
-    study.store.write(result(f"{options.method}_importance"), EXPLANATIONS[options.method](study))
+    if options.method == "ensemble":
+        training.explain_ensemble(study)
+    else:
+        study.store.write(result(f"{options.method}_importance"), EXPLANATIONS[options.method](study))
 
 
 def _report(study: Study, options: argparse.Namespace) -> None:
@@ -142,13 +163,22 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--stage", action="append", choices=build.STAGES, help="only this stage")
     building.add_argument("--resume", action="store_true", help="keep what a stopped build finished")
 
+    resuming = command("build-from", _build_from, "build the later stages from the CSV files of an earlier one")
+    resuming.add_argument("stage", choices=build.START_STAGES)
+    resuming.add_argument("paths", nargs=3, metavar="CSV", help="vegetation, yield, climate; or daily, monthly, season")
+
+    command("hand-over", _hand_over, "write all nine tables as CSV under their original headers")
+
+    predicting = command("preharvest", _preharvest, "store a yield model, or forecast unharvested seasons from it")
+    predicting.add_argument("step", choices=["train", "forecast"])
+
     fitting = command("train", _train, "forecast and score the held-out season")
     fitting.add_argument("--model", choices=["hybrid", *ROW_FORECASTS], default="hybrid")
 
     command("validate", _validate, "predict every season from all the others")
 
-    explaining = command("explain", _explain, "rank the inputs of the tabular boosted models")
-    explaining.add_argument("method", choices=EXPLANATIONS)
+    explaining = command("explain", _explain, "rank the inputs of the tabular or the ensemble's boosted models")
+    explaining.add_argument("method", choices=[*EXPLANATIONS, "ensemble"])
 
     reporting = command("report", _report, "write the results report from the study's run log")
     reporting.add_argument("--earlier-runs", action="store_true", help="use the run_log table instead")

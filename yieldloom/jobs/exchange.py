@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from yieldloom.functions.seasons import to_day
 from yieldloom.jobs.tables import study_ndvi
-from yieldloom.plans import bulletins, master, prepare
-from yieldloom.session import in_parallel
+from yieldloom.operators.partitioning import spread_if_small
+from yieldloom.plans import bulletins, master, prepare, year_exports
+from yieldloom.session import in_parallel, materialize, store
 from yieldloom.sources import csv_files, schemas
 from yieldloom.sources.store import Table
 from yieldloom.sources.text_files import read_lines
-from yieldloom.study import Study
+from yieldloom.study import YEAR_ROWS, Study
 
 log = logging.getLogger(__name__)
 
 BULLETIN_RECORDS = Table("processed", "bulletin_records")
 REJECTED_BULLETINS = Table("processed", "rejected_bulletins")
+REJECTED_YEAR_EXPORTS = Table("processed", "rejected_year_exports")
 NDVI_EXPORT = Table("exports", "ndvi")
 YIELD_EXPORT = Table("exports", "yields")
 
@@ -51,6 +53,25 @@ def ingest_bulletins(study: Study) -> DataFrame:
     return records
 
 
+def ingest_year_exports(study: Study) -> DataFrame:
+    """Read the full-year climate exports by their headers, and return what became of every line.
+
+    The kept lines are stored for the water balance, and beside them the list of files of which none was kept.
+    """
+    lines = study.raw.read(schemas.CLIMATE_YEAR_LINES)
+    layouts = materialize(year_exports.layouts(lines))
+    records = store(year_exports.read_records(spread_if_small(lines, "line_id"), layouts), "year-records")
+    kept = records.where("outcome = 'kept'")
+    study.store.write(YEAR_ROWS, kept.select("line_id", *year_exports.HEADERS))
+    unused = layouts.join(kept.select("file_name").distinct(), "file_name", "left_anti")
+    rejected = study.store.write(REJECTED_YEAR_EXPORTS, unused.select("file_name", "missing_columns"))
+    by_fault = rejected.groupBy("missing_columns").agg(F.count("*"), F.min("file_name"))
+    for missing_columns, n_files, example in sorted(by_fault.collect()):
+        reason = f"lack {missing_columns}" if missing_columns else "hold no valid record"
+        log.warning("No line survives of %d climate exports that %s, such as %s", n_files, reason, example)
+    return records
+
+
 def export_ndvi(study: Study) -> DataFrame:
     """Write the processed vegetation index as CSV with four decimals, and read the files back typed."""
     study.store.write_csv(NDVI_EXPORT, study_ndvi(study.raw.read(schemas.NDVI_READINGS), study), prepare.NDVI_DECIMALS)

@@ -63,3 +63,8 @@ def ndvi_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def yield_unfiltered_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every harvest report with its yield, as exported to CSV."""
     return exchange.export_yields(Study(spark, source_dir))
+
+
+def year_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of the full-year climate exports, read by its file's header, and whether it was kept."""
+    return exchange.ingest_year_exports(Study(spark, source_dir))

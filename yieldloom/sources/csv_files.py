@@ -73,7 +73,7 @@ def write_csv(df: DataFrame, path: str, decimals: int | None = None, mode: str =
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read files made by ``write_csv`` under a declared schema. Fields may hold line breaks."""
     # With a null marker that never occurs, an empty field reads as null and a quoted one as empty text.
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n", nullValue="\0")
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue="\0")
     return reader.csv(files.require(spark, path))
 
 
