@@ -16,6 +16,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 1000
 ROWS_PER_SALT = 500_000
 
+# Hot keys are found in a sample that holds about this many rows per salt. It steers the spreading only.
+SAMPLED_PER_SALT = 200
+
 _BYTES_PER_FIELD = 16
 
 
@@ -59,10 +62,12 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat the lookup rows that have no partner")
-    key_hash = F.xxhash64(*keys)
+    key_hash, share = F.xxhash64(*keys), min(1.0, SAMPLED_PER_SALT / rows_per_salt)
     hot = materialize(
-        facts.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+        facts.select(key_hash.alias("_key"))
+        .sample(share, seed=0)
+        .groupBy("_key")
+        .agg(F.ceil(F.count("*") / (share * rows_per_salt)).cast("int").alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(HOT_KEYS)
