@@ -151,7 +151,8 @@ class DigestIndex:
             is_whole = all(change(summary, key) for key in keys["key"].to_pylist())
             return _filter_row(shard, bytes(summary) if is_whole else None)
 
-        keys = self._sharded(changed.select(_key()).subtract(others.select(_key())))
+        own = Lookup(changed.select(_key()))
+        keys = self._sharded(own.rows.subtract(own.join(others.select(_key()), ["key"], "left_semi")))
         return keys.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(apply, FILTERS_SCHEMA)
 
     def _as_entries(self, docs: DataFrame) -> DataFrame:
