@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from yieldloom.llm.texts import offsets_of, slices, split_segments, unpack
+from yieldloom.llm.texts import Memo, offsets_of, slices, split_segments, unpack
 from yieldloom.llm.unigram import tokenizer_file
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -38,6 +38,8 @@ class TextEncoder:
         self._id_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._by_word = _is_plain_byte_level(json.loads(self.tokenizer.to_str()))
+        self._lists = pa.list_(pa.from_numpy_dtype(self.id_type))
+        self._word_ids = Memo(self._encode_words, self._lists)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. One that spells an added token, which could be cut apart, is encoded whole."""
@@ -52,25 +54,24 @@ class TextEncoder:
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.id_type)))
+        return pa.array(ids, self._lists)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words, offsets = split_segments(texts, _MAY_CUT)
-        ids = np.concatenate([np.zeros(0, self.id_type), *map(self._encode_words, slices(words.dictionary))])
-        # A token of this kind has one character per byte, which tells where each word's ids end.
-        word_offsets = np.searchsorted(offsets_of(self._id_bytes[ids]), unpack(words.dictionary)[1])
-        in_order = pa.ListArray.from_arrays(word_offsets, ids).take(words.indices)
+        in_order = self._word_ids(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
 
-    def _encode_words(self, words: pa.Array) -> np.ndarray:
-        """The ids of these segments in a row. The library's splitter is slow, so it gets only the doubtful ones."""
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each segment. The library's splitter is slow, so it gets only the doubtful ones."""
         split, merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         as_bytes = {ord(character): split(character)[0][0] for character in " " + _LATIN_LETTERS}
         is_one_word = pc.match_substring_regex(words, rf"\A ?[{_LATIN_LETTERS}]+\z")
         spelt = []
         for word, is_whole in zip(np.asarray(words), np.asarray(is_one_word).tolist()):
             spelt += [word.translate(as_bytes)] if is_whole else [part for part, _ in split(word)]
-        return np.array([token.id for word in spelt for token in merge(word)], self.id_type)
+        ids = np.array([token.id for word in spelt for token in merge(word)], self.id_type)
+        # A token of this kind has one character per byte, which tells where each segment's ids end.
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._id_bytes[ids]), unpack(words)[1]), ids)
 
 
 def _is_plain_byte_level(layout: dict) -> bool:
