@@ -31,6 +31,9 @@ def map_values(kernel: Callable[[pa.Array], pa.Array], values: Column, returns:
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch, slice_bytes))
+        # A worker outlives its task, and would otherwise sit on its peak memory through later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return in_slices(values)
 
