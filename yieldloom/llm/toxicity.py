@@ -108,7 +108,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         for fold, others in enumerate(by_fold)
     )
     tasks = max(2, n_rows // TRAINING_ROWS_PER_TASK)
-    rows = materialize(reduce(DataFrame.union, folds).repartition(tasks))
+    # The trees sample rows to place their thresholds, so fix the rows' partitions and order.
+    dealt = reduce(DataFrame.union, folds).repartitionById(tasks, F.hash("doc_id"))
+    rows = materialize(dealt.sortWithinPartitions("doc_id"))
     trees = GBTClassifier(
         maxIter=settings.n_trees, maxDepth=settings.max_depth, stepSize=settings.learning_rate, seed=settings.seed
     ).fit(rows.where(for_trees))
