@@ -98,7 +98,7 @@ def test_a_single_page(page, expected):
 
 def test_copies_of_an_article_are_not_taken_for_the_template():
     pages = [f"<div class=ad>{'offer ' * n}</div><article><h1>Title</h1><p>One story.</p></article>" for n in range(9)]
-    assert main_text(pages[0], wrapper_of(*pages)) == "Title The one story."
+    assert main_text(pages[0], wrapper_of(*pages)) == "Title One story."
 
 
 def test_a_full_wrapper_stops_growing_and_loses_no_text():

@@ -42,14 +42,14 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being toxic, and whether its label was held out."""
     scored = toxicity.with_toxicity(documents(spark, folder).select("doc_id", "text"), toxicity_model(spark, folder))
-    return _verdicts(scored, is_held_out(*TOXICITY_HOLD_OUT), toxicity.THRESHOLD)
+    return _classified(scored, is_held_out(*TOXICITY_HOLD_OUT), toxicity.THRESHOLD)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being of good quality, and whether its label was held out."""
     held_out = is_held_out(*QUALITY_HOLD_OUT)
     model = _fit(quality.fit_quality, spark, folder, held_out)
-    return _verdicts(quality.with_quality(documents(spark, folder), model), held_out, quality.THRESHOLD)
+    return _classified(quality.with_quality(documents(spark, folder), model), held_out, quality.THRESHOLD)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +96,6 @@ def _fit(fit: Callable, spark: SparkSession, folder: str, held_out: Column):
     return fit(documents(spark, folder), RawTables(spark, folder).as_delivered("labels").where(~held_out))
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _classified(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
