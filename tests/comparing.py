@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from yieldloom.queries.sql import statement
-from yieldloom.sources.schemas import RAW_SCHEMAS
 
 
 def run_sql(name: str, source_dir) -> pa.Table:
@@ -19,12 +18,11 @@ def run_sql(name: str, source_dir) -> pa.Table:
 
 
 def run_sql_text(sql: str, source_dir) -> pa.Table:
-    """The result of some SQL over the raw tables in a folder."""
+    """The result of some SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in RAW_SCHEMAS:
-            path = Path(source_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(source_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 
