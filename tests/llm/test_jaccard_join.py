@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import LONG_TEXT, edited, prose
 from yieldloom.llm import chosen_path, queries
+from yieldloom.llm.block_filter import partner_blocks
 from yieldloom.llm.chosen_path import JoinSettings, miss_chance
 from yieldloom.llm.components import connected_components, lowest_connected
 from yieldloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -43,6 +44,13 @@ def joined(docs, settings=JoinSettings()):
     return sorted(map(tuple, jaccard_join(docs, settings).collect()))
 
 
+def blocks_met(spark, sets):
+    """The partner blocks of each set, in one cluster where every set is a block of its own."""
+    rows = [(0, node, node, len(shingles), list(shingles)) for node, shingles in enumerate(sets)]
+    table = spark.createDataFrame(rows, "component long, node long, block long, n_shingles long, shingles array<long>")
+    return defaultdict(set, {node: set(partners) for node, partners in partner_blocks(table, 0.8).collect()})
+
+
 def crowded_corpus():
     """A large group of near copies, one of exact copies, a drifting chain, and many texts that share a passage."""
     draw = random.Random(5)
@@ -59,10 +67,27 @@ def test_the_sample_corpus_matches_brute_force(spark, corpus_dir, corpus_texts):
     assert sorted(map(tuple, queries.near_copies(spark, corpus_dir).collect())) == brute_force(corpus_texts)
 
 
-def test_crowded_buckets_and_large_clusters_lose_no_link(spark_at_scale, make_docs):
-    texts = crowded_corpus()
-    found = joined(make_docs(texts, spark_at_scale), JoinSettings(bucket_sets=12, block_sets=40))
-    assert found == brute_force(dict(enumerate(texts)))
+@pytest.mark.parametrize("unfiltered_blocks", [1, 100])
+def test_crowded_buckets_and_large_clusters_lose_no_link(spark_at_scale, make_docs, unfiltered_blocks):
+    texts, settings = crowded_corpus(), JoinSettings(bucket_sets=12, block_sets=40, unfiltered_blocks=unfiltered_blocks)
+    assert joined(make_docs(texts, spark_at_scale), settings) == brute_force(dict(enumerate(texts)))
+
+
+def test_a_set_meets_every_block_that_holds_a_partner(spark):
+    draw = random.Random(9)
+    sets = [set(draw.sample(range(22), draw.randint(1, 20))) for _ in range(300)]
+    met = blocks_met(spark, sets)
+    for node, own in enumerate(sets):
+        linked = {block for block, other in enumerate(sets) if len(own & other) / len(own | other) >= 0.8}
+        assert linked - {node} <= met[node]
+
+
+def test_long_chains_and_shared_passages_meet_few_blocks(spark):
+    chain = [set(range(10 * number, 10 * number + 100)) for number in range(500)]
+    with_passage = [{*range(-85, 0), *range(10**6 + 15 * number, 10**6 + 15 * (number + 1))} for number in range(500)]
+    met = blocks_met(spark, chain + with_passage)
+    assert all(node + 1 in met[node] and len(met[node]) < 20 for node in range(499))
+    assert not any(met[node] for node in range(500, 1000))
 
 
 def test_close_copies_that_fill_many_blocks_are_counted_without_comparing_them(make_docs, monkeypatch):

@@ -38,7 +38,8 @@ class JoinSettings:
 
     ``recall`` is the least chance of finding a pair that lies exactly at the ``threshold``, in the most deeply
     split bucket. Other pairs fare better. Buckets of up to ``bucket_sets`` sets are not split further. Exact
-    comparisons take blocks of about ``block_sets`` sets and ``block_shingles`` shingles at most.
+    comparisons take blocks of about ``block_sets`` sets and ``block_shingles`` shingles at most. Beyond
+    ``unfiltered_blocks`` in a cluster, it pays to work out first which blocks a set need not meet.
     """
 
     threshold: float = 0.8
@@ -47,6 +48,7 @@ class JoinSettings:
     bucket_sets: int = 100
     block_sets: int = 500
     block_shingles: int = 500_000
+    unfiltered_blocks: int = 16
     seed: int = 42
 
     def __post_init__(self) -> None:

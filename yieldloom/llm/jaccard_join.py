@@ -6,6 +6,7 @@ counted twice. Pairs exist only inside a task: what leaves it is one row per nod
 
 A large cluster first gets a centre. Its core, the sets within half the allowed distance of that centre, are all
 linked by the triangle inequality. They are counted instead of compared, so close copies cost linear work.
+The other sets of a very large cluster meet only the blocks with which they share one of their rarer shingles.
 """
 
 from functools import partial
@@ -15,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldloom.llm.block_filter import partner_blocks
 from yieldloom.llm.chosen_path import JoinSettings, candidate_links
 from yieldloom.llm.components import connected_components, lowest_connected
 from yieldloom.llm.shingles import SKETCH_SCHEMA, overlaps, sketches, whole_sets
 from yieldloom.llm.texts import map_texts, offsets_of
-from yieldloom.operators.joins import lookup_join
+from yieldloom.operators.joins import Lookup, lookup_join
 from yieldloom.session import materialize
 
 # The centre of a cluster holds the shingles of the majority of about this many of its sets.
@@ -114,7 +116,7 @@ def _compare_clusters(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows of a ``node``, an ``other`` that it is connected with, and some of its ``n_links``.
 
     A cluster's fringe takes its first blocks and its core the rest. Every pair of blocks that is not wholly
-    in the core is compared once.
+    in the core is compared once, less the sets that can have no link there.
     """
     sets, in_core = _with_cores(sets, settings), F.col("in_core")
     layouts = sets.groupBy("component").agg(
@@ -123,13 +125,18 @@ def _compare_clusters(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(in_core, F.col("node"))).alias("other"),
     )
-    placed = lookup_join(sets, layouts.where("fringe_blocks > 1 OR core_blocks > 0"), ["component"])
+    large = Lookup(layouts.where("fringe_blocks > 1 OR core_blocks > 0"))
     block = "if(in_core, fringe_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), fringe_blocks))"
     n_partners = "fringe_blocks + if(in_core, 0, core_blocks)"
+    placed = (
+        large.join(sets, ["component"])
+        .fillna({"fringe_blocks": 1, "core_blocks": 0})
+        .selectExpr("*", f"{block} AS block", f"{n_partners} AS n_partners")
+    )
     compared = (
-        placed.fillna({"fringe_blocks": 1, "core_blocks": 0})
-        .where("fringe_blocks > 0")
-        .selectExpr("*", f"{block} AS block", f"explode(sequence(0, {n_partners} - 1)) AS partner")
+        _with_partners(placed.where("fringe_blocks > 0"), large.rows, settings)
+        .withColumn("partner", F.explode("partners"))
+        .where("partner < n_partners")
         .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
         .select("component", "first", "second", "block", "node", "copies", "shingles")
         .groupBy("component", "first", "second")
@@ -138,6 +145,16 @@ def _compare_clusters(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return compared.union(placed.where(in_core).selectExpr("node", "other", "core_copies - copies"))
 
 
+def _with_partners(placed: DataFrame, layouts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add the blocks that each set is to meet. Filtering them changes the work, and never the result."""
+    is_crowded = F.col("fringe_blocks") > max(settings.unfiltered_blocks, 1)
+    unfiltered = placed.where(~is_crowded).withColumn("partners", F.expr("sequence(0, n_partners - 1)"))
+    if layouts.where(is_crowded).isEmpty():
+        return unfiltered
+    crowded = placed.where(is_crowded)
+    return unfiltered.unionByName(crowded.join(partner_blocks(crowded, settings.threshold), "node"))
+
+
 def _compare_blocks(threshold: float, tile: pa.Table) -> pa.Table:
     """For each node with links in this pair of blocks: the lowest node it is connected with, and its partners."""
     tile = tile.sort_by("node")
