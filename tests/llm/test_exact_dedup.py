@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCS_SCHEMA, LONG_TEXT
-from yieldloom.llm import queries
+from yieldloom.llm import exact_dedup, queries
 from yieldloom.llm.cuckoo import FIRST_BUCKETS, CuckooFilter
 from yieldloom.llm.exact_dedup import EXACT_DUPLICATES_SQL, DigestIndex, drop_exact_duplicates, exact_duplicates
 from yieldloom.sources.files import MissingInput
@@ -82,6 +82,23 @@ def test_an_index_grows_forgets_and_survives_saving(spark, make_docs, tmp_path):
     assert sorted(row.doc_id for row in index.unseen(docs).collect()) == list(range(10))
 
 
+def test_tasks_hold_few_keys_however_large_the_corpus(spark, make_docs, monkeypatch):
+    find_hits = exact_dedup._hits
+
+    def find_hits_among_few(arrivals, stored):
+        if len(arrivals) > 200:
+            raise MemoryError
+        return find_hits(arrivals, stored)
+
+    monkeypatch.setattr(exact_dedup, "_hits", find_hits_among_few)
+    docs = make_docs([f"text {number % 900}" for number in range(1000)])
+    small = replace(DigestIndex.empty(spark, 1), shard_keys=100).insert(docs.where("doc_id >= 950"))
+    grown = small.insert(docs)
+    assert (small.n_shards, grown.n_shards) == (1, 18)
+    assert n_tags(grown) == grown.entries.count() == 900
+    assert grown.unseen(docs).isEmpty()
+
+
 def test_an_unfinished_index_is_not_loaded(spark, tmp_path):
     with pytest.raises(MissingInput):
         DigestIndex.load(spark, str(tmp_path))

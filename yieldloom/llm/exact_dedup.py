@@ -6,6 +6,7 @@ fetched, brought together by digest and compared by content, so neither a filter
 of digests costs a document.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.llm.cuckoo import CuckooFilter
 from yieldloom.operators.joins import Lookup, lookup_join
+from yieldloom.operators.tally import Tally
 from yieldloom.session import materialize, shuffle_partitions
 from yieldloom.sources import files
 
@@ -48,13 +50,15 @@ def sha256(content: Column) -> Column:
 class DigestIndex:
     """The live texts of a corpus: one cuckoo filter per shard of the digests, and one entry per text.
 
-    An index does not change; ``insert`` and ``delete`` return a new one. A task holds the keys of one shard.
+    An index does not change; ``insert`` and ``delete`` return a new one. However large the corpus, a task holds
+    about ``shard_keys`` keys at most: arrivals are probed in as many parts, and the shards multiply as they fill.
     """
 
     n_shards: int
     filters: DataFrame
     entries: DataFrame
     digest: Callable[[Column], Column] = sha256
+    shard_keys: int = 1_000_000
 
     @classmethod
     def empty(cls, spark: SparkSession, n_shards: int | None = None) -> "DigestIndex":
@@ -117,13 +121,19 @@ class DigestIndex:
         return _among(docs, suspects, "left_anti").union(firsts.select("row.*"))
 
     def insert(self, docs: DataFrame) -> "DigestIndex":
-        """The index with the ``unseen`` documents added. A filter that overflows is rebuilt from its stored keys."""
+        """The index with the ``unseen`` documents added.
+
+        A filter that overflows is rebuilt from its stored keys. When the shards are full, all stored keys are
+        dealt anew, to so many shards that they are half full.
+        """
         added = materialize(self._as_entries(self.unseen(docs.select("doc_id", "text"))))
         entries = self.entries.unionByName(added)
+        if (n_needed := math.ceil(entries.count() / self.shard_keys)) > self.n_shards:
+            wider = replace(self, n_shards=2 * n_needed, entries=entries)
+            return replace(wider, filters=materialize(_filters_of(wider._sharded(entries.select(_key())))))
         filters = materialize(self._filters_after(CuckooFilter.insert, added, self.entries))
         overflowed = F.broadcast(filters.where("slots IS NULL").select("shard"))
-        stored_keys = self._sharded(entries.select(_key())).join(overflowed, "shard").distinct()
-        resized = stored_keys.groupBy("shard").applyInArrow(_build_filter, FILTERS_SCHEMA)
+        resized = _filters_of(self._sharded(entries.select(_key())).join(overflowed, "shard"))
         return replace(self, filters=materialize(filters.dropna().unionByName(resized)), entries=entries)
 
     def delete(self, docs: DataFrame) -> "DigestIndex":
@@ -135,14 +145,23 @@ class DigestIndex:
 
     def _probe(self, docs: DataFrame) -> tuple[DataFrame, Lookup, DataFrame]:
         """All ids with their digests; the id hashes of the documents that a filter knows; the entries hit."""
-        digests = materialize(self._as_entries(docs).drop("content"))
-        arrivals = self._sharded(digests.select(_key()).mapInArrow(_at_most_twice, "key long"))
-        hits = Lookup(arrivals.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(_hits, "key long"))
+        counted = Tally(self._as_entries(docs).drop("content"))
+        digests = materialize(counted.rows)
+        hits = Lookup(self._known_keys(digests, counted.result()["n_rows"]))
         suspects, known = (
             hits.join(rows.select("*", _key()), ["key"], "left_semi").drop("key") for rows in (digests, self.entries)
         )
         return digests, Lookup(suspects.select(_id_hash()).distinct()), known
 
+    def _known_keys(self, digests: DataFrame, n_rows: int) -> DataFrame:
+        """The keys that hit a filter. Each part of a shard's arrivals meets its own copy of the stored filter."""
+        n_parts = n_rows // (self.n_shards * self.shard_keys) + 1
+        keys = self._sharded(digests.select(_key()).mapInArrow(_at_most_twice, "key long"))
+        arrivals = keys.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(n_parts)).cast("int"))
+        copies = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
+        together = arrivals.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
+        return together.applyInArrow(_hits, "key long")
+
     def _filters_after(self, change: Callable, changed: DataFrame, others: DataFrame) -> DataFrame:
         """The filters once ``change`` has met the keys that only ``changed`` entries have; null after an overflow."""
 
@@ -218,6 +237,10 @@ def _stored_filter(stored: pa.Table) -> CuckooFilter:
     return CuckooFilter(*stored["slots"].to_pylist())
 
 
+def _filters_of(keys: DataFrame) -> DataFrame:
+    return keys.distinct().groupBy("shard").applyInArrow(_build_filter, FILTERS_SCHEMA)
+
+
 def _build_filter(shard: tuple, keys: pa.Table) -> pa.Table:
     return _filter_row(shard, bytes(CuckooFilter.of(sorted(keys["key"].to_pylist()))))
 
