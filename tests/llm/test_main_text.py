@@ -101,6 +101,15 @@ def test_copies_of_an_article_are_not_taken_for_the_template():
     assert main_text(pages[0], wrapper_of(*pages)) == "Title One story."
 
 
+def test_headings_that_all_articles_share_stay_if_article_text_follows_them():
+    pages = [
+        f"<article><h1>Dish {n}</h1><h2>Needs</h2><ul><li>{n} eggs</ul><table><tr><th>Time<td>{n} h</table>"
+        f"<h3>Method</h3><p>Stir {n} times.</p><h4>See also</h4><ol><li><a href=/>Dish {n + 1}</a></ol></article>"
+        for n in range(5)
+    ]
+    assert main_text(pages[2], wrapper_of(*pages)) == "Dish 2 Needs 2 eggs Time 2 h Method Stir 2 times."
+
+
 def test_a_full_wrapper_stops_growing_and_loses_no_text():
     pages = [f"<article><x-{number}>story {number}</x-{number}></article>" for number in range(MAX_TERMS // 2 + 50)]
     wrapper = wrapper_of(*pages)

@@ -46,6 +46,9 @@ ARTICLE_BONUS = 10
 # Elements that are parts of an article rather than containers of one.
 PROSE_TAGS = HEADING_TAGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split()) | {TEXT, GROUP}
 
+# Elements that name what follows them. They belong to the article even if all of a host's articles have the same.
+LABEL_TAGS = HEADING_TAGS - {"h1"} | frozenset("caption dt th thead".split())
+
 # A term of a page, and the term of its host's wrapper that it matches, or else itself again.
 Match = tuple[Term, Term]
 
@@ -160,12 +163,15 @@ def _article_blocks(root: Match) -> list[int]:
         known = path[-1][1]
         return _prose_chars(known) / known.count * (ARTICLE_BONUS if any(own.role == ARTICLE for own, _ in path) else 1)
 
-    def blocks(match: Match, in_heading: bool = False) -> Iterator[int]:
+    def blocks(match: Match, in_heading: bool = False, in_label: bool = False) -> Iterator[int]:
         own, known = match
         if own.tag != TEXT:
-            for part in parts(match):
-                yield from blocks(part, in_heading or own.tag in HEADING_TAGS)
-        elif not known.is_template_text and (in_heading or not _is_link_list(known)):
+            following = []
+            for part in reversed(parts(match)):
+                is_label = part[0].tag in LABEL_TAGS and bool(following)
+                following = list(blocks(part, in_heading or own.tag in HEADING_TAGS, in_label or is_label))
+                yield from following
+        elif (in_label or not known.is_template_text) and (in_heading or not _is_link_list(known)):
             yield from own.blocks
 
     path = max(containers([root]), key=weight)
