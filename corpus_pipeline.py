@@ -3,6 +3,8 @@
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.llm import queries
@@ -12,7 +14,10 @@ from yieldloom.llm.mixing import mix_sources, tempered_mixture
 from yieldloom.llm.pieces import with_pieces
 from yieldloom.llm.toxicity import drop_toxic
 from yieldloom.llm.unigram import UnigramModel
-from yieldloom.session import store
+from yieldloom.session import scratch_folder
+from yieldloom.sources import files
+
+log = logging.getLogger(__name__)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +54,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in the folder. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in the folder. Each result is written as Parquet and read by the next.
+
+    The results go when the application ends, unless there is an ``output_dir``. A run that was stopped takes up
+    its work there after the last finished stage, so other documents need another folder. Nothing is overwritten:
+    every attempt writes a table of its own, and the note ``<stage>.finished`` names the one that was completed.
+    """
+    folder = output_dir or scratch_folder(spark, "corpus")
     docs = queries.documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        note = f"{folder}/{name}.finished"
+        if not (table := files.read_note(spark, note)):
+            table = files.unique_name(name)
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{table}")
+            files.write_note(spark, note, table)
+        log.info("The result of stage %s is in %s/%s", name, folder, table)
+        docs = spark.read.parquet(f"{folder}/{table}")
     return docs
