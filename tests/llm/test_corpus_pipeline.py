@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from tests.llm.test_jaccard_join import brute_force
 from yieldloom.llm.mixing import tempered_mixture
@@ -46,5 +49,18 @@ def test_odd_rows_pass_through_all_stages(spark, odd_docs, tmp_path):
     assert len({tuple(row.piece_ids) for row in rows}) == len(rows)
 
 
+def test_a_stopped_run_is_taken_up_after_its_last_finished_stage(spark, make_docs, tmp_path, monkeypatch):
+    def run_with(first, second):
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
+
+    make_docs("abcd").write.parquet(str(tmp_path / "documents.parquet"))
+    stopping = "assert_true(doc_id != 2, 'stopped') IS NULL"
+    with pytest.raises(PySparkException, match="stopped"):
+        run_with("doc_id > 0", stopping)
+    assert texts_of(run_with(stopping, "doc_id < 3")) == {1: "b", 2: "c"}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, no_docs, tmp_path):
     assert run_on(spark, tmp_path, no_docs, []) == []
