@@ -20,7 +20,7 @@ from yieldloom.llm.token_files import read_token_files, write_token_files
 from yieldloom.llm.unigram import tokenizer_file
 
 quickly = settings(deadline=None, database=None, derandomize=True, max_examples=300)
-FRAGMENTS = [*"as' \n\t\x1c\0\u00a0é漢😀7.", "Th", "'ll", "  ", "\r\n", "<|endoftext|>"]
+FRAGMENTS = [*"as' \n\t\x1c\0\u00a0éàß×ж\u0301\u2028漢😀7.", "Th", "'ll", "  ", "\r\n", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,11 @@ def test_encoding_by_word_matches_the_library(encoder, library_ids, texts):
     assert encoder(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
+def test_words_end_as_in_the_library_around_every_character_of_up_to_two_bytes(encoder, library_ids):
+    texts = ["a{0} {0}b{0}, {0}'s{0}7 '{0}\n{0}  {0}".format(chr(point)) for point in range(0x800)]
+    assert encoder(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts():
     path, texts = tokenizer_file("word_bpe_49k.json"), ["Some  TEXT, here", ""]
     expected = [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids for text in texts]

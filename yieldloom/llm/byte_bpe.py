@@ -2,6 +2,8 @@
 
 import json
 import string
+from itertools import accumulate, chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +15,23 @@ from yieldloom.llm.unigram import tokenizer_file
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A run of these letters, with or without a space before it, is one word of the byte-level split pattern.
-_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+# The Latin, Greek and Cyrillic letters of one or two bytes. A run of them, with or without a space before it,
+# is one word of the byte-level split pattern.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_IS_TWO_BYTE_LETTER = np.zeros(1 << 16, bool)
+_IS_TWO_BYTE_LETTER[[int.from_bytes(letter.encode()) for letter in _LETTERS if not letter.isascii()]] = True
 
-# The byte-level split pattern always ends a word between an ASCII letter and another kind of ASCII
-# character, and between a visible ASCII character and white space, whatever stands around them.
-_LETTERS = list(string.ascii_letters.encode())
+# The byte-level split pattern always ends a word between a letter and another kind of ASCII character,
+# and between a visible ASCII character and white space, whatever stands around them.
+_ASCII_LETTERS = list(string.ascii_letters.encode())
 _MAY_CUT = np.zeros((256, 256), bool)
-_MAY_CUT[np.ix_(_LETTERS, [byte for byte in range(128) if byte not in _LETTERS])] = True
+_MAY_CUT[np.ix_(_ASCII_LETTERS, [byte for byte in range(128) if byte not in _ASCII_LETTERS])] = True
 _MAY_CUT[np.ix_(range(ord("!"), ord("~") + 1), list(string.whitespace.encode()))] = True
 
+# The character of each byte in a byte-level vocabulary: its own in Latin-1 if that is visible, or else one from 256 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and not chr(byte).isspace() for byte in range(256)])
+_BYTE_SPELLING = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
@@ -57,21 +66,30 @@ class TextEncoder:
         return pa.array(ids, self._lists)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words, offsets = split_segments(texts, _MAY_CUT)
+        words, offsets = split_segments(texts, _MAY_CUT, _with_ascii_endings)
         in_order = self._word_ids(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each segment. The library's splitter is slow, so it gets only the doubtful ones."""
         split, merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
-        as_bytes = {ord(character): split(character)[0][0] for character in " " + _LATIN_LETTERS}
-        is_one_word = pc.match_substring_regex(words, rf"\A ?[{_LATIN_LETTERS}]+\z")
-        spelt = []
-        for word, is_whole in zip(np.asarray(words), np.asarray(is_one_word).tolist()):
-            spelt += [word.translate(as_bytes)] if is_whole else [part for part, _ in split(word)]
-        ids = np.array([token.id for word in spelt for token in merge(word)], self.id_type)
-        # A token of this kind has one character per byte, which tells where each segment's ids end.
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._id_bytes[ids]), unpack(words)[1]), ids)
+        data, offsets = unpack(words)
+        # The library spells every byte as one character, so offsets hold for the spelling and the tokens too.
+        spelt, cuts = _BYTE_SPELLING.take(data).tobytes().decode("utf-16-le"), offsets.tolist()
+        is_doubtful = ~np.asarray(pc.match_substring_regex(words, rf"\A ?[{_LETTERS}]+\z"))
+        for start, word in zip(offsets[:-1][is_doubtful].tolist(), words.filter(is_doubtful).to_pylist()):
+            cuts += (start + end for end in accumulate(len(part) for part, _ in split(word)[:-1]))
+        tokens = chain.from_iterable(merge(spelt[start:end]) for start, end in pairwise(sorted(cuts)))
+        ids = np.fromiter(map(attrgetter("id"), tokens), self.id_type)
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._id_bytes[ids]), offsets), ids)
+
+
+def _with_ascii_endings(data: np.ndarray) -> np.ndarray:
+    """The bytes with an ASCII letter at the end of each two-byte letter, so that a word can end there too."""
+    firsts, seen = np.flatnonzero(data[:-1] >= 0xC0), data.copy()
+    pairs = data[firsts].astype(np.uint16) << 8 | data[firsts + 1]
+    seen[firsts[_IS_TWO_BYTE_LETTER.take(pairs)] + 1] = ord("a")
+    return seen
 
 
 def _is_plain_byte_level(layout: dict) -> bool:

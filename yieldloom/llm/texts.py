@@ -93,15 +93,17 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.values, lists.offsets.to_numpy().astype(np.int64)
 
 
-def split_segments(texts: pa.Array, may_cut: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut between the bytes ``a`` and ``b`` wherever ``may_cut[a, b]``.
+def split_segments(
+    texts: pa.Array, may_cut: np.ndarray, read_as: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut between two bytes that ``read_as`` turns into ``a`` and ``b`` wherever ``may_cut[a, b]``.
 
     Gives all segments, coded by a dictionary of the distinct ones, and each text's offset among them.
     """
     data, offsets = unpack(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut, seen = np.zeros(len(data) + 1, bool), read_as(data)
     for first in range(0, len(data), SLICE_BYTES):
-        part = data[first : first + SLICE_BYTES + 1].astype(np.uint16)
+        part = seen[first : first + SLICE_BYTES + 1].astype(np.uint16)
         is_cut[first + 1 : first + len(part)] = may_cut.take(part[:-1] << 8 | part[1:])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
