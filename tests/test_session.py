@@ -1,5 +1,6 @@
 """Where intermediate results go."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -26,6 +27,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 
 def test_a_single_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
+    at_exit = ExitStack()
+    monkeypatch.setattr("atexit.register", at_exit.callback)
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     session, chosen = stand_in("local[2]", {})
     assert [shared_folder(session)] == chosen == [str(path) for path in tmp_path.iterdir()]
+    at_exit.close()
+    assert not list(tmp_path.iterdir())
