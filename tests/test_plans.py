@@ -58,6 +58,11 @@ def test_the_scan_reads_only_the_columns_in_use_and_parses_them_once(study):
     assert row_filter.startswith("Filter") and row_filter.count("try_cast") == 1 and "trim" not in row_filter
 
 
+def test_every_grain_of_the_panel_reads_only_the_measures_in_use(spark, awkward_dir):
+    plan = plan_text(Study(spark, awkward_dir).panel().select("grain", "rain"))
+    assert plan.count("FileScan") == 3 and not re.search("ExistingRDD|tmax", plan)
+
+
 def test_one_grain_of_the_tabular_table_reads_only_its_own_partition_and_columns(spark, awkward_dir):
     plan = plan_text(Study(spark, awkward_dir).tabular_table().where(f"grain = '{SEASON}'").select("ndvi"))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line)

@@ -1,6 +1,6 @@
 """Min-max scaling of feature columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,27 +18,32 @@ def minmax_scale(df: DataFrame, columns: Sequence[str], fit_where: Column | None
     end up outside 0 to 1. A constant column gives 0, and nothing to fit on gives null.
     ``df`` is read twice, once now for the extremes of each column, so pass a stored table.
     """
-    grain = "'all'"
     fitted_on = df if fit_where is None else df.where(fit_where)
-    cells = fitted_on.selectExpr(f"{grain} AS grain", f"posexplode(array({', '.join(map(_filled, columns))}))")
-    extremes = sorted(cells.groupBy("grain", "pos").agg(F.min("col"), F.max("col")).collect())
-    return _with_scaled(df, columns, grain, extremes)
+    found = fitted_on.agg(_extremes(map(_filled, columns))).first()[0]
+    return _with_scaled(df, columns, "'all'", [("all", place) for place in range(len(columns))], found)
 
 
-def store_and_scale(df: DataFrame, columns: Sequence[str], purpose: str, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Like ``minmax_scale`` within each grain, for a table that is not stored yet.
+def store_and_scale(
+    df: DataFrame, columns: Sequence[str], purpose: str, grains: Sequence[str] = GRAINS, fit_where: str = "true"
+) -> DataFrame:
+    """Like ``minmax_scale`` within each grain, for a table that is not stored yet. ``fit_where`` is SQL.
 
     It is stored in a folder per grain, and the extremes are gathered while it is written.
     """
     cells = [(grain, place) for grain in grains for place in range(len(columns))]
-    values = (f"if(grain = '{grain}', {_filled(columns[place])}, NULL)" for grain, place in cells)
-    watched = Tally(df, extremes=F.expr(f"array({', '.join(f'min({value}), max({value})' for value in values)})"))
-    stored, found = store(watched.rows, purpose, "grain"), list(watched.result()["extremes"])
-    extremes = [(*cell, low, high) for cell, low, high in zip(cells, found[::2], found[1::2]) if low is not None]
-    return _with_scaled(stored, columns, "grain", extremes)
+    values = (f"if(grain = '{grain}' AND ({fit_where}), {_filled(columns[place])}, NULL)" for grain, place in cells)
+    watched = Tally(df, extremes=_extremes(values))
+    stored = store(watched.rows, purpose, "grain")
+    return _with_scaled(stored, columns, "grain", cells, list(watched.result()["extremes"]))
+
 
+def _extremes(values: Iterable[str]) -> Column:
+    """Aggregate: the least and the greatest of each of these SQL values in turn."""
+    return F.expr(f"array({', '.join(f'min({value}), max({value})' for value in values)})")
 
-def _with_scaled(df: DataFrame, columns: Sequence[str], grain: str, extremes: Sequence[tuple]) -> DataFrame:
+
+def _with_scaled(df: DataFrame, columns: Sequence[str], grain: str, cells: list[tuple], found: list) -> DataFrame:
+    extremes = [(*cell, low, high) for cell, low, high in zip(cells, found[::2], found[1::2]) if low is not None]
     if not extremes:
         return df.withColumns({name: F.lit(None).cast("double") for name in columns})
     cases = dict.fromkeys(columns, "")

@@ -14,7 +14,7 @@ from yieldloom.functions.seasons import season_first_day, season_label, season_s
 from yieldloom.operators.columns import present_columns, union_all
 from yieldloom.operators.partitioning import spread_if_small
 from yieldloom.plans.prepare import HARVEST_KEY, named_readings, newest_harvests, on_real_days
-from yieldloom.session import materialize
+from yieldloom.session import store
 from yieldloom.settings import DAILY, GRAINS, MONTHLY, SEASON
 from yieldloom.sources.schemas import HARVEST_FIGURES, MEASURES, doubles
 
@@ -143,7 +143,7 @@ def panel(daily: DataFrame, measures: Sequence[str] = ROLLED_UP, grains: Sequenc
     """
     days = daily.drop(*(name for name in ROLLED_UP if name not in measures))
     if len(grains) > 1:
-        days = materialize(days)
+        days = store(days, "days")
     return union_all(
         narrow_master(days, grain).drop("obs_date", *MONTH).select(F.lit(grain).alias("grain"), "*")
         for grain in grains

@@ -95,10 +95,10 @@ def sample_per_grain(training: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def scaled_model_features(stored_features: DataFrame, fit_where: Column | None = None) -> DataFrame:
-    """A stored feature table with its model features scaled."""
-    names = present_columns(stored_features, features.MODEL_FEATURES)
-    return minmax_scale(stored_features, names, fit_where=fit_where)
+def scaled_model_features(rows: DataFrame, grain: str, fit_where: str = "true") -> DataFrame:
+    """A grain's feature table, computed once, with its model features scaled by the rows that meet ``fit_where``."""
+    names = present_columns(rows, features.MODEL_FEATURES)
+    return store_and_scale(rows.withColumn("grain", F.lit(grain)), names, "features", [grain], fit_where).drop("grain")
 
 
 def season_targets(master: DataFrame, grain: str, settings: Settings) -> DataFrame:
@@ -109,7 +109,8 @@ def season_targets(master: DataFrame, grain: str, settings: Settings) -> DataFra
 
 def season_sequences(stored_features: DataFrame, grain: str, settings: Settings) -> DataFrame:
     """Each municipality-season as a padded sequence of scaled ``vectors``, with its ``season_targets``."""
-    return padded_sequences(scaled_model_features(stored_features), grain, settings)
+    scaled = minmax_scale(stored_features, present_columns(stored_features, features.MODEL_FEATURES))
+    return padded_sequences(scaled, grain, settings)
 
 
 def padded_sequences(scaled: DataFrame, grain: str, settings: Settings) -> DataFrame:

@@ -9,7 +9,7 @@ from yieldloom.jobs import tables
 from yieldloom.operators.tally import Tally
 from yieldloom.plans import features, seasonal, water
 from yieldloom.plans.master import PANEL_KEY
-from yieldloom.session import materialize
+from yieldloom.session import store
 from yieldloom.settings import DAILY, MONTHLY, SEASON
 from yieldloom.sources.schemas import SOWING_REPORTS
 from yieldloom.study import Study
@@ -88,6 +88,6 @@ def water_reserve_join(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = Study(spark, source_dir).daily_with_reserves()
     days = joined.select("municipality", "obs_date", "season", *water.RESERVE_FEATURES)
     attached = Tally(days, mean=F.avg("prev_reserve"))
-    stored = materialize(attached.rows)
+    stored = store(attached.rows, "days")
     log.info("Mean water reserve attached to %(n_rows)d days: %(mean)s mm", attached.result())
     return stored

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from yieldloom.operators import codes
 from yieldloom.operators.columns import present_columns, union_all
-from yieldloom.operators.scaling import store_and_scale
 from yieldloom.plans import features, master, model_inputs
 from yieldloom.plans.master import PANEL_KEY
-from yieldloom.session import in_parallel, materialize
-from yieldloom.settings import GRAINS, MONTHLY
+from yieldloom.session import in_parallel, store
+from yieldloom.settings import DAILY, GRAINS, MONTHLY
 from yieldloom.study import Study
 
 
@@ -46,8 +45,8 @@ def training_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 def minmax_scale(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily model features between 0 and 1, fitted on all rows."""
     daily = features.model_features(Study(spark, source_dir).daily())
-    stored = materialize(daily.select("municipality", "obs_date", "season_start", *features.MODEL_FEATURES))
-    return model_inputs.scaled_model_features(stored)
+    rows = daily.select("municipality", "obs_date", "season_start", *features.MODEL_FEATURES)
+    return model_inputs.scaled_model_features(rows, DAILY)
 
 
 def minmax_scale_train_only(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,18 +54,17 @@ def minmax_scale_train_only(spark: SparkSession, source_dir: str) -> DataFrame:
     study = Study(spark, source_dir)
     monthly = features.model_features(master.master(study.daily(), MONTHLY))
     identity = ["municipality", *master.MONTH, "soil", model_inputs.is_test(study.settings).alias("is_test")]
-    stored = materialize(monthly.select(*identity, *present_columns(monthly, features.MODEL_FEATURES)))
-    return model_inputs.scaled_model_features(stored, fit_where=~stored["is_test"])
+    rows = monthly.select(*identity, *present_columns(monthly, features.MODEL_FEATURES))
+    return model_inputs.scaled_model_features(rows, MONTHLY, fit_where="NOT is_test")
 
 
 def padded_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each municipality-season as a fixed-length sequence of scaled vectors, at every grain."""
     study = Study(spark, source_dir)
-    daily = materialize(study.daily())
+    daily = store(study.daily(), "days")
 
     def sequences(grain: str) -> DataFrame:
-        rows = features.model_features(master.master(daily, grain)).withColumn("grain", F.lit(grain))
-        scaled = store_and_scale(rows, present_columns(rows, features.MODEL_FEATURES), "features", [grain])
+        scaled = model_inputs.scaled_model_features(features.model_features(master.master(daily, grain)), grain)
         return model_inputs.padded_sequences(scaled, grain, study.settings)
 
     every_grain = union_all(in_parallel(spark, sequences, GRAINS))
@@ -76,7 +74,7 @@ def padded_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def season_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yield and static attributes of each sequence, from its first row."""
     study = Study(spark, source_dir)
-    days = materialize(study.daily().drop(*master.ROLLED_UP))
+    days = store(study.daily().drop(*master.ROLLED_UP), "days")
     return union_all(model_inputs.season_targets(master.master(days, grain), grain, study.settings) for grain in GRAINS)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.jobs import reports, tables
 from yieldloom.plans import features, master, quality, seasonal
-from yieldloom.session import materialize
+from yieldloom.session import store
 from yieldloom.settings import DAILY, GRAINS, MONTHLY, SEASON
 from yieldloom.sources import schemas
 from yieldloom.study import Study
@@ -12,7 +12,7 @@ from yieldloom.study import Study
 
 def missing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of missing values in each column of the master tables, worst first."""
-    daily = materialize(Study(spark, source_dir).daily())
+    daily = store(Study(spark, source_dir).daily(), "days")
     rollups = {grain: master.narrow_master(daily, grain) for grain in (MONTHLY, SEASON)}
     return quality.missing_values({DAILY: daily, **rollups})
 
@@ -47,7 +47,7 @@ def source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which model features each grain has, and how well they are filled."""
-    daily = materialize(Study(spark, source_dir).daily())
+    daily = store(Study(spark, source_dir).daily(), "days")
     by_grain = {grain: features.model_features(master.master(daily, grain)) for grain in GRAINS}
     return quality.feature_availability(by_grain)
 
