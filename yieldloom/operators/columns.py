@@ -32,6 +32,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
 
 
+def packed(names: Iterable[str]) -> Column:
+    """These columns as one struct, whatever signs their names hold."""
+    return F.struct(*(f"`{name.replace('`', '``')}`" for name in names))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name."""
     return reduce(DataFrame.unionByName, tables)
