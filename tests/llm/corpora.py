@@ -4,10 +4,10 @@ import random
 
 DOCS_SCHEMA = "doc_id long, text string, source string"
 
-# Names that the operators use for their own working columns and results.
+# Names that the operators use for their own working columns and results, and one that reads as a nested field.
 CLASHING_NAMES = (
     "row score features prediction probability label fold digest content key id_hash rank lane draw range block "
-    "turn offset count node other path size sketch host wrapper ids n_tokens piece_ids fingerprint selected"
+    "turn offset count node other path size sketch host wrapper ids n_tokens piece_ids fingerprint selected row.text"
 ).split()
 
 INSULTS = ("nincompoop", "blockhead", "dunderpate", "ninnyhammer")

@@ -31,6 +31,7 @@ from yieldloom.llm.wrappers import (
     generalise,
     loads,
 )
+from yieldloom.operators.columns import packed
 from yieldloom.operators.joins import lookup_join
 
 WRAPPERS_SCHEMA = "host string, wrapper string, expression string"
@@ -70,8 +71,7 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame | None = None, name: st
     ``html``, or a page without an article, gives an empty text. ``wrappers`` default to those of these pages.
     A page without a host or a wrapper, and any part of a page that the wrapper lacks, is judged by itself.
     """
-    kept = pages.drop(name).columns
-    row = F.struct(*(pages[pages.columns.index(column)] for column in kept)).alias("row")
+    row = packed(pages.drop(name).columns).alias("row")
     wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
 
     @F.arrow_udf("string")

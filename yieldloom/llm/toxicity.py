@@ -26,6 +26,7 @@ from yieldloom.llm.lexicon import (
     word_terms,
 )
 from yieldloom.llm.texts import map_texts, split_words
+from yieldloom.operators.columns import packed
 from yieldloom.session import materialize
 
 THRESHOLD = 0.5
@@ -191,7 +192,7 @@ def _with_raw_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame
 
 def _scored(docs: DataFrame, kept: list[str], model: ToxicityModel) -> DataFrame:
     """A ``score`` beside a ``row`` that holds the kept columns, out of the way of those that the models add."""
-    row = F.struct(*(docs[docs.columns.index(name)] for name in kept)).alias("row")
+    row = packed(kept).alias("row")
     if model.trees is None:
         return docs.select(row, F.lit(model.toxic_share).alias("score"))
     return model.calibration.transform(_with_raw_score(model.trees, docs.select(row, _features(model.lexicon))))
