@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.test_jaccard_join import brute_force
-from yieldloom.llm.mixing import tempered_mixture
 from yieldloom.llm.pieces import with_decoded_text
+from yieldloom.llm.queries import corpus_mixture
 from yieldloom.session import store
 
 
@@ -36,7 +36,7 @@ def test_every_stage_takes_effect(spark, corpus_dir, unigram_model):
     assert set(distinct) == set({" ".join(civil[key].split()): key for key in sorted(civil, reverse=True)}.values())
     assert set(unlike) == {class_id for _, class_id, _ in brute_force(distinct)}
 
-    mixture, sizes = tempered_mixture(results[3]), dict(results[4].groupBy("source").count().collect())
+    mixture, sizes = corpus_mixture(results[3]), dict(results[4].groupBy("source").count().collect())
     for source, part in zip(mixture.weights, mixture.parts):
         assert abs(sizes[source] - len(mixed) * part / sum(mixture.parts)) < 2 * mixture.block_rows
     assert texts_of(with_decoded_text(results[-1], unigram_model)) == mixed

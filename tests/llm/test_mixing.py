@@ -77,6 +77,14 @@ def test_tempering_evens_sources_out_and_pools_the_smallest(spark):
     assert (list(mixture.weights), mixture.parts) == (["a", "b"], [3, 1, 1])
 
 
+@pytest.mark.parametrize("small", [{None: 1}, {"c": 300, "d": 40, "e": 2}])
+def test_small_sources_do_not_cut_the_mixture_short(spark, small):
+    docs = docs_of(spark, {"a": 40_000, "b": 20_000, **small})
+    kept = Counter(row.source for row in mix_sources(docs, queries.corpus_mixture(docs)).select("source").collect())
+    assert kept.total() >= 0.99 * queries.MIN_MIXED_SHARE * docs.count()
+    assert kept["b"] / 20_000 > 1.1 * kept["a"] / 40_000
+
+
 @pytest.mark.parametrize("weights", [{"a": -1, "b": 2}, {"a": 1, "b": 20_000}])
 def test_impossible_weights_are_refused(weights):
     with pytest.raises(ValueError):

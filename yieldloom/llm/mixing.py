@@ -60,21 +60,23 @@ class Mixture:
         return F.coalesce(found, unnamed).cast("int")
 
 
-def tempered_mixture(docs: DataFrame, exponent: float = 0.7, max_sources: int = 200) -> Mixture:
-    """Weights in proportion to a power of each source's number of documents, which evens the sources out.
+def tempered_mixture(docs: DataFrame, exponent: float = 0.7, max_sources: int = 200, min_kept: float = 0.1) -> Mixture:
+    """Weights in proportion to a power, from 0 to 1, of each source's number of documents, which evens them out.
 
-    The ``max_sources`` largest get weights of their own, and the rest count as one source. The weights are
-    rounded to parts of about ``TEMPERED_PERIOD``, and none is rounded to 0.
+    A mixture ends with its first source, so none is lifted so far that it would run out before about ``min_kept``
+    of all documents are placed. The weights are rounded to parts of about ``TEMPERED_PERIOD``. Sources beyond the
+    ``max_sources`` largest or too small for a part count as one, which takes in the next smallest if it is too.
     """
+    if not (0 <= exponent <= 1 and 0 < min_kept <= 1):
+        raise ValueError("The exponent must be from 0 to 1, and the share to keep above 0 and 1 at most")
     sizes = docs.select(F.col("source").cast("string")).groupBy("source").count()
     largest = dict(sizes.orderBy(F.desc("count"), "source").limit(max_sources).collect())
-    n_others = docs.count() - sum(largest.values()) if len(largest) == max_sources else 0
-    total = sum(n_rows**exponent for n_rows in (*largest.values(), n_others) if n_rows)
-
-    def parts(n_rows: int) -> int:
-        return n_rows and max(1, round(TEMPERED_PERIOD * n_rows**exponent / total))
-
-    return Mixture({source: parts(n_rows) for source, n_rows in largest.items()}, parts(n_others))
+    n_rows = docs.count() if len(largest) == max_sources else sum(largest.values())
+    n_others, part_rows = n_rows - sum(largest.values()), n_rows / TEMPERED_PERIOD
+    while largest and (0 < n_others < part_rows or min(largest.values()) < part_rows):
+        n_others += largest.popitem()[1]
+    parts = _tempered_parts([*largest.values(), n_others], exponent, min_kept)
+    return Mixture({source: parts[size] for source, size in largest.items()}, parts[n_others])
 
 
 def with_schedule(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -118,6 +120,17 @@ def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.posexplode(order).alias("offset", "lane")).withColumn("turn", turn)
 
 
+def _tempered_parts(sizes: list[int], exponent: float, min_kept: float) -> dict[int, int]:
+    """The parts for a source of each size. What a small one cannot fill is shared among the larger ones."""
+    ascending, parts, unassigned = sorted(filter(None, sizes)), {0: 0}, TEMPERED_PERIOD
+    for place, size in enumerate(ascending):
+        wanted = unassigned * size**exponent / sum(larger**exponent for larger in ascending[place:])
+        granted = min(wanted, math.floor(TEMPERED_PERIOD * size / (min_kept * sum(sizes))))
+        parts[size] = max(1, round(granted))
+        unassigned -= granted
+    return parts
+
+
 def _scheduled(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The ``SCHEDULE_COLUMNS`` beside a ``row`` that holds the given columns."""
     draw = F.xxhash64("doc_id", F.lit(mixture.seed))

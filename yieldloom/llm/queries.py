@@ -15,7 +15,7 @@ from yieldloom.llm.exact_dedup import exact_duplicates
 from yieldloom.llm.jaccard_join import jaccard_join
 from yieldloom.llm.labels import is_held_out
 from yieldloom.llm.main_text import with_main_text
-from yieldloom.llm.mixing import tempered_mixture, with_schedule
+from yieldloom.llm.mixing import Mixture, tempered_mixture, with_schedule
 from yieldloom.llm.pieces import with_pieces
 from yieldloom.llm.token_counts import with_token_count
 from yieldloom.llm.token_files import read_token_files, write_token_files
@@ -28,6 +28,9 @@ from yieldloom.sources.raw import RawTables
 TOXICITY_HOLD_OUT = (5, 0)
 QUALITY_HOLD_OUT = (4, 2)
 
+# The sources are evened out only as far as leaves this share of the documents in the mixture.
+MIN_MIXED_SHARE = 0.75
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of the corpus."""
@@ -73,10 +76,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return with_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def corpus_mixture(docs: DataFrame) -> Mixture:
+    """The target weights of these documents' sources."""
+    return tempered_mixture(docs, min_kept=MIN_MIXED_SHARE)
+
+
 def source_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a mixture that evens the sources out."""
     docs = RawTables(spark, folder).as_delivered("documents").select("doc_id", "source")
-    return with_schedule(docs, tempered_mixture(docs))
+    return with_schedule(docs, corpus_mixture(docs))
 
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
