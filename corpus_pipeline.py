@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldloom.llm import queries
 from yieldloom.llm.exact_dedup import drop_exact_duplicates
 from yieldloom.llm.jaccard_join import drop_near_duplicates
-from yieldloom.llm.mixing import mix_sources, tempered_mixture
+from yieldloom.llm.mixing import mix_sources
 from yieldloom.llm.pieces import with_pieces
 from yieldloom.llm.toxicity import drop_toxic
 from yieldloom.llm.unigram import UnigramModel
@@ -37,7 +37,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources at weights that even them out, leaving out the surplus of the larger ones."""
-    return mix_sources(docs, tempered_mixture(docs))
+    return mix_sources(docs, queries.corpus_mixture(docs))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
