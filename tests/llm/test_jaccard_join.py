@@ -11,7 +11,7 @@ from yieldloom.llm import chosen_path, queries
 from yieldloom.llm.block_filter import partner_blocks
 from yieldloom.llm.chosen_path import JoinSettings, miss_chance
 from yieldloom.llm.components import connected_components, lowest_connected
-from yieldloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from yieldloom.llm.jaccard_join import _compare_blocks, drop_near_duplicates, jaccard_join, near_duplicate_classes
 
 
 def lowest_reachable(partners):
@@ -99,6 +99,28 @@ def test_close_copies_that_fill_many_blocks_are_counted_without_comparing_them(m
     assert found == [(doc_id, 0, 599) if doc_id < 600 else (doc_id, doc_id, 0) for doc_id in range(1800)]
 
 
+def test_classes_alone_match_brute_force_in_crowded_clusters(make_docs):
+    texts, settings = crowded_corpus(), JoinSettings(block_sets=12, unfiltered_blocks=1)
+    found = sorted(map(tuple, near_duplicate_classes(make_docs(texts), settings).collect()))
+    assert found == [(doc_id, class_id) for doc_id, class_id, _ in brute_force(dict(enumerate(texts)))]
+
+
+def test_dropping_loose_copies_compares_each_in_a_few_blocks_only(spark, make_docs, monkeypatch):
+    draw = random.Random(3)
+    original, endings = prose(draw, 200), [prose(draw, 13) for _ in range(5)]
+    texts = [f"{edited(draw, original, 1)} {draw.choice(endings)}" for _ in range(1500)]
+    n_compared = spark.sparkContext.accumulator(0)
+
+    def counting(threshold, tile):
+        n_compared.add(len(tile))
+        return _compare_blocks(threshold, tile)
+
+    monkeypatch.setattr("yieldloom.llm.jaccard_join._compare_blocks", counting)
+    kept = drop_near_duplicates(make_docs(texts), JoinSettings(block_sets=50))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert len(texts) <= n_compared.value <= 4 * len(texts)
+
+
 def test_another_threshold_and_shingle_size(make_docs):
     draw = random.Random(6)
     texts = [edited(draw, text, n_edits) for text in (prose(draw, 60) for _ in range(20)) for n_edits in (0, 5, 12)]

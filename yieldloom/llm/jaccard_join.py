@@ -7,6 +7,9 @@ counted twice. Pairs exist only inside a task: what leaves it is one row per nod
 A large cluster first gets a centre. Its core, the sets within half the allowed distance of that centre, are all
 linked by the triangle inequality. They are counted instead of compared, so close copies cost linear work.
 The other sets of a very large cluster meet only the blocks with which they share one of their rarer shingles.
+
+Where only classes are wanted, sets that are known to be connected need not meet. The core of a very large cluster
+is then its largest class as found within single blocks, so looser copies cost linear work too.
 """
 
 from functools import partial
@@ -27,6 +30,9 @@ from yieldloom.session import materialize
 # The centre of a cluster holds the shingles of the majority of about this many of its sets.
 CENTRE_VOTERS = 32
 
+# A crowded cluster is dealt into blocks this often to find its largest class. A later deal joins an earlier's blocks.
+DEALS = 2
+
 
 def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
@@ -36,6 +42,26 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     Empty and null texts are copies of each other. Rows without an id are left out. Rows that share an id are
     one document, which always takes the same one of their texts. Other columns are ignored.
     """
+    return _join(docs, settings, count_links=True)
+
+
+def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` of ``jaccard_join``, without the comparisons that only counting needs."""
+    return _join(docs, settings, count_links=False).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Keep the document with the smallest id of each class of ``jaccard_join``, with its columns unchanged.
+
+    Rows that share an id share its fate, and rows without an id stay.
+    """
+    surplus = near_duplicate_classes(docs, settings).where("doc_id != class_id").select("doc_id")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
+    return lookup_join(rows, surplus, ["doc_id"], "left_anti").select("row.*")
+
+
+def _join(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """Unless links are counted, ``n_links`` only tells by being above 0 that there are some."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sketch = map_texts(partial(sketches, settings.shingle_words, settings.seed), SKETCH_SCHEMA)
     sketched = materialize(
@@ -53,7 +79,10 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     )
     nodes = sets.drop("signature")
     members = nodes.join(connected_components(candidate_links(sets, settings)), "node")
-    compared = materialize(_compare_clusters(_with_shingles(members, texts, settings), settings))
+    clusters = _with_cores(_with_shingles(members, texts, settings), settings)
+    if not count_links:
+        clusters = _with_connected_cores(clusters, settings)
+    compared = materialize(_compare_clusters(clusters, settings))
     linked = (
         nodes.join(compared.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .where("copies > 1 OR n_links > 0")
@@ -65,16 +94,6 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep the document with the smallest id of each class of ``jaccard_join``, with its columns unchanged.
-
-    Rows that share an id share its fate, and rows without an id stay.
-    """
-    surplus = jaccard_join(docs, settings).where("doc_id != class_id").select("doc_id")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
-    return lookup_join(rows, surplus, ["doc_id"], "left_anti").select("row.*")
-
-
 def _with_shingles(members: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """The members of all clusters with their whole sets, stored."""
     whole_set = map_texts(partial(whole_sets, settings.shingle_words), "digest binary, shingles array<long>")
@@ -92,6 +111,10 @@ def _n_blocks(settings: JoinSettings, is_counted: Column) -> Column:
     return F.ceil(F.greatest(n_sets / settings.block_sets, n_shingles / settings.block_shingles))
 
 
+def _is_crowded(settings: JoinSettings) -> Column:
+    return F.col("fringe_blocks") > max(settings.unfiltered_blocks, 1)
+
+
 def _with_cores(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Mark the sets ``in_core`` of the clusters that take more than one block. Any centre gives exact results."""
     sizes = sets.groupBy("component").agg(F.count("*").alias("size"), _n_blocks(settings, F.lit(True)).alias("blocks"))
@@ -112,13 +135,43 @@ def _with_cores(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return materialize(marked.drop("centre"))
 
 
+def _with_connected_cores(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Give each crowded cluster another core: the largest class that shows within blocks of random sets.
+
+    Its sets are connected, though not all linked. Those that the blocks miss stay in the fringe, and so meet all.
+    """
+    sizes = sets.groupBy("component").agg(
+        _n_blocks(settings, ~F.col("in_core")).alias("fringe_blocks"), _n_blocks(settings, F.lit(True)).alias("blocks")
+    )
+    crowded = sizes.where(_is_crowded(settings)).select("component", "blocks")
+    if crowded.isEmpty():
+        return sets
+    sized = lookup_join(sets, crowded, ["component"])
+    members = sized.where("blocks IS NOT NULL")
+    block = F.expr("deal * blocks + pmod(xxhash64(node, deal), blocks)")
+    dealt = members.withColumn("deal", F.explode(F.lit(list(range(DEALS)))))
+    links = _compare_with_partners(dealt.withColumns({"block": block, "partner": block}), settings)
+    classes = connected_components(links).withColumnRenamed("component", "class_id")
+    largest = (
+        members.select("node", "component")
+        .join(classes, "node")
+        .groupBy("component", "class_id")
+        .count()
+        .groupBy("component")
+        .agg(F.max_by("class_id", F.struct("count", "class_id")).alias("class_id"))
+    )
+    cores = lookup_join(classes, largest.select("class_id"), ["class_id"], "left_semi")
+    in_core = F.expr("if(blocks IS NULL, in_core, class_id IS NOT NULL)")
+    return materialize(lookup_join(sized, cores, ["node"]).withColumn("in_core", in_core).drop("blocks", "class_id"))
+
+
 def _compare_clusters(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows of a ``node``, an ``other`` that it is connected with, and some of its ``n_links``.
 
     A cluster's fringe takes its first blocks and its core the rest. Every pair of blocks that is not wholly
     in the core is compared once, less the sets that can have no link there.
     """
-    sets, in_core = _with_cores(sets, settings), F.col("in_core")
+    in_core = F.col("in_core")
     layouts = sets.groupBy("component").agg(
         _n_blocks(settings, ~in_core).alias("fringe_blocks"),
         _n_blocks(settings, in_core).alias("core_blocks"),
@@ -133,21 +186,18 @@ def _compare_clusters(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         .fillna({"fringe_blocks": 1, "core_blocks": 0})
         .selectExpr("*", f"{block} AS block", f"{n_partners} AS n_partners")
     )
-    compared = (
+    paired = (
         _with_partners(placed.where("fringe_blocks > 0"), large.rows, settings)
         .withColumn("partner", F.explode("partners"))
         .where("partner < n_partners")
-        .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
-        .select("component", "first", "second", "block", "node", "copies", "shingles")
-        .groupBy("component", "first", "second")
-        .applyInArrow(lambda tile: _compare_blocks(settings.threshold, tile), "node long, other long, n_links long")
     )
-    return compared.union(placed.where(in_core).selectExpr("node", "other", "core_copies - copies"))
+    cores = placed.where(in_core).selectExpr("node", "other", "core_copies - copies")
+    return _compare_with_partners(paired, settings).union(cores)
 
 
 def _with_partners(placed: DataFrame, layouts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Add the blocks that each set is to meet. Filtering them changes the work, and never the result."""
-    is_crowded = F.col("fringe_blocks") > max(settings.unfiltered_blocks, 1)
+    is_crowded = _is_crowded(settings)
     unfiltered = placed.where(~is_crowded).withColumn("partners", F.expr("sequence(0, n_partners - 1)"))
     if layouts.where(is_crowded).isEmpty():
         return unfiltered
@@ -155,6 +205,16 @@ def _with_partners(placed: DataFrame, layouts: DataFrame, settings: JoinSettings
     return unfiltered.unionByName(crowded.join(partner_blocks(crowded, settings.threshold), "node"))
 
 
+def _compare_with_partners(paired: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Compare each set with those of its ``partner`` block, which may be its own."""
+    return (
+        paired.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
+        .select("component", "first", "second", "block", "node", "copies", "shingles")
+        .groupBy("component", "first", "second")
+        .applyInArrow(lambda tile: _compare_blocks(settings.threshold, tile), "node long, other long, n_links long")
+    )
+
+
 def _compare_blocks(threshold: float, tile: pa.Table) -> pa.Table:
     """For each node with links in this pair of blocks: the lowest node it is connected with, and its partners."""
     tile = tile.sort_by("node")
