@@ -171,6 +171,12 @@ def test_components_of_chains_and_hubs(spark):
     assert lowest_connected(300, *np.array(links).T).tolist() == [expected.get(node, node) for node in range(300)]
 
 
+def test_many_passes_do_not_inflate_the_size_estimate(spark):
+    found = connected_components(spark.range(100).selectExpr("id AS node", "id + 1 AS other"))
+    assert found.groupBy("component").count().collect() == [(0, 101)]
+    assert "KiB" in found._jdf.queryExecution().optimizedPlan().stats().simpleString()
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = joined(odd_docs)
     assert [row[0] for row in found] == sorted({row.doc_id for row in odd_docs.collect()} - {None})

@@ -22,7 +22,7 @@ from yieldloom.llm.shingles import SIGNATURE_TOKENS, TOKEN
 from yieldloom.llm.texts import offsets_of, owners, unpack
 from yieldloom.operators.joins import Lookup
 from yieldloom.operators.tally import Tally
-from yieldloom.session import materialize
+from yieldloom.session import store
 
 # Buckets are split this often between two shuffles. The first runs are planned for this many splits in all.
 SPLITS_PER_SHUFFLE = 3
@@ -121,7 +121,7 @@ def _explore(sets: DataFrame, runs: range, settings: JoinSettings) -> tuple[list
             .select("path", "run", "size", "other", fate.alias("fate"))
         )
         buckets = Tally(sizes, going_on=F.collect_set(F.when(F.col("fate") == "split", F.col("run"))))
-        placed = materialize(Lookup(buckets.rows).join(frontier.select("path", "node"), ["path"], "inner"))
+        placed = store(Lookup(buckets.rows).join(frontier.select("path", "node"), ["path"], "inner"), "buckets")
         placements.append(placed)
         going_on = buckets.result()["going_on"]
         if not going_on:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.operators.joins import Lookup
 from yieldloom.operators.tally import Tally
-from yieldloom.session import materialize
+from yieldloom.session import store
 
 
 def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -28,9 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links point from higher to lower nodes. Each pass ties a node's other parents to its lowest one, and
     moves every link up to that parent's own lowest parent, until only stars are left (after Kiveris et al.,
     2014). Nodes are only aggregated and joined, so no task holds the neighbours of a hub.
+
+    Passes are stored as tables. A checkpoint would keep Spark's size estimate, which the two joins of a pass cube,
+    and after a dozen passes planning would stall on numbers with millions of digits.
     """
     pointing = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent"))
-    pointing = materialize(pointing.where("node != parent").distinct())
+    pointing = store(pointing.where("node != parent").distinct(), "links")
     while True:
         lowest = Lookup(pointing.groupBy("node").agg(F.min("parent").alias("lowest")))
         tied = lowest.join(pointing, ["node"], "inner").selectExpr(
@@ -40,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "child AS node", "coalesce(lowest, node) AS parent", "moved OR lowest IS NOT NULL AS moved"
         )
         changes = Tally(lifted.groupBy("node", "parent").agg(F.max("moved").alias("moved")), moved=F.max("moved"))
-        pointing = materialize(changes.rows.drop("moved"))
+        pointing = store(changes.rows.drop("moved"), "links")
         if not changes.result()["moved"]:
             roots = pointing.select("parent").distinct().selectExpr("parent AS node", "parent")
             return pointing.union(roots).withColumnRenamed("parent", "component")
