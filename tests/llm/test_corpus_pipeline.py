@@ -37,8 +37,9 @@ def test_every_stage_takes_effect(spark, corpus_dir, unigram_model):
     assert set(unlike) == {class_id for _, class_id, _ in brute_force(distinct)}
 
     mixture, sizes = corpus_mixture(results[3]), dict(results[4].groupBy("source").count().collect())
-    for source, part in zip(mixture.weights, mixture.parts):
-        assert abs(sizes[source] - len(mixed) * part / sum(mixture.parts)) < 2 * mixture.block_rows
+    parts = dict(mixture.weights.collect())
+    for source, part in parts.items():
+        assert abs(sizes[source] - len(mixed) * part / sum(parts.values())) < 2 * mixture.block_rows
     assert texts_of(with_decoded_text(results[-1], unigram_model)) == mixed
 
 

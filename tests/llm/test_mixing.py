@@ -72,9 +72,29 @@ def test_unnamed_absent_and_null_sources(spark):
     assert mix_sources(docs, Mixture({"absent": 1})).count() == 0
 
 
-def test_tempering_evens_sources_out_and_pools_the_smallest(spark):
-    mixture = tempered_mixture(docs_of(spark, {"a": 900, "b": 100, "c": 50, "d": 50}), exponent=0.5, max_sources=2)
-    assert (list(mixture.weights), mixture.parts) == (["a", "b"], [3, 1, 1])
+def test_tempering_evens_sources_out(spark):
+    mixture = tempered_mixture(docs_of(spark, {"a": 900, "b": 100, "c": 25, None: 25}), exponent=0.5)
+    parts = dict(mixture.weights.collect())
+    assert {source: part / parts["c"] for source, part in parts.items()} == {"a": 6, "b": 2, "c": 1, None: 1}
+
+
+def test_each_of_a_thousand_sources_has_its_own_weight_and_windows(spark):
+    sizes = {"hot": 4000} | {f"s{number}": 8 for number in range(1000)}
+    docs, total = docs_of(spark, sizes), sum(size**0.7 for size in sizes.values())
+    rows = with_schedule(docs, tempered_mixture(docs)).collect()
+    expected = {source: size**0.7 / total for source, size in sizes.items()}
+    assert {row.source: row.weight for row in rows} == pytest.approx(expected)
+    assert len(rows) == sum(sizes.values()) and set(assert_fair(rows)) == set(sizes)
+
+
+def test_a_long_tail_runs_earliest_deadline_first_and_keeps_the_share_asked_for(spark_at_scale):
+    sizes = {f"s{rank:03}": max(1, round(2000 / rank**1.3)) for rank in range(1, 400)}
+    docs = docs_of(spark_at_scale, sizes)
+    mixture = queries.corpus_mixture(docs)
+    rows, parts = with_schedule(docs, mixture).collect(), dict(sorted(mixture.weights.collect()))
+    n_blocks = {source: math.ceil(size / mixture.block_rows) for source, size in sizes.items()}
+    assert assert_fair(rows) == simulate(parts, n_blocks)
+    assert sum(row.selected for row in rows) >= 0.99 * queries.MIN_MIXED_SHARE * sum(sizes.values())
 
 
 @pytest.mark.parametrize("small", [{None: 1}, {"c": 300, "d": 40, "e": 2}])

@@ -4,8 +4,8 @@ Each source is shuffled and cut into blocks of documents. With weight ``w``, its
 at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with
 the earliest deadline. After any number of slots, each source is then less than one block off its share.
 
-Weights are whole parts of a period, so the schedule repeats. One period is worked out, and a block finds its
-slot by a join with it.
+Sizes and weights are a table with a row per source, so there may be any number of sources. Their blocks are
+scheduled without the documents, and a document finds its slot by a join with its block.
 """
 
 import math
@@ -13,14 +13,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldloom.session import shuffle_partitions
+from yieldloom.llm.deadlines import with_slots
+from yieldloom.session import shuffle_partitions, store
 
 MAX_PERIOD = 10_000
-TEMPERED_PERIOD = 2_000
+BLOCK_ROWS = 4
 RANGES_PER_PARTITION = 8
+BLOCKS_PER_RUN = 1024
+
+# Windows are worked out in whole numbers. Even the lightest tempered source has this many parts.
+MIN_TEMPERED_PARTS = 2**20
 
 SCHEDULE_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position", "selected")
 
@@ -35,7 +40,7 @@ class Mixture:
 
     weights: Mapping[str | None, float]
     others: float = 0
-    block_rows: int = 4
+    block_rows: int = BLOCK_ROWS
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -59,27 +64,50 @@ class Mixture:
         unnamed = F.when(F.col("source").isNull(), places.get(None, len(places))).otherwise(len(places))
         return F.coalesce(found, unnamed).cast("int")
 
+    def lanes(self, docs: DataFrame) -> DataFrame:
+        """The ``n_rows`` and ``part`` of each ``lane`` of the documents."""
+        return _lane_sizes(docs, self.lane()).withColumn("part", F.lit(self.parts)[F.col("lane")])
+
+
+@dataclass(frozen=True)
+class MixtureTable:
+    """Target weights of any number of sources: one row per ``source``, with its whole ``part`` of their sum.
+
+    Sources without a row have weight 0. Sources count as named in the order of their names, the null source first.
+    """
+
+    weights: DataFrame
+    block_rows: int = BLOCK_ROWS
+    seed: int = 42
 
-def tempered_mixture(docs: DataFrame, exponent: float = 0.7, max_sources: int = 200, min_kept: float = 0.1) -> Mixture:
+    def lane(self) -> Column:
+        """A key for a row's source that is never null."""
+        return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
+
+    def lanes(self, docs: DataFrame) -> DataFrame:
+        """The ``n_rows`` and ``part`` of each ``lane`` of the documents."""
+        parts = self.weights.select(self.lane().alias("lane"), "part")
+        return _lane_sizes(docs, self.lane()).join(parts, "lane", "left")
+
+
+def tempered_mixture(docs: DataFrame, exponent: float = 0.7, min_kept: float = 0.1) -> MixtureTable:
     """Weights in proportion to a power, from 0 to 1, of each source's number of documents, which evens them out.
 
     A mixture ends with its first source, so none is lifted so far that it would run out before about ``min_kept``
-    of all documents are placed. The weights are rounded to parts of about ``TEMPERED_PERIOD``. Sources beyond the
-    ``max_sources`` largest or too small for a part count as one, which takes in the next smallest if it is too.
+    of all documents are placed. Every source has a weight of its own, however many and however small they are.
     """
     if not (0 <= exponent <= 1 and 0 < min_kept <= 1):
         raise ValueError("The exponent must be from 0 to 1, and the share to keep above 0 and 1 at most")
-    sizes = docs.select(F.col("source").cast("string")).groupBy("source").count()
-    largest = dict(sizes.orderBy(F.desc("count"), "source").limit(max_sources).collect())
-    n_rows = docs.count() if len(largest) == max_sources else sum(largest.values())
-    n_others, part_rows = n_rows - sum(largest.values()), n_rows / TEMPERED_PERIOD
-    while largest and (0 < n_others < part_rows or min(largest.values()) < part_rows):
-        n_others += largest.popitem()[1]
-    parts = _tempered_parts([*largest.values(), n_others], exponent, min_kept)
-    return Mixture({source: parts[size] for source, size in largest.items()}, parts[n_others])
+    sizes = store(docs.select(F.col("source").cast("string")).groupBy("source").count(), "source-sizes")
+    # Sources of n documents in all have fewer than sqrt(2 n) different sizes.
+    n_sources = dict(sizes.groupBy(F.col("count").alias("size")).count().collect())
+    scale = _tempered_scale(n_sources, exponent, min_kept)
+    placed = F.least(scale * F.pow("count", F.lit(exponent)), _n_blocks(F.col("count"), BLOCK_ROWS))
+    part = F.round(placed * (MIN_TEMPERED_PARTS / min(scale, 1))).cast("long")
+    return MixtureTable(sizes.select("source", part.alias("part")))
 
 
-def with_schedule(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def with_schedule(docs: DataFrame, mixture: Mixture | MixtureTable) -> DataFrame:
     """Add to every row its place in the mixture.
 
     ``weight`` is its source's share. ``block`` counts from 0 within the source and runs in ``slot``, with
@@ -93,96 +121,104 @@ def with_schedule(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return _scheduled(docs.drop(*SCHEDULE_COLUMNS), mixture).select("row.*", *SCHEDULE_COLUMNS)
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def mix_sources(docs: DataFrame, mixture: Mixture | MixtureTable) -> DataFrame:
     """The rows that ``with_schedule`` selects, in the order of the mixture, with their columns unchanged."""
     return _scheduled(docs, mixture).where("selected").orderBy("position").select("row.*")
 
 
-def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """Earliest deadline first over ``sum(parts)`` slots: the ``offset`` of each ``turn`` of each ``lane``."""
-    period, shares = sum(parts), F.lit(parts)
-
-    def grant_slot(state: Column, slot: Column) -> Column:
-        def bid(done: Column, lane: Column) -> Column:
-            is_released = done * period < (slot + 1) * shares[lane]
-            return F.when(is_released, F.struct(F.ceil((done + 1) * period / shares[lane]), lane.alias("lane")))
-
-        def after(winner: Column) -> Column:
-            done = F.transform(state["done"], lambda n_blocks, lane: n_blocks + (lane == winner).cast("int"))
-            return F.struct(done.alias("done"), F.concat(state["lanes"], F.array(winner)).alias("lanes"))
-
-        return F.transform(F.array(F.array_min(F.transform(state["done"], bid))["lane"]), after)[0]
+def _tempered_scale(n_sources: Mapping[int, int], exponent: float, min_kept: float) -> float:
+    """The factor at which ``factor * size**exponent`` blocks of each source, or all it has, hold the share to keep."""
 
-    start = F.struct(F.lit([0] * len(parts)), F.array()).cast("struct<done: array<int>, lanes: array<int>>")
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    order = F.aggregate(slots, start, grant_slot, lambda state: state["lanes"])
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    return spark.range(1, numPartitions=1).select(F.posexplode(order).alias("offset", "lane")).withColumn("turn", turn)
+    def rows_placed(size: int, scale: float) -> float:
+        blocks, (n_full, rest) = scale * size**exponent, divmod(size, BLOCK_ROWS)
+        return BLOCK_ROWS * min(blocks, n_full) + rest * min(max(blocks - n_full, 0), 1)
 
+    wanted = min_kept * sum(size * n for size, n in n_sources.items())
+    low, high = min_kept / BLOCK_ROWS, float(max(n_sources, default=1))
+    while not math.isclose(low, high):
+        scale = math.sqrt(low * high)
+        is_enough = math.fsum(n * rows_placed(size, scale) for size, n in n_sources.items()) >= wanted
+        low, high = (low, scale) if is_enough else (scale, high)
+    return high
 
-def _tempered_parts(sizes: list[int], exponent: float, min_kept: float) -> dict[int, int]:
-    """The parts for a source of each size. What a small one cannot fill is shared among the larger ones."""
-    ascending, parts, unassigned = sorted(filter(None, sizes)), {0: 0}, TEMPERED_PERIOD
-    for place, size in enumerate(ascending):
-        wanted = unassigned * size**exponent / sum(larger**exponent for larger in ascending[place:])
-        granted = min(wanted, math.floor(TEMPERED_PERIOD * size / (min_kept * sum(sizes))))
-        parts[size] = max(1, round(granted))
-        unassigned -= granted
-    return parts
 
-
-def _scheduled(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def _scheduled(docs: DataFrame, mixture: Mixture | MixtureTable) -> DataFrame:
     """The ``SCHEDULE_COLUMNS`` beside a ``row`` that holds the given columns."""
-    draw = F.xxhash64("doc_id", F.lit(mixture.seed))
-    rows = docs.select(F.struct("*").alias("row"), mixture.lane().alias("lane"), draw.alias("draw"))
-    counted = dict(rows.groupBy("lane").count().collect())
-    sizes = [counted.get(lane, 0) for lane in range(len(mixture.parts))]
-    parts = [part if n_rows else 0 for part, n_rows in zip(mixture.parts, sizes)]
-    period, block_rows = sum(parts), mixture.block_rows
-    share = F.nullif(F.lit(parts)[F.col("lane")], F.lit(0))
-
-    def slot_of(block: Column) -> Column:
-        return _quotient(block, share) * period + F.col("offset")
-
+    lanes, block_rows = store(mixture.lanes(docs), "lanes"), mixture.block_rows
+    blocks = store(_scheduled_blocks(lanes.where("part > 0"), block_rows), "scheduled-blocks")
     # The mixture ends at the first slot whose block does not exist.
-    missing = F.lit([math.ceil(n_rows / block_rows) for n_rows in sizes])[F.col("lane")]
-    shortfall = F.when(F.col("turn") == missing % share, slot_of(missing))
-    turns = one_period(docs.sparkSession, parts).withColumn("horizon", F.min(shortfall).over(Window.partitionBy()))
+    horizon = blocks.where("is_missing").agg(F.min("slot")).first()[0] or 0
 
-    block = F.col("block")
+    draw = F.xxhash64("doc_id", F.lit(mixture.seed))
+    rows = docs.select(F.struct("*").alias("row"), mixture.lane().alias("lane"), draw.alias("draw"))
     return (
-        _with_rank(rows, sizes)
-        .withColumn("block", F.when(share > 0, _quotient(F.col("rank"), F.lit(block_rows))))
-        .withColumn("turn", block % share)
-        .join(F.broadcast(turns), ["lane", "turn"], "left")
+        _with_rank(rows, lanes)
+        .withColumn("block", _quotient(F.col("rank"), F.lit(block_rows)))
+        .join(blocks, ["lane", "block"], "left")
         .withColumns(
             {
-                "weight": F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)),
-                "release": _quotient(block * period, share),
-                "deadline": _quotient((block + 1) * period + share - 1, share),
-                "slot": slot_of(block),
-                "position": slot_of(block) * block_rows + F.col("rank") % block_rows,
-                "selected": F.coalesce(slot_of(block) < F.col("horizon"), F.lit(False)),
+                "weight": F.coalesce("weight", F.lit(0.0)),
+                "block": F.when(F.col("slot").isNotNull(), F.col("block")),
+                "position": F.col("slot") * block_rows + F.col("rank") % block_rows,
+                "selected": F.coalesce(F.col("slot") < horizon, F.lit(False)),
             }
         )
     )
 
 
-def _with_rank(rows: DataFrame, sizes: list[int]) -> DataFrame:
+def _scheduled_blocks(lanes: DataFrame, block_rows: int) -> DataFrame:
+    """The window and slot of every block of every lane, and of the first one that ``is_missing``."""
+    period = F.lit(lanes.agg(F.sum("part")).first()[0] or 1).cast("decimal(19, 0)")
+    lanes = lanes.withColumn("n_blocks", _n_blocks(F.col("n_rows"), block_rows))
+    part, block, first, n_blocks = map(F.col, ("part", "block", "first", "n_blocks"))
+
+    def deadline(number: Column) -> Column:
+        return _quotient((number + 1) * period + part - 1, part)
+
+    runs = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), n_blocks, F.lit(BLOCKS_PER_RUN))))
+    blocks = (
+        runs.repartition(shuffle_partitions(lanes.sparkSession), "lane", "first")
+        .withColumn("block", F.explode(F.sequence(first, F.least(first + BLOCKS_PER_RUN - 1, n_blocks))))
+        .select(
+            "lane",
+            "block",
+            (block == n_blocks).alias("is_missing"),
+            (part / period.cast("double")).alias("weight"),
+            _quotient(block * period, part).alias("release"),
+            deadline(block).alias("deadline"),
+        )
+    )
+    # A lane crosses each frame's end with one block at most. At this size, about a frame's worth cross in all.
+    last, total = lanes.agg(F.max(deadline(n_blocks)), F.sum(deadline(n_blocks).cast("double"))).first()
+    return with_slots(blocks, last or 0, frame_slots=math.isqrt(int(total or 0)))
+
+
+def _with_rank(rows: DataFrame, lanes: DataFrame) -> DataFrame:
     """Number each lane's rows from 0 by their ``draw``, however large the lane.
 
-    The draws are even, so a lane is cut into ranges of equal width, the more the larger it is. Rows are
-    numbered inside their range. The table of range offsets is bounded by the lanes and shuffle partitions.
+    The draws are even, so a lane is cut into ranges of equal width, the more the larger it is. Rows are numbered
+    inside their range. Only lanes of several ranges need offsets, so the shuffle partitions bound that table.
     """
     n_ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    per_lane = F.lit([math.ceil(n_ranges * n_rows / max(sum(sizes), 1)) for n_rows in sizes])[F.col("lane")]
-    ranged = rows.withColumn("range", F.floor((F.col("draw") / 2.0**64 + 0.5) * per_lane))
+    per_lane = F.ceil(n_ranges * F.col("n_rows") / (lanes.agg(F.sum("n_rows")).first()[0] or 1))
+    large = lanes.select("lane", per_lane.alias("n_ranges")).where("n_ranges > 1")
+    place = F.coalesce(F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("n_ranges")), F.lit(0))
+    ranged = rows.join(F.broadcast(large), "lane", "left").withColumn("range", place)
     before = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
-    offsets = ranged.groupBy("lane", "range").count().repartition(1).select("lane", "range", before.alias("before"))
+    counts = ranged.where("n_ranges > 1").groupBy("lane", "range").count()
+    offsets = counts.repartition(1).select("lane", "range", before.alias("before"))
     inside = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw", "row.doc_id")) - 1
-    numbered = ranged.withColumn("inside", inside).join(F.broadcast(offsets), ["lane", "range"])
-    return numbered.withColumn("rank", F.col("before") + F.col("inside"))
+    numbered = ranged.withColumn("inside", inside).join(F.broadcast(offsets), ["lane", "range"], "left")
+    return numbered.withColumn("rank", F.coalesce("before", F.lit(0)) + F.col("inside"))
+
+
+def _lane_sizes(docs: DataFrame, lane: Column) -> DataFrame:
+    return docs.select(lane.alias("lane")).groupBy("lane").agg(F.count("*").alias("n_rows"))
+
+
+def _n_blocks(n_rows: Column, block_rows: int) -> Column:
+    return _quotient(n_rows + block_rows - 1, F.lit(block_rows))
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend.cast("long"), divisor.cast("long"))
+    return F.call_function("div", dividend, divisor.cast("long"))

@@ -15,7 +15,7 @@ from yieldloom.llm.exact_dedup import exact_duplicates
 from yieldloom.llm.jaccard_join import jaccard_join
 from yieldloom.llm.labels import is_held_out
 from yieldloom.llm.main_text import with_main_text
-from yieldloom.llm.mixing import Mixture, tempered_mixture, with_schedule
+from yieldloom.llm.mixing import MixtureTable, tempered_mixture, with_schedule
 from yieldloom.llm.pieces import with_pieces
 from yieldloom.llm.token_counts import with_token_count
 from yieldloom.llm.token_files import read_token_files, write_token_files
@@ -76,7 +76,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return with_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def corpus_mixture(docs: DataFrame) -> Mixture:
+def corpus_mixture(docs: DataFrame) -> MixtureTable:
     """The target weights of these documents' sources."""
     return tempered_mixture(docs, min_kept=MIN_MIXED_SHARE)
 
