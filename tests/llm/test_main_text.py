@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import CLASHING_NAMES, LONG_TEXT, prose
 from yieldloom.llm import queries
 from yieldloom.llm.main_text import HOSTS_IN_MEMORY, infer_wrappers, main_text, page_wrapper, with_main_text
-from yieldloom.llm.wrappers import MAX_TERMS, dumps, empty_wrapper, generalise, loads
+from yieldloom.llm.wrappers import dumps, empty_wrapper, generalise, loads
 
 PAGES_SCHEMA = "page_id long, url string, html string"
 
@@ -53,6 +53,15 @@ def bare_page(draw):
     return page, " ".join(blocks)
 
 
+def wide_page(layout, n_links, number):
+    """An unmarked page with a fixed notice, and a menu in which no two elements are alike."""
+    menu = "".join(f"<x-{link}><a href=/>Go</a></x-{link}>" for link in range(n_links))
+    return (
+        f"<div class={layout}><div class=a>{menu}</div><div class=b><p>{'We store your visit. ' * 9}</p></div>"
+        f"<div class=c><h1>Title {number}</h1><p>Story {number}.</p></div></div>"
+    )
+
+
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = wrapper_of(
         "<h1>Books</h1><p>by the first author</p><dl><dt>a<dd>b</dl>",
@@ -110,13 +119,26 @@ def test_headings_that_all_articles_share_stay_if_article_text_follows_them():
     assert main_text(pages[2], wrapper_of(*pages)) == "Dish 2 Needs 2 eggs Time 2 h Method Stir 2 times."
 
 
-def test_a_full_wrapper_stops_growing_and_loses_no_text():
-    pages = [f"<article><x-{number}>story {number}</x-{number}></article>" for number in range(MAX_TERMS // 2 + 50)]
+def test_a_wrapper_takes_in_every_layout_and_loses_no_text():
+    pages = [f"<article><x-{number}>story {number}</x-{number}></article>" for number in range(1050)]
     wrapper = wrapper_of(*pages)
-    assert len(wrapper.walk()) <= MAX_TERMS
+    assert len(wrapper.walk()) == 2 + 2 * len(pages)
     assert main_text(pages[-1], wrapper) == f"story {len(pages) - 1}"
 
 
+def test_a_notice_is_recognised_on_pages_of_thousands_of_terms():
+    pages = [wide_page("wide", 1500, number) for number in range(4)]
+    assert main_text(pages[0], wrapper_of(*pages)) == "Title 0 Story 0."
+
+
+@pytest.mark.parametrize("layouts", [("old", "new"), ("new", "old")])
+def test_large_wrappers_take_each_others_layouts_in_any_order(layouts):
+    first, second = ([wide_page(layout, 600, number) for number in range(4)] for layout in layouts)
+    wrapper = wrapper_of(*first)
+    generalise(wrapper, wrapper_of(*second))
+    assert main_text(first[1], wrapper) == main_text(second[1], wrapper) == "Title 1 Story 1."
+
+
 @pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
 def test_articles_are_found_on_labelled_and_bare_sites(request, session):
     draw = random.Random(6)

@@ -17,7 +17,6 @@ ROOT, TEXT, GROUP = "#page", "#text", "#group"
 PLAIN, ARTICLE, FURNITURE, SUSPECT = "", "article", "furniture", "suspect"
 
 MAX_GROUP_TERMS = 4
-MAX_TERMS = 2000
 
 # Text belongs to the template once it has stood unchanged beside this many different articles.
 TEMPLATE_ARTICLES = 3
@@ -96,12 +95,11 @@ def loads(text: str) -> Term:
 def generalise(wrapper: Term, sample: Term) -> None:
     """Change the wrapper so that it also matches the sample, which is used up.
 
-    A wrapper takes no new terms beyond ``MAX_TERMS``. What it then lacks, a page describes by itself.
+    It takes all the terms that it lacks, so it grows with the variety of the layouts, not with the number of pages.
     """
-    terms = sample.walk()
-    for term in terms:
+    for term in sample.walk():
         term.blocks = []
-    _merge(wrapper, sample, may_grow=len(wrapper.walk()) + len(terms) <= MAX_TERMS)
+    _merge(wrapper, sample)
 
 
 def fold_repeats(terms: list[Term]) -> list[Term]:
@@ -133,7 +131,7 @@ def align(known: list[Term], sample: list[Term]) -> Iterator[tuple[Term | None,
             yield from ((None, term) for term in sample[sample_first:sample_stop])
 
 
-def _merge(term: Term, other: Term, may_grow: bool = True) -> None:
+def _merge(term: Term, other: Term) -> None:
     if term.tag == TEXT:
         term.chars += other.chars
         term.link_chars += other.link_chars
@@ -143,16 +141,15 @@ def _merge(term: Term, other: Term, may_grow: bool = True) -> None:
         else:
             term.checksum, term.articles = VARIED, ()
     else:
-        if may_grow and len(term.parts) > 1:
+        if len(term.parts) > 1:
             term.parts = _grouped(term.parts, _group_keys(other.parts))
         parts = []
         for mine, theirs in align(term.parts, other.parts):
             if mine and theirs:
-                _merge(mine, theirs, may_grow)
+                _merge(mine, theirs)
             elif term.count and other.count:
                 (mine or theirs).optional = True
-            if mine or may_grow:
-                parts.append(mine or theirs)
+            parts.append(mine or theirs)
         term.parts = parts
     term.count += other.count
     term.optional |= other.optional
