@@ -119,6 +119,19 @@ def test_headings_that_all_articles_share_stay_if_article_text_follows_them():
     assert main_text(pages[2], wrapper_of(*pages)) == "Dish 2 Needs 2 eggs Time 2 h Method Stir 2 times."
 
 
+@pytest.mark.parametrize("tag, n_times", [("blockquote", 1), ("pre", 1), ("blockquote", 10)])
+def test_a_passage_that_few_articles_share_stays_and_a_line_on_most_of_them_goes(tag, n_times):
+    pages = [
+        f"<article><h1>Title {n}</h1><p>Story {n}.</p>{f'<{tag}>Shared.</{tag}>' * n_times * (n < 3)}"
+        f"{'<div>Tell a friend</div>' * (n < 16)}</article>"
+        for n in range(20)
+    ]
+    merged = wrapper_of(*pages[::2])
+    generalise(merged, wrapper_of(*pages[1::2]))
+    for wrapper in (wrapper_of(*pages), wrapper_of(*reversed(pages)), merged):
+        assert main_text(pages[0], wrapper) == "Title 0 Story 0." + " Shared." * n_times
+
+
 def test_a_wrapper_takes_in_every_layout_and_loses_no_text():
     pages = [f"<article><x-{number}>story {number}</x-{number}></article>" for number in range(1050)]
     wrapper = wrapper_of(*pages)

@@ -6,6 +6,7 @@ which element holds the most text from page to page. That element is the article
 """
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -44,6 +45,9 @@ MAX_LINK_SHARE = 0.7
 # Text counts this many times as much inside an element that is marked as the article.
 ARTICLE_BONUS = 10
 
+# Inside a marked article, constant text belongs to the template only if more than this share of its pages have it.
+TEMPLATE_PAGE_SHARE = 0.5
+
 # Elements that are parts of an article rather than containers of one.
 PROSE_TAGS = HEADING_TAGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split()) | {TEXT, GROUP}
 
@@ -143,6 +147,7 @@ def _article_blocks(root: Match) -> list[int]:
     """The numbers of the page's blocks that make up its article."""
     page_chars = _chars(root[0])
     aligned: dict[int, list[Match]] = {}
+    rare: set[int] = set()
 
     def parts(match: Match) -> list[Match]:
         own, known = match
@@ -171,12 +176,15 @@ def _article_blocks(root: Match) -> list[int]:
                 is_label = part[0].tag in LABEL_TAGS and bool(following)
                 following = list(blocks(part, in_heading or own.tag in HEADING_TAGS, in_label or is_label))
                 yield from following
-        elif (in_label or not known.is_template_text) and (in_heading or not _is_link_list(known)):
-            yield from own.blocks
+        elif in_heading or not _is_link_list(known):
+            if in_label or not known.is_template_text or known.checksum in rare:
+                yield from own.blocks
 
     path = max(containers([root]), key=weight)
     if marked := [match for match in path if match[0].role == ARTICLE]:
-        return list(blocks(next((match for match in reversed(marked) if match[0].tag == "article"), marked[-1])))
+        article = next((match for match in reversed(marked) if match[0].tag == "article"), marked[-1])
+        rare.update(_rare_texts(article[1]))
+        return list(blocks(article))
     # Without a mark, the article reaches up through sections and bare frames, and takes a title right before it.
     while len(path) > 1:
         (outer, _), (inner, _) = path[-2:]
@@ -188,6 +196,15 @@ def _article_blocks(root: Match) -> list[int]:
     return [number for match in (*titles, path[-1]) for number in blocks(match)]
 
 
+def _rare_texts(article: Term) -> set[int]:
+    """The checksums of the constant texts that too few of the pages with this element have, in whichever slot."""
+    pages: Counter[int] = Counter()
+    for slot in article.walk():
+        if slot.checksum != VARIED:
+            pages[slot.checksum] += slot.pages
+    return {checksum for checksum, n_pages in pages.items() if n_pages <= TEMPLATE_PAGE_SHARE * article.pages}
+
+
 def _chars(term: Term) -> int:
     return sum(below.chars - below.link_chars for below in term.walk())
 

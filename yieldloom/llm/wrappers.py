@@ -29,7 +29,7 @@ class Term:
 
     A slot sums its ``chars`` and ``link_chars``, and has the ``checksum`` of its text until that varies.
     ``articles`` holds checksums of a few of the articles beside it. Only in a page's own terms,
-    ``blocks`` numbers the page's texts that fill the slot.
+    ``blocks`` numbers the page's texts that fill the slot. A term has been seen ``count`` times on ``pages`` pages.
     """
 
     key: str
@@ -38,6 +38,7 @@ class Term:
     optional: bool = False
     repeated: bool = False
     count: int = 1
+    pages: int = 1
     chars: int = 0
     link_chars: int = 0
     checksum: int = VARIED
@@ -70,14 +71,14 @@ class Term:
 
 def empty_wrapper() -> Term:
     """The wrapper of no pages."""
-    return Term(ROOT, ROOT, count=0)
+    return Term(ROOT, ROOT, count=0, pages=0)
 
 
 def dumps(wrapper: Term) -> str:
     """The wrapper as JSON."""
 
     def listed(term: Term) -> list:
-        seen = [term.count, term.chars, term.link_chars, term.checksum, term.articles]
+        seen = [term.count, term.pages, term.chars, term.link_chars, term.checksum, term.articles]
         return [term.key, term.tag, term.role, term.optional, term.repeated, *seen, list(map(listed, term.parts))]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
@@ -131,7 +132,7 @@ def align(known: list[Term], sample: list[Term]) -> Iterator[tuple[Term | None,
             yield from ((None, term) for term in sample[sample_first:sample_stop])
 
 
-def _merge(term: Term, other: Term) -> None:
+def _merge(term: Term, other: Term, is_repeat: bool = False) -> None:
     if term.tag == TEXT:
         term.chars += other.chars
         term.link_chars += other.link_chars
@@ -146,12 +147,13 @@ def _merge(term: Term, other: Term) -> None:
         parts = []
         for mine, theirs in align(term.parts, other.parts):
             if mine and theirs:
-                _merge(mine, theirs)
+                _merge(mine, theirs, is_repeat)
             elif term.count and other.count:
                 (mine or theirs).optional = True
             parts.append(mine or theirs)
         term.parts = parts
     term.count += other.count
+    term.pages = max(term.pages, other.pages) if is_repeat else term.pages + other.pages
     term.optional |= other.optional
     term.repeated |= other.repeated
 
@@ -160,7 +162,7 @@ def _fold_neighbours(terms: list[Term]) -> list[Term]:
     folded = terms[:1]
     for term in terms[1:]:
         if term.key == folded[-1].key:
-            _merge(folded[-1], term)
+            _merge(folded[-1], term, is_repeat=True)
             folded[-1].repeated = True
         else:
             folded.append(term)
