@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -73,3 +74,17 @@ def data_files(folder) -> set[Path]:
 def written_lines(folder) -> list[str]:
     """The lines of the text or CSV files in a folder, in the order of the files."""
     return [line for path in sorted(Path(folder).glob("part-*")) for line in path.read_text("utf-8").splitlines()]
+
+
+def shuffled_rows(spark, action) -> int:
+    """The rows that the action's jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, finished = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(finished.lastStageAttempt(stage).shuffleWriteRecords() for stage in filter(tracker.getStageInfo, stages))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import samples
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, run_sql, shuffled_rows
 from yieldloom.jobs import build, exchange, handover
 from yieldloom.jobs.tables import CLIMATE, FEATURES, MASTER, NDVI, YIELD
 from yieldloom.settings import DAILY, GRAINS, MONTHLY, Settings
@@ -65,6 +65,17 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert found == [(1, 9, None, None, 2.5), (2, 3, ' Sé, "x"\r\ny\r', "", None)]
 
 
+def test_records_are_numbered_across_files_without_being_shuffled(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, numbers in {"a": range(1, 11), "b": (), "c": range(11, 900), "d": range(900, 1001)}.items():
+        (tmp_path / "in" / f"{name}.csv").write_text("Data,Municipio\n" + "".join(f"2020-10-03,{n}\n" for n in numbers))
+    study = Study(spark, tmp_path, tmp_path / "out")
+    assert shuffled_rows(spark, lambda: handover.import_stage_table(study, CLIMATE, str(tmp_path / "in"))) < 100
+    found = sorted((row.reading_id, row.municipality) for row in study.store.read(CLIMATE).collect())
+    assert found == [(number, str(number)) for number in range(1, 1001)]
+    assert handover.import_stage_table(study, CLIMATE, str(tmp_path / "in" / "b.csv")).isEmpty()
+
+
 def test_a_missing_file_or_key_holds_back_only_what_depends_on_it(spark, exported, awkward_dir, tmp_path):
     (tmp_path / "yields.csv").write_text("municipio,PRODUCAO\nAlto,3\n")
     paths = {NDVI: exported[0] / "processed" / NDVI.name, YIELD: tmp_path / "yields.csv", CLIMATE: tmp_path / "absent"}
