@@ -98,3 +98,10 @@ def test_correlation_matrix_is_published_square_with_display_names(spark, learna
     assert rows[0]["variable"] == "Yield (sc/ha)"
     assert float(rows[0]["NDVI"]) > 0.8
     assert rows[0]["Wind (m/s)"] == ""
+
+
+def test_a_large_partition_is_written_as_bounded_files_that_keep_its_order(spark, tmp_path):
+    csv_files.write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "csv"))
+    written = [path.read_text().split() for path in sorted((tmp_path / "csv").glob("part-*"))]
+    assert [(lines[0], len(lines) - 1) for lines in written] == [("id", 250_000), ("id", 250_000), ("id", 100_000)]
+    assert [int(line) for lines in written for line in lines[1:]] == list(range(600_000))
