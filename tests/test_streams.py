@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.comparing import assert_same_table, data_files, run_sql
+from tests.comparing import assert_same_table, data_files, plan_text, run_sql
 from yieldloom.plans.run_logs import SUMMARY_HEADER
 from yieldloom.sources.merge import PartitionedTable
 from yieldloom.streaming import feeds
@@ -121,3 +121,16 @@ def test_a_late_reading_reads_and_rewrites_only_its_own_bucket(
     assert len({tuple(path.split("/")[-3:-1]) for each in files_read for path in each}) == 1
     expected = run_sql(statement, raw)
     assert_same_table(result.select(*expected.column_names), expected)
+
+
+def test_the_readings_of_a_first_batch_are_reduced_to_days_only_once(spark, awkward_dir, tmp_path, monkeypatch):
+    overwrite, plans = PartitionedTable._overwrite, []
+
+    def watched_overwrite(table, rows, mode):
+        plans.append(plan_text(rows))
+        overwrite(table, rows, mode)
+
+    monkeypatch.setattr(PartitionedTable, "_overwrite", watched_overwrite)
+    result = feeds.follow_daily_master(Study(spark, awkward_dir, tmp_path))
+    assert len(plans) == 2 and not any("min_by(soil" in plan for plan in plans)
+    assert_same_table(result, run_sql("daily_master", awkward_dir))

@@ -91,8 +91,8 @@ def follow_daily_master(study: Study, pace: Pace | None = None) -> DataFrame:
 
     def daily_master(days_and_months: DataFrame) -> DataFrame:
         means = totals.means(days_and_months)
-        days, months = means.where("ndvi IS NULL"), means.where("ndvi IS NOT NULL")
-        return bucketed(master.daily_master(days, months, study.harvests(), study.municipalities()))
+        days, months = means.where("ndvi IS NULL").drop(*master.MONTH), means.where("ndvi IS NOT NULL")
+        return bucketed(master.master_of_days(days, months, study.harvests(), study.municipalities()))
 
     readings = bucketed(climate.unionByName(ndvi, allowMissingColumns=True))
     return stream.fold(totals.of_readings(readings), totals.merged, daily_master)
