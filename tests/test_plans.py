@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.comparing import plan_text
-from yieldloom.plans import features, master, seasonal, water
-from yieldloom.session import materialize
-from yieldloom.settings import MONTHLY, SEASON
+from tests.comparing import plan_text, shuffled_rows
+from yieldloom.operators.partitioning import TASK_BYTES_SETTING
+from yieldloom.plans import features, master, model_inputs, seasonal, water
+from yieldloom.session import materialize, shuffle_partitions, store
+from yieldloom.settings import DAILY, MONTHLY, SEASON, Settings
 from yieldloom.study import Study
 
 
@@ -67,3 +68,23 @@ def test_one_grain_of_the_tabular_table_reads_only_its_own_partition_and_columns
     plan = plan_text(Study(spark, awkward_dir).tabular_table().where(f"grain = '{SEASON}'").select("ndvi"))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line)
     assert re.search(rf"PartitionFilters: \[[^]]*= {SEASON}", scan) and "tmax" not in scan
+
+
+def rainy_days(spark):
+    """Twenty seasons of 212 days, each wetter than the day before."""
+    targets = (f"'x' AS {name}" for name in model_inputs.TARGET_COLUMNS)
+    days = spark.range(20 * 212).selectExpr("string(id DIV 212) AS municipality", "double(id % 212) AS rain", *targets)
+    return store(days.selectExpr("*", "2020 AS season_start", "DATE '2020-09-01' + int(rain) AS obs_date"), "days")
+
+
+def test_sequences_share_the_shuffle_of_their_features_and_are_scaled_before_the_cut(spark):
+    rows, found = features.model_features(rainy_days(spark)), []
+    moved = shuffled_rows(spark, lambda: found.extend(model_inputs.padded_sequences(rows, DAILY, Settings()).collect()))
+    assert moved < 1.1 * 20 * 212 and [(row.n_rows, row.n_steps) for row in found] == [(212, 210)] * 20
+    assert [vector[0] for vector in found[0].vectors] == [day / 211 for day in range(210)]
+
+
+def test_larger_files_give_the_features_more_partitions(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, "200")
+    assert features.model_features(rainy_days(session)).rdd.getNumPartitions() > shuffle_partitions(session)

@@ -64,8 +64,8 @@ def padded_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     daily = store(study.daily(), "days")
 
     def sequences(grain: str) -> DataFrame:
-        scaled = model_inputs.scaled_model_features(features.model_features(master.master(daily, grain)), grain)
-        return model_inputs.padded_sequences(scaled, grain, study.settings)
+        rows = features.model_features(master.master(daily, grain))
+        return model_inputs.padded_sequences(rows, grain, study.settings)
 
     every_grain = union_all(in_parallel(spark, sequences, GRAINS))
     return every_grain.select(*model_inputs.SEQUENCE_KEY, "n_rows", "n_steps", "vectors")
