@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, plan_text
 from yieldloom.operators import codes, columns, joins, ordering, statistics, windows
-from yieldloom.operators.scaling import minmax_scale
+from yieldloom.operators.scaling import minmax_scale, store_and_scale
 from yieldloom.operators.tally import Tally
 from yieldloom.operators.windows import Frame
 
@@ -144,6 +144,15 @@ def test_scaling(spark):
     assert scaled(F.lit(False)) == [(None, None)] * 4
 
 
+def test_each_grain_is_scaled_by_its_own_constants_without_a_choice_per_value(spark):
+    rows = [(0, "daily", 2.0), (1, "daily", None), (2, "daily", 8.0), (3, "monthly", 5.0), (4, "season", 1.0)]
+    table = spark.createDataFrame(rows, "id int, grain string, x double")
+    scaled = store_and_scale(table, ["x"], "rows", fit_where="id < 4")
+    assert [row.x for row in scaled.orderBy("id").collect()] == [0.25, 0.0, 1.0, 0.0, None]
+    assert "CASE" not in plan_text(scaled)
+    assert store_and_scale(table.where("id < 0"), ["x"], "rows").isEmpty()
+
+
 def test_codes_follow_code_points_within_each_grain(spark):
     rows = [("daily", "b"), ("daily", "Á"), ("daily", None), ("daily", "Z"), ("daily", "b"), ("season", "Á")]
     table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "id int, grain string, soil string")
