@@ -6,7 +6,7 @@ import logging
 import pytest
 
 from tests import samples
-from tests.comparing import written_lines
+from tests.comparing import shuffled_rows, written_lines
 from yieldloom.jobs import exchange, reports, tables
 from yieldloom.operators.columns import MissingColumns
 from yieldloom.plans.run_logs import SUMMARY_HEADER, result_line
@@ -105,3 +105,16 @@ def test_a_large_partition_is_written_as_bounded_files_that_keep_its_order(spark
     written = [path.read_text().split() for path in sorted((tmp_path / "csv").glob("part-*"))]
     assert [(lines[0], len(lines) - 1) for lines in written] == [("id", 250_000), ("id", 250_000), ("id", 100_000)]
     assert [int(line) for lines in written for line in lines[1:]] == list(range(600_000))
+
+
+def test_a_delivery_is_numbered_across_its_splits_without_being_shuffled(spark, tmp_path):
+    session, found = spark.newSession(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    for name, numbers in {"a": range(1, 101), "b": range(101, 1001)}.items():
+        (tmp_path / f"{name}.csv").write_text("Data;Municipio\n" + "".join(f"2020-10-03;{n}\n" for n in numbers))
+
+    def read():
+        found.extend(csv_files.read_delivery(session, str(tmp_path), csv_files.CLIMATE_LAYOUT, ";").collect())
+
+    assert shuffled_rows(session, read) < 100
+    assert sorted((row.reading_id, row.municipality) for row in found) == [(n, str(n)) for n in range(1, 1001)]
