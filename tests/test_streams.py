@@ -1,6 +1,7 @@
 """The streams end up with the batch result, whatever the batches, their order and the restarts."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,7 +12,7 @@ from tests import samples
 from tests.comparing import assert_same_table, data_files, plan_text, run_sql
 from yieldloom.plans.run_logs import SUMMARY_HEADER
 from yieldloom.sources.merge import PartitionedTable
-from yieldloom.streaming import feeds
+from yieldloom.streaming import feeds, runner
 from yieldloom.streaming.runner import Pace
 from yieldloom.study import Study
 
@@ -134,3 +135,12 @@ def test_the_readings_of_a_first_batch_are_reduced_to_days_only_once(spark, awkw
     result = feeds.follow_daily_master(Study(spark, awkward_dir, tmp_path))
     assert len(plans) == 2 and not any("min_by(soil" in plan for plan in plans)
     assert_same_table(result, run_sql("daily_master", awkward_dir))
+
+
+def test_a_backlog_of_seasons_is_added_up_without_a_sort_in_more_tasks(spark, learnable_dir, tmp_path, monkeypatch):
+    session, materialize, plans = spark.newSession(), runner.materialize, []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    monkeypatch.setattr(runner, "materialize", lambda rows: plans.append(plan_text(rows)) or materialize(rows))
+    feeds.follow_seasons(Study(session, learnable_dir, tmp_path))
+    assert "Sort" not in plans[0] and int(re.search(r"(\d+)\), ENSURE_REQUIREMENTS", plans[0])[1]) > 8
+    assert session.conf.get(runner.FIRST_PARTITIONS_SETTING, None) is None

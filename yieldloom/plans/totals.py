@@ -13,15 +13,16 @@ from yieldloom.plans.master import ROLLED_UP
 def of_readings(readings: DataFrame) -> DataFrame:
     """Each reading as a total of its own: every measure gets a count ``n_<measure>``."""
     counts = {f"n_{name}": F.isnotnull(name).cast("bigint") for name in present_columns(readings, ROLLED_UP)}
-    return readings.withColumns({**counts, "reading_id": F.when(F.isnotnull("soil"), F.col("reading_id"))})
+    soil_id = {"reading_id": F.when(F.isnotnull("soil"), F.col("reading_id"))} if "soil" in readings.columns else {}
+    return readings.withColumns(counts | soil_id)
 
 
 def merged(totals: DataFrame) -> DataFrame:
-    """One total per key, with the first known soil and the id of its reading."""
+    """One total per key, with the first known soil and the id of its reading if the totals have a soil."""
     summed = [column for name in present_columns(totals, ROLLED_UP) for column in (name, f"n_{name}")]
+    first_soil = [F.expr("min_by(soil, reading_id) AS soil"), F.expr("min(reading_id) AS reading_id")]
     return totals.groupBy(*totals.drop(*summed, "soil", "reading_id").columns).agg(
-        F.expr("min_by(soil, reading_id) AS soil"),
-        F.expr("min(reading_id) AS reading_id"),
+        *(first_soil if "soil" in totals.columns else ()),
         *(F.expr(f"sum({column}) AS {column}") for column in summed),
     )
 

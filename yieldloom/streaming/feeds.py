@@ -71,7 +71,7 @@ def follow_seasons(study: Study, pace: Pace | None = None) -> DataFrame:
     """Keep each study municipality's rain, heat and stress days of the season so far."""
     stream = Stream(study, "season_to_date", SEASON_SCHEMA, SEASON_PARTITIONS, pace)
     bucketed = _by_municipality(stream)
-    readings = master.dated_climate(_clean_climate(stream)).drop("altitude", "rh", "wind", "rs")
+    readings = master.dated_climate(_clean_climate(stream)).drop("reading_id", "soil", "altitude", "rh", "wind", "rs")
 
     def season_to_date(days: DataFrame) -> DataFrame:
         return bucketed(master.in_study(seasonal.season_to_date(totals.means(days)), study.municipalities()))
