@@ -88,3 +88,9 @@ def test_larger_files_give_the_features_more_partitions(spark):
     session = spark.newSession()
     session.conf.set(TASK_BYTES_SETTING, "200")
     assert features.model_features(rainy_days(session)).rdd.getNumPartitions() > shuffle_partitions(session)
+
+
+def test_larger_files_give_the_extended_features_more_partitions(spark, learnable_dir):
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, "2000")
+    assert Study(session, learnable_dir).extended_features().rdd.getNumPartitions() > shuffle_partitions(session)
