@@ -144,3 +144,15 @@ def test_a_backlog_of_seasons_is_added_up_without_a_sort_in_more_tasks(spark, le
     feeds.follow_seasons(Study(session, learnable_dir, tmp_path))
     assert "Sort" not in plans[0] and int(re.search(r"(\d+)\), ENSURE_REQUIREMENTS", plans[0])[1]) > 8
     assert session.conf.get(runner.FIRST_PARTITIONS_SETTING, None) is None
+
+
+def test_a_backlog_is_appended_whole_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    readings = samples.raw_table("climate_readings", samples.awkward_tables()["climate_readings"])
+    (tmp_path / "climate_readings.parquet").mkdir()
+    for part in range(N_FILES):
+        share = readings.take(list(range(part, len(readings), N_FILES)))
+        pq.write_table(share, tmp_path / "climate_readings.parquet" / f"{part}.parquet")
+    monkeypatch.setattr(feeds, "APPENDED_BYTES_PER_BATCH", 1)
+    study = Study(spark, tmp_path, tmp_path / "out")
+    assert_same_table(feeds.ingest_climate(study).select("reading_id"), study.climate().select("reading_id"))
+    assert len(list(tmp_path.glob("out/streams/climate/checkpoint/commits/[0-9]*"))) == N_FILES

@@ -32,14 +32,17 @@ SCORES_SCHEMA = "log_name string, model string, line_id bigint, r2 double, rmse
 
 SEASON_PARTITIONS = ("season_start", "bucket")
 
+# A task sorts its share of a batch by season, so a backlog is appended in several batches.
+APPENDED_BYTES_PER_BATCH = 256 * 1024 * 1024
+
 
 def _by_municipality(stream: Stream) -> Plan:
     return stream.bucketing("municipality", stream.study.settings.municipality_buckets)
 
 
-def _clean_climate(stream: Stream) -> DataFrame:
-    readings = prepare.clean_climate(stream.source(schemas.CLIMATE_READINGS), stream.study.settings.growing_months)
-    return readings.select(*prepare.CLIMATE_COLUMNS)
+def _clean_climate(stream: Stream, bytes_per_batch: int | None = None) -> DataFrame:
+    raw = stream.source(schemas.CLIMATE_READINGS, bytes_per_batch)
+    return prepare.clean_climate(raw, stream.study.settings.growing_months).select(*prepare.CLIMATE_COLUMNS)
 
 
 def _dated_ndvi(stream: Stream) -> DataFrame:
@@ -49,7 +52,8 @@ def _dated_ndvi(stream: Stream) -> DataFrame:
 def ingest_climate(study: Study, pace: Pace | None = None) -> DataFrame:
     """Clean climate readings as they arrive, and append them under the season of their date."""
     stream = Stream(study, "climate", CLIMATE_SCHEMA, ["season_start"], pace)
-    return stream.append(_clean_climate(stream).withColumn("season_start", season_start("obs_date")))
+    readings = _clean_climate(stream, APPENDED_BYTES_PER_BATCH)
+    return stream.append(readings.withColumn("season_start", season_start("obs_date")))
 
 
 def follow_monthly_ndvi(study: Study, pace: Pace | None = None) -> DataFrame:
