@@ -94,3 +94,7 @@ def test_larger_files_give_the_extended_features_more_partitions(spark, learnabl
     session = spark.newSession()
     session.conf.set(TASK_BYTES_SETTING, "2000")
     assert Study(session, learnable_dir).extended_features().rdd.getNumPartitions() > shuffle_partitions(session)
+
+
+def test_the_water_reserves_fold_each_lines_name_only_once(study):
+    assert len(re.findall(r"lower\(\w*trim\(", plan_text(study.daily_with_reserves()))) == 1
