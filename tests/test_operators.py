@@ -172,6 +172,15 @@ def test_correlations_are_pairwise_and_null_for_constants(spark):
         np.testing.assert_allclose(cells[name].unstack().loc[list(frame), list(frame)], expected, atol=1e-7)
 
 
+def test_correlations_combine_batches_without_a_row_per_pair_of_values(spark):
+    columns = ["id + 1e9 AS far", "id DIV 100 AS steps", "IF(id < 100, sin(id), NULL) AS early"]
+    table = spark.range(400, numPartitions=4).selectExpr(*columns, "IF(id < 100, cos(id), 1e15) AS leap")
+    matrix, frame = statistics.correlation_matrix(table, table.columns), table.toPandas()
+    assert "explode" not in plan_text(matrix)
+    found = matrix.toPandas().set_index(["feature_x", "feature_y"])["pearson"].unstack()
+    np.testing.assert_allclose(found.loc[list(frame), list(frame)], frame.corr(), atol=1e-9)
+
+
 def test_regression_scores(spark):
     rows = [("a", 1.0, 2.0), ("a", 5.0, 4.0), ("flat", 0.1, 2.1), ("flat", 0.1, 2.1)]
     table = spark.createDataFrame(rows, "model string, y double, guess double")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.jobs.tables import FEATURES
-from yieldloom.operators.columns import present_columns, union_all
+from yieldloom.operators.columns import present_columns
 from yieldloom.operators.statistics import correlation_matrix
 from yieldloom.operators.tally import Tally
 from yieldloom.plans import features, run_logs
-from yieldloom.session import in_parallel, materialize, store
+from yieldloom.session import in_parallel, materialize
 from yieldloom.settings import GRAINS, MONTHLY
 from yieldloom.sources.store import result
 from yieldloom.study import Study
@@ -43,28 +43,30 @@ DISPLAY_NAMES = {
 def correlate_monthly_features(study: Study) -> DataFrame:
     """Publish the correlations of yield and the main features of the stored monthly feature table."""
     monthly = study.store.read(FEATURES[MONTHLY])
-    return _publish_matrix(study, "monthly_correlation", monthly, present_columns(monthly, MONTHLY_VARIABLES))
+    variables = present_columns(monthly, MONTHLY_VARIABLES)
+    cells = materialize(correlation_matrix(monthly, variables))
+    _publish_matrix(study, "monthly_correlation", cells, variables)
+    return cells
 
 
 def correlate_synergies(study: Study) -> DataFrame:
     """Publish one correlation matrix of the synergy features for each grain."""
     synergies = features.synergy_features(study.panel(features.BASE))
-    rows = store(synergies.select("grain", *features.SYNERGY_FEATURES), "synergies", "grain")
+    cells = materialize(correlation_matrix(synergies, features.SYNERGY_FEATURES, GRAINS))
 
-    def publish(grain: str) -> DataFrame:
-        of_grain = rows.where(F.col("grain") == grain)
-        matrix = _publish_matrix(study, f"synergy_correlation_{grain}", of_grain, features.SYNERGY_FEATURES)
-        return matrix.select(F.lit(grain).alias("grain"), "*")
+    def publish(grain: str) -> None:
+        of_grain = cells.where(F.col("grain") == grain)
+        _publish_matrix(study, f"synergy_correlation_{grain}", of_grain, features.SYNERGY_FEATURES)
 
-    return union_all(in_parallel(study.spark, publish, GRAINS))
+    in_parallel(study.spark, publish, GRAINS)
+    return cells
 
 
-def _publish_matrix(study: Study, name: str, rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Write the matrix as one square CSV file, ready for a heat map, and return its cells.
+def _publish_matrix(study: Study, name: str, cells: DataFrame, variables: Sequence[str]) -> None:
+    """Write the stored cells of a matrix as one square CSV file, ready for a heat map.
 
     There is one cell per pair of variables, however many rows there are, so one task can lay them out.
     """
-    cells = materialize(correlation_matrix(rows, variables))
     labels = [DISPLAY_NAMES.get(variable, variable) for variable in variables]
     place = F.array_position(F.lit(list(variables)), F.col("feature_x")).cast("int")
     square = (
@@ -76,7 +78,6 @@ def _publish_matrix(study: Study, name: str, rows: DataFrame, variables: Sequenc
         .withColumn("place", F.try_element_at(F.lit(labels), "place"))
     )
     study.store.write_csv(result(name), square.toDF("variable", *labels))
-    return cells
 
 
 def last_scores(lines: DataFrame) -> DataFrame:
