@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pandas.testing import assert_frame_equal
 
 from tests.comparing import plan_text, shuffled_rows
-from yieldloom.operators.partitioning import TASK_BYTES_SETTING
+from yieldloom.operators.partitioning import KEY_ROWS_SETTING, SMALL_TABLE_SETTING, TASK_BYTES_SETTING
 from yieldloom.plans import features, master, model_inputs, seasonal, water
 from yieldloom.session import materialize, shuffle_partitions, store
 from yieldloom.settings import DAILY, MONTHLY, SEASON, Settings
@@ -47,6 +48,34 @@ def test_a_small_feed_is_shuffled_once_and_never_broadcast(spark, awkward_dir):
     assert re.findall(r"\w*Exchange", main_line(plan)) == ["Exchange"]
 
 
+@pytest.mark.parametrize(("key_rows", "n_shuffles"), [(1_000_000, 1), (1, 2)])
+def test_a_large_feed_is_combined_unsorted_and_shuffled_twice_only_for_a_crowded_season(
+    spark, awkward_dir, key_rows, n_shuffles
+):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "1")
+    session.conf.set(KEY_ROWS_SETTING, str(key_rows))
+    days = Study(session, awkward_dir).daily()
+    plan = main_line(plan_text(days))
+    assert plan.count("Exchange") == n_shuffles and "SortAggregate" not in plan
+    found, expected = (master.in_panel_order(each).toPandas() for each in (days, Study(spark, awkward_dir).daily()))
+    assert len(found) > 0
+    assert_frame_equal(found, expected, rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize(("most_soils", "n_listed"), [(3, 3), (2, 0)])
+def test_a_day_takes_its_first_known_soil_whether_or_not_soils_are_listed(study, monkeypatch, most_soils, n_listed):
+    monkeypatch.setattr(master, "MOST_LISTED_SOILS", most_soils)
+    # The badly encoded name is made up for the test.
+    rows = [(1, 1, None), (3, 1, b""), (2, 1, b"\xe1gua"), (4, 2, None), (6, 3, b"clay"), (5, 3, b"")]
+    readings = study.spark.createDataFrame(rows, "reading_id long, obs_date int, soil binary").selectExpr(
+        "reading_id", "obs_date", "string(soil) AS soil", "'x' AS municipality", "2020 AS season_start"
+    )
+    soils = master.listed_soils(readings)
+    days = master.daily_weather(readings, soils).selectExpr("obs_date", "binary(soil)")
+    assert len(soils) == n_listed and dict(days.collect()) == {1: b"\xe1gua", 2: None, 3: b""}
+
+
 def test_all_daily_features_share_one_shuffle_and_one_sort(study):
     plan = plan_text(features.model_features(materialize(study.daily())))
     assert (plan.count("Exchange"), plan.count("Sort "), plan.count("Join")) == (1, 1, 0)
