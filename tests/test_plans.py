@@ -93,6 +93,26 @@ def test_every_grain_of_the_panel_reads_only_the_measures_in_use(spark, awkward_
     assert plan.count("FileScan") == 3 and not re.search("ExistingRDD|tmax", plan)
 
 
+def test_a_large_panel_is_rolled_up_without_sorting_its_days(spark, study, awkward_dir):
+    large = study.panel()
+    assert "Sort" not in plan_text(large)
+    found, expected = (master.in_panel_order(each).toPandas() for each in (large, Study(spark, awkward_dir).panel()))
+    assert_frame_equal(found, expected, rtol=1e-12, atol=1e-12)
+
+
+def test_larger_files_give_the_tabular_sums_more_partitions(spark, learnable_dir, monkeypatch):
+    session, store_and_scale, partitions = spark.newSession(), model_inputs.store_and_scale, []
+
+    def watched(rows, *options):
+        partitions.extend(re.findall(r"hashpartitioning\(grain#\d+, municipality#\d+, (\d+)\)", plan_text(rows)))
+        return store_and_scale(rows, *options)
+
+    monkeypatch.setattr(model_inputs, "store_and_scale", watched)
+    session.conf.set(TASK_BYTES_SETTING, "2000")
+    Study(session, learnable_dir).tabular_table()
+    assert int(partitions[0]) > shuffle_partitions(session)
+
+
 def test_one_grain_of_the_tabular_table_reads_only_its_own_partition_and_columns(spark, awkward_dir):
     plan = plan_text(Study(spark, awkward_dir).tabular_table().where(f"grain = '{SEASON}'").select("ndvi"))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line)
