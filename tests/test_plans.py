@@ -5,11 +5,13 @@ import re
 import pytest
 from pandas.testing import assert_frame_equal
 
-from tests.comparing import plan_text, shuffled_rows
+from tests.comparing import assert_same_table, plan_text, shuffled_rows
+from yieldloom.jobs import tables
 from yieldloom.operators.partitioning import KEY_ROWS_SETTING, SMALL_TABLE_SETTING, TASK_BYTES_SETTING
 from yieldloom.plans import features, master, model_inputs, seasonal, water
 from yieldloom.session import materialize, shuffle_partitions, store
 from yieldloom.settings import DAILY, MONTHLY, SEASON, Settings
+from yieldloom.sources.store import TableStore
 from yieldloom.study import Study
 
 
@@ -63,6 +65,22 @@ def test_a_large_feed_is_combined_unsorted_and_shuffled_twice_only_for_a_crowded
     assert_frame_equal(found, expected, rtol=1e-12, atol=1e-12)
 
 
+@pytest.mark.parametrize(
+    ("grain", "task_bytes", "is_sorted"),
+    [(SEASON, 1_000_000, False), (MONTHLY, 1_000_000, False), (SEASON, 100, True), (DAILY, 1_000_000, True)],
+)
+def test_days_are_rolled_up_unsorted_if_their_seasons_fit_in_the_tasks(
+    spark, awkward_dir, monkeypatch, grain, task_bytes, is_sorted
+):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "1")
+    session.conf.set(TASK_BYTES_SETTING, str(task_bytes))
+    monkeypatch.setattr(TableStore, "write", lambda self, table, rows: rows)
+    built = tables.build_master_from_sources(Study(session, awkward_dir), grain)
+    assert ("Sort" in main_line(plan_text(built))) == is_sorted and not built.isEmpty()
+    assert_same_table(built, master.master(Study(spark, awkward_dir).daily(), grain))
+
+
 @pytest.mark.parametrize(("most_soils", "n_listed"), [(3, 3), (2, 0)])
 def test_a_day_takes_its_first_known_soil_whether_or_not_soils_are_listed(study, monkeypatch, most_soils, n_listed):
     monkeypatch.setattr(master, "MOST_LISTED_SOILS", most_soils)
